@@ -108,8 +108,8 @@ def parse_sale_date(c: Column | str, strict: bool = False) -> Column:
     ymd = head.rlike(r"^[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}$")
     compact = head.rlike(r"^[0-9]{8}$")
     parsed = F.when(
-        ymd, F.try_to_date(F.regexp_replace(head, r"[/.]", "-"), F.lit("yyyy-M-d"))
-    ).when(compact, F.try_to_date(head, F.lit("yyyyMMdd")))
+        ymd, F.try_to_date(F.regexp_replace(head, r"[/.]", "-"), "yyyy-M-d")
+    ).when(compact, F.try_to_date(head, "yyyyMMdd"))
     if strict:
         return F.when(
             c.isNotNull() & parsed.isNull(),

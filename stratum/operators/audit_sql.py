@@ -189,3 +189,27 @@ RUN_FINDINGS_SQL = (
     "cleaned_value, severity_level, TIMESTAMPTZ '2024-03-05 14:07:09+00' AS audit_timestamp, process_name "
     "FROM (" + "\nUNION ALL\n".join(f"({q})" for q in ALL_FINDINGS) + ")"
 )
+
+# Findings of an audit run before cleansing against an empty store: every staged
+# transaction's customer and product are unknown.
+AUDIT_FIRST_FINDINGS_SQL = f"""
+SELECT {RUN} AS audit_run_id, 'transactions' AS table_name, trim(transaction_id, ' ') AS record_id,
+       f.field_name, 'REFERENTIAL_MISMATCH' AS issue_type,
+       CASE f.field_name WHEN 'customer_id' THEN s.customer_id ELSE s.product_id END AS original_value,
+       CASE f.field_name WHEN 'customer_id' THEN 'NOT_FOUND_IN_ODS_CUSTOMERS' ELSE 'NOT_FOUND_IN_ODS_PRODUCTS' END
+         AS cleaned_value,
+       'CRITICAL' AS severity_level, TIMESTAMPTZ '2024-03-05 14:07:09+00' AS audit_timestamp,
+       'STAGING_TO_ODS' AS process_name
+FROM ({STAGED_TRANSACTIONS_SQL}) s, (VALUES ('customer_id'), ('product_id')) f(field_name)
+"""
+
+# The findings history after run 20240305140709 replaced its stored rows.
+REPLACED_HISTORY_SQL = f"""
+SELECT audit_run_id, table_name, record_id, field_name, issue_type, original_value, cleaned_value,
+       severity_level, audit_timestamp, process_name
+FROM data_quality_audit WHERE audit_run_id IS DISTINCT FROM {RUN}
+UNION ALL
+{RUN_FINDINGS_SQL}
+"""
+
+ORPHAN_FINDINGS_SQL = f"({ORPHAN_CUSTOMER_FINDINGS_SQL})\nUNION ALL\n({ORPHAN_PRODUCT_FINDINGS_SQL})"

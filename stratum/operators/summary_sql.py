@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the quality summary of run 20240305140709."""
 
-from stratum.operators.audit_sql import RUN_FINDINGS_SQL
+from stratum.operators.audit_sql import AUDIT_FIRST_FINDINGS_SQL, RUN_FINDINGS_SQL
 from stratum.operators.staging_sql import (
     STAGED_CUSTOMERS_SQL,
     STAGED_PRODUCTS_SQL,
@@ -42,3 +42,4 @@ FROM j
 
 
 RUN_SUMMARY_SQL = summary_over(RUN_FINDINGS_SQL)
+AUDIT_FIRST_SUMMARY_SQL = summary_over(AUDIT_FIRST_FINDINGS_SQL)

@@ -13,13 +13,20 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.entities import ENTITIES
 from stratum.operators import audit as au
 from stratum.operators import cleanse as cl
+from stratum.operators import marts as mt
+from stratum.operators import reports as rp
+from stratum.operators import runlog as rl
 from stratum.operators import staging as st
+from stratum.operators import star
 from stratum.operators import summary as sm
-from stratum.sources.raw import read_raw, read_raw_tables
+from stratum.plans.pipeline import Pipeline, table_counts
+from stratum.sources.raw import read_raw, read_raw_tables, read_table
+from stratum.sources.warehouse import Warehouse
 
 # Run time of the packaged jobs; pass ``as_of`` to load as of another instant.
 DEFAULT_AS_OF = datetime(2024, 3, 5, 14, 7, 9, tzinfo=timezone.utc)
@@ -196,3 +203,309 @@ def approx_quality_summary(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None)
     return sm.approx_quality_summary(
         staged, au.audit_all(staged, ods, run_id, as_of), run_id, as_of
     )
+
+
+# -- jobs that write a warehouse ---------------------------------------------------
+# End of the stage log's period, used to measure how long executions stay open.
+LOG_AS_OF = datetime(2024, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
+
+
+def _pipeline(spark, as_of, run_id=None, warehouse=None) -> Pipeline:
+    wh = warehouse or Warehouse.in_shared_folder(spark)
+    wh.init_layers()
+    return Pipeline(wh, as_of, run_id)
+
+
+def source_to_staging(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """Load the four staging tables; rows staged and dropped per entity."""
+    raw = read_raw_tables(spark, source_dir)
+    p = _pipeline(spark, as_of, warehouse=warehouse)
+    p.source_to_staging(raw)
+    return st.staging_counts(raw)
+
+
+def staging_to_ods(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """Stage and cleanse the four entities; rows cleansed and score total per ODS table."""
+    p = _pipeline(spark, as_of, warehouse=warehouse)
+    p.source_to_staging(read_raw_tables(spark, source_dir))
+    p.staging_to_ods()
+    return cl.cleansing_counts(p._layer("ods"))
+
+
+def populate_dq_audit(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+    """Stage, cleanse and audit; the run's stored findings."""
+    p = _pipeline(spark, as_of, run_id, warehouse)
+    p.source_to_staging(read_raw_tables(spark, source_dir))
+    p.staging_to_ods()
+    p.populate_dq_audit()
+    return p.findings()
+
+
+def build_audit_summary(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+    """Stage, cleanse, audit and summarize; the run's stored summary rows."""
+    p = _pipeline(spark, as_of, run_id, warehouse)
+    p.source_to_staging(read_raw_tables(spark, source_dir))
+    p.staging_to_ods()
+    p.populate_dq_audit()
+    return p.build_audit_summary()
+
+
+def load_ods_to_dwh(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """Rebuild dimensions and fact; rows, unmatched rows and amount per table."""
+    p = _pipeline(spark, as_of, warehouse=warehouse)
+    p.source_to_staging(read_raw_tables(spark, source_dir))
+    p.staging_to_ods()
+    p.load_ods_to_dwh()
+    wh = p.wh
+    dims = [
+        wh.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"),
+            "row_count",
+            F.lit(0).cast("bigint").alias("unmatched_rows"),
+            F.lit(None).cast("decimal(24,2)").alias("amount_total"),
+        )
+        for t in ("dim_customer", "dim_product")
+    ]
+    fact = wh.read("fact_sales").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("customer_key").isNull() | F.col("product_key").isNull()).alias("unmatched_rows"),
+        F.sum("amount").cast("decimal(24,2)").alias("amount_total"),
+    ).select(F.lit("fact_sales").alias("table_name"), "row_count", "unmatched_rows", "amount_total")
+    return dims[0].unionByName(dims[1]).unionByName(fact)
+
+
+def load_dwh_to_dm(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """Publish the three marts; rows per mart."""
+    p = _pipeline(spark, as_of, warehouse=warehouse)
+    p.source_to_staging(read_raw_tables(spark, source_dir))
+    p.staging_to_ods()
+    p.load_ods_to_dwh()
+    p.load_dwh_to_dm()
+    return table_counts(p.wh, ["dm_finance_sales", "dm_marketing_customers", "dm_hr_suppliers"])
+
+
+def run_full_load(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+    """The whole load, audit after cleansing; the run's quality summary."""
+    p = _pipeline(spark, as_of, run_id, warehouse)
+    return p.run(read_raw_tables(spark, source_dir))
+
+
+def run_full_load_audit_first(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+    """The whole load with the audit before cleansing, against the prior ODS."""
+    p = _pipeline(spark, as_of, run_id, warehouse)
+    return p.run(read_raw_tables(spark, source_dir), audit_first=True)
+
+
+def rerun_full_load(spark, source_dir, warehouse, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+    """Restart the whole load in an existing warehouse with the same run id.
+
+    Every stage replaces whole tables or exactly this run's partition, so the
+    result equals one uninterrupted run whatever an earlier attempt left.
+    """
+    p = Pipeline(warehouse, as_of, run_id)
+    return p.run(read_raw_tables(spark, source_dir))
+
+
+# -- star schema and marts ------------------------------------------------------------
+def _dims(spark, source_dir, as_of):
+    dc = star.dim_customer(_ods(spark, source_dir, "customers", as_of))
+    dp = star.dim_product(_ods(spark, source_dir, "products", as_of))
+    return dc, dp
+
+
+def _stored(spark, df: DataFrame, table: str, warehouse=None) -> DataFrame:
+    wh = warehouse or Warehouse.in_shared_folder(spark)
+    return wh.refresh(df, table)
+
+
+def dim_customer(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """The customer dimension (one row per cleansed customer row)."""
+    return _stored(spark, star.dim_customer(_ods(spark, source_dir, "customers", as_of)), "dim_customer", warehouse)
+
+
+def dim_product(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """The product dimension (one row per cleansed product row)."""
+    return _stored(spark, star.dim_product(_ods(spark, source_dir, "products", as_of)), "dim_product", warehouse)
+
+
+def _fact(spark, source_dir, as_of, warehouse=None, strict=False):
+    wh = warehouse or Warehouse.in_shared_folder(spark)
+    dc, dp = _dims(spark, source_dir, as_of)
+    dc = wh.refresh(dc, "dim_customer")
+    dp = wh.refresh(dp, "dim_product")
+    fact = star.fact_sales(_ods(spark, source_dir, "transactions", as_of), dc, dp, strict)
+    return wh, wh.refresh(fact, "fact_sales")
+
+
+def fact_sales(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None, strict=False) -> DataFrame:
+    """The sales fact with surrogate keys, parsed sale date and line amount."""
+    return _fact(spark, source_dir, as_of, warehouse, strict)[1]
+
+
+def dm_finance_sales(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """Finance mart: a full copy of the sales fact."""
+    wh, fact = _fact(spark, source_dir, as_of, warehouse)
+    return wh.refresh(star.mart_finance_sales(fact), "dm_finance_sales")
+
+
+def dm_marketing_customers(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """Marketing mart: a full copy of the customer dimension."""
+    wh = warehouse or Warehouse.in_shared_folder(spark)
+    dc = wh.refresh(star.dim_customer(_ods(spark, source_dir, "customers", as_of)), "dim_customer")
+    return wh.refresh(star.mart_marketing_customers(dc), "dm_marketing_customers")
+
+
+def dm_hr_suppliers(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """HR mart: a full copy of the cleansed suppliers."""
+    wh = warehouse or Warehouse.in_shared_folder(spark)
+    ods = wh.refresh(_ods(spark, source_dir, "suppliers", as_of), "ods_suppliers")
+    return wh.refresh(star.mart_hr_suppliers(ods), "dm_hr_suppliers")
+
+
+def _report_inputs(spark, source_dir, as_of):
+    dc, dp = _dims(spark, source_dir, as_of)
+    fact = star.fact_rows(_ods(spark, source_dir, "transactions", as_of), dc, dp)
+    return fact, dc, dp
+
+
+def daily_revenue(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Finance: sales, units and revenue per sale date."""
+    fact, _, _ = _report_inputs(spark, source_dir, as_of)
+    return mt.daily_revenue(fact)
+
+
+def revenue_by_category(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Revenue, units and sales per product category."""
+    fact, _, dp = _report_inputs(spark, source_dir, as_of)
+    return mt.revenue_by_category(fact, dp)
+
+
+def revenue_by_state(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Revenue, units and distinct buyers per customer state."""
+    fact, dc, _ = _report_inputs(spark, source_dir, as_of)
+    return mt.revenue_by_state(fact, dc)
+
+
+def product_popularity(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Marketing: the twenty products with the most units sold."""
+    fact, _, dp = _report_inputs(spark, source_dir, as_of)
+    return mt.product_popularity(fact, dp)
+
+
+def unmatched_sales_by_month(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per sale month, fact rows lacking a customer or product match."""
+    fact, _, _ = _report_inputs(spark, source_dir, as_of)
+    return mt.unmatched_sales_by_month(fact)
+
+
+def approx_amount_quantiles(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Finance: per sale month, approximate p50/p90/p99 of sale amounts."""
+    fact, _, _ = _report_inputs(spark, source_dir, as_of)
+    return mt.approx_amount_quantiles(fact)
+
+
+def customer_segmentation(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Marketing: customers grouped into value and frequency segments."""
+    fact, dc, _ = _report_inputs(spark, source_dir, as_of)
+    return mt.customer_segmentation(fact, dc)
+
+
+# -- reports over stored control tables -------------------------------------------------
+def issues_by_type(spark, source_dir) -> DataFrame:
+    """Stored findings per run, entity, issue type and severity."""
+    return rp.issues_by_type(read_table(spark, source_dir, "data_quality_audit"))
+
+
+def quality_trend(spark, source_dir) -> DataFrame:
+    """Stored findings per run and entity with the run's first finding time."""
+    return rp.quality_trend(read_table(spark, source_dir, "data_quality_audit"))
+
+
+def latest_summary(spark, source_dir) -> DataFrame:
+    """Per entity, the summary rows with the latest audit timestamp, ties kept."""
+    return rp.latest_summary(read_table(spark, source_dir, "data_quality_summary"))
+
+
+def quality_percentage_trend(spark, source_dir) -> DataFrame:
+    """Each entity's clean percentage across runs and its change."""
+    return rp.quality_percentage_trend(read_table(spark, source_dir, "data_quality_summary"))
+
+
+def worst_records(spark, source_dir) -> DataFrame:
+    """Per entity, the ten records with the most stored findings."""
+    return rp.worst_records(read_table(spark, source_dir, "data_quality_audit"))
+
+
+def read_audit_run(spark, source_dir, run_id: str | None = None) -> DataFrame:
+    """Stored findings of one run (text comparison), or of all runs."""
+    df = read_table(spark, source_dir, "data_quality_audit")
+    if run_id is not None:
+        df = df.where(F.col("audit_run_id") == F.lit(run_id))
+    return df
+
+
+def replace_audit_run(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+    """Merge one run's fresh findings into the stored history, replacing that run."""
+    p = _pipeline(spark, as_of, run_id, warehouse)
+    p.wh.import_runs(read_table(spark, source_dir, "data_quality_audit"), "data_quality_audit")
+    p.source_to_staging(read_raw_tables(spark, source_dir))
+    p.staging_to_ods()
+    p.populate_dq_audit()
+    return p.wh.read_runs("data_quality_audit").select(
+        "audit_run_id",
+        "table_name",
+        "record_id",
+        "field_name",
+        "issue_type",
+        "original_value",
+        "cleaned_value",
+        "severity_level",
+        "audit_timestamp",
+        "process_name",
+    )
+
+
+def run_log(spark, source_dir) -> DataFrame:
+    """One row per stage execution with its final status and times."""
+    return rl.run_log(read_table(spark, source_dir, "etl_control_log"))
+
+
+def stalled_executions(spark, source_dir, as_of=LOG_AS_OF) -> DataFrame:
+    """Executions that started and never logged completion or failure."""
+    return rl.stalled_executions(read_table(spark, source_dir, "etl_control_log"), as_of)
+
+
+def stage_durations(spark, source_dir) -> DataFrame:
+    """Per stage, executions by final status and durations of completed ones."""
+    return rl.stage_durations(read_table(spark, source_dir, "etl_control_log"))
+
+
+# -- layer reports -------------------------------------------------------------------
+def score_distribution(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cleansed rows per entity and quality score."""
+    staged = st.stage_all(read_raw_tables(spark, source_dir), as_of)
+    return rp.score_distribution(cl.cleanse_all(staged, as_of))
+
+
+def duplicate_business_keys(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Business keys held by more than one staged row of an entity."""
+    return rp.duplicate_business_keys(st.stage_all(read_raw_tables(spark, source_dir), as_of))
+
+
+def quarantine_overwide_raw(spark, source_dir, warehouse=None, strict: bool = False) -> DataFrame:
+    """Raw values longer than their declared width, written to a quarantine table.
+
+    With ``strict`` the load fails when any value is too long.
+    """
+    raw = read_raw_tables(spark, source_dir)
+    hits = rp.overwide_values(raw)
+    if strict:
+        first = hits.limit(1).collect()
+        if first:
+            r = first[0]
+            raise ValueError(
+                f"{r.table_name}.{r.column_name} of row {r.id} is {r.value_length} characters, "
+                f"above {r.declared_width}"
+            )
+    wh = warehouse or Warehouse.in_shared_folder(spark)
+    return wh.refresh(hits, "quarantine_raw_values")
