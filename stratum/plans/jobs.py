@@ -212,7 +212,6 @@ LOG_AS_OF = datetime(2024, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 def _pipeline(spark, as_of, run_id=None, warehouse=None) -> Pipeline:
     wh = warehouse or Warehouse.in_shared_folder(spark)
-    wh.init_layers()
     return Pipeline(wh, as_of, run_id)
 
 

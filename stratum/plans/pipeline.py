@@ -105,7 +105,7 @@ class Pipeline:
         def work():
             total = 0
             for name, e in ENTITIES.items():
-                total += self.wh.refresh(st.stage(raw[name], e, self.as_of), e.staging_table).count()
+                total += self.wh.refresh_counted(st.stage(raw[name], e, self.as_of), e.staging_table)[1]
             return total
 
         return self._logged("SOURCE_TO_STAGING", work)
@@ -121,7 +121,7 @@ class Pipeline:
                     if name in ("products", "transactions")
                     else cleanser(staged[name], self.as_of)
                 )
-                total += self.wh.refresh(ods, e.ods_table).count()
+                total += self.wh.refresh_counted(ods, e.ods_table)[1]
             return total
 
         return self._logged("STAGING_TO_ODS", work)
@@ -129,8 +129,7 @@ class Pipeline:
     def populate_dq_audit(self) -> int:
         def work():
             findings = au.audit_all(self._layer("staging"), self._layer("ods"), self.run_id, self.as_of)
-            self.wh.replace_run(findings, "data_quality_audit", self.run_id)
-            return self.wh.read_runs("data_quality_audit", self.run_id).count()
+            return self.wh.replace_run(findings, "data_quality_audit", self.run_id)
 
         return self._logged("POPULATE_DQ_AUDIT", work)
 
@@ -143,23 +142,23 @@ class Pipeline:
     def load_ods_to_dwh(self) -> int:
         def work():
             ods = self._layer("ods")
-            dc = self.wh.refresh(star.dim_customer(ods["customers"]), "dim_customer")
-            dp = self.wh.refresh(star.dim_product(ods["products"]), "dim_product")
-            fact = self.wh.refresh(
+            dc, n_dc = self.wh.refresh_counted(star.dim_customer(ods["customers"]), "dim_customer")
+            dp, n_dp = self.wh.refresh_counted(star.dim_product(ods["products"]), "dim_product")
+            _, n_fact = self.wh.refresh_counted(
                 star.fact_sales(ods["transactions"], dc, dp, self.strict), "fact_sales"
             )
-            return dc.count() + dp.count() + fact.count()
+            return n_dc + n_dp + n_fact
 
         return self._logged("ODS_TO_DWH", work)
 
     def load_dwh_to_dm(self) -> int:
         def work():
-            a = self.wh.refresh(star.mart_finance_sales(self.wh.read("fact_sales")), "dm_finance_sales")
-            b = self.wh.refresh(
-                star.mart_marketing_customers(self.wh.read("dim_customer")), "dm_marketing_customers"
+            marts = (
+                (star.mart_finance_sales(self.wh.read("fact_sales")), "dm_finance_sales"),
+                (star.mart_marketing_customers(self.wh.read("dim_customer")), "dm_marketing_customers"),
+                (star.mart_hr_suppliers(self.wh.read("ods_suppliers")), "dm_hr_suppliers"),
             )
-            c = self.wh.refresh(star.mart_hr_suppliers(self.wh.read("ods_suppliers")), "dm_hr_suppliers")
-            return a.count() + b.count() + c.count()
+            return sum(self.wh.refresh_counted(df, table)[1] for df, table in marts)
 
         return self._logged("DWH_TO_DM", work)
 
@@ -182,7 +181,6 @@ class Pipeline:
         order = AUDIT_FIRST_ORDER if audit_first else STAGE_ORDER
         if stop_after is not None and stop_after not in order:
             raise ValueError(f"unknown stage {stop_after}")
-        self.wh.init_layers()
         steps = {
             "SOURCE_TO_STAGING": lambda: self.source_to_staging(raw),
             "STAGING_TO_ODS": self.staging_to_ods,

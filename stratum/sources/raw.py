@@ -39,12 +39,25 @@ def read_raw(
     """
     if isinstance(entity, str):
         entity = ENTITIES[entity]
-    df = spark.read.schema(raw_schema(entity)).parquet(table_path(source_dir, entity.raw_table))
+    df = spread(spark.read.schema(raw_schema(entity)).parquet(table_path(source_dir, entity.raw_table)))
     if strict:
         df = enforce_widths(df, entity)
     return df
 
 
+def spread(df: DataFrame, column: str = "id") -> DataFrame:
+    """Hash-partition a scan by ``column`` when it yields fewer tasks than cores.
+
+    A large table arrives in many files and row groups and is left as read; a
+    small one stored as a single row group would otherwise keep every later
+    stage in one task. Hashing a column keeps the split deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, column)
+    return df
+
+
 def enforce_widths(df: DataFrame, entity: Entity) -> DataFrame:
     """Fail the load on the first value longer than its declared width."""
     checked = []

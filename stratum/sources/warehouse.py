@@ -25,7 +25,7 @@ import re
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,11 +128,21 @@ class Warehouse:
 
     def refresh(self, df: DataFrame, table: str) -> DataFrame:
         """Replace a table's whole contents and return the stored copy."""
+        return self.refresh_counted(df, table)[0]
+
+    def refresh_counted(self, df: DataFrame, table: str) -> tuple[DataFrame, int]:
+        """Replace a table's contents; return the stored copy and the rows written.
+
+        The row count is observed while writing, so it costs no extra pass.
+        """
         schema = self.schemas.get(table)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        df.write.mode("overwrite").parquet(self.path(table))
-        return self.read(table)
+        observation = Observation(f"rows_{table}")
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            self.path(table)
+        )
+        return self.read(table), int(observation.get["rows"])
 
     def init_layers(self, reset: tuple[str, ...] = ()) -> list[str]:
         """Create every missing table empty; ``reset`` empties the named ones.
@@ -149,7 +159,7 @@ class Warehouse:
         return made
 
     # -- run-partitioned control tables ---------------------------------------
-    def replace_run(self, df: DataFrame, table: str, run_id: str) -> None:
+    def replace_run(self, df: DataFrame, table: str, run_id: str) -> int:
         """Overwrite one run's rows of a run-partitioned table, keeping other runs.
 
         An empty ``df`` leaves the run with no rows. ``id`` is assigned above the
@@ -165,7 +175,11 @@ class Warehouse:
         data_cols = [f for f in schema.fields if f.name != "audit_run_id"]
         rows = df.withColumn("id", F.lit(base + 1) + F.monotonically_increasing_id())
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in data_cols])
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}/audit_run_id={run_id}")
+        observation = Observation(f"rows_{table}_{run_id}")
+        rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{self.path(table)}/audit_run_id={run_id}"
+        )
+        return int(observation.get["rows"])
 
     def import_runs(self, df: DataFrame, table: str) -> None:
         """Load a whole stored history into a run-partitioned table, replacing it."""
