@@ -159,3 +159,18 @@ def overwide_values(raw: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def issues_by_field(findings: DataFrame) -> DataFrame:
+    """Per run, entity and field: findings and distinct records flagged.
+
+    Two aggregations -- per (run, entity, field, record key), then per field --
+    so the distinct count never gathers one field's records in one task.
+    """
+    per_record = findings.groupBy(
+        "audit_run_id", "table_name", "field_name", match_key("record_id").alias("_rk")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    return per_record.groupBy("audit_run_id", "table_name", "field_name").agg(
+        F.sum("_n").cast("bigint").alias("issues"),
+        F.count("_rk").cast("bigint").alias("records_flagged"),
+    )

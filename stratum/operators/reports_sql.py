@@ -107,3 +107,9 @@ OVERWIDE_RAW_VALUES_SQL = "\nUNION ALL\n".join(
         _overwide("raw_suppliers", [("supplier_id", 50), ("supplier_name", 200), ("email", 200), ("city", 100)]),
     ]
 )
+
+ISSUES_BY_FIELD_SQL = """
+SELECT audit_run_id, table_name, field_name, count(*)::BIGINT AS issues,
+       count(DISTINCT lower(trim(record_id, ' ')))::BIGINT AS records_flagged
+FROM data_quality_audit GROUP BY ALL
+"""

@@ -83,3 +83,24 @@ def stage_durations(events: DataFrame) -> DataFrame:
             F.avg(secs).cast("double").alias("avg_seconds"),
         )
     )
+
+
+def stage_throughput(events: DataFrame) -> DataFrame:
+    """Per stage, rows processed per second over completed executions.
+
+    Only executions that completed with a row count and an end time after
+    their start count; ``rows_per_second`` is total rows over total seconds.
+    """
+    secs = F.unix_seconds("end_time") - F.unix_seconds("start_time")
+    done = run_log(events).where(
+        (F.col("status") == "COMPLETED")
+        & F.col("records_processed").isNotNull()
+        & F.col("end_time").isNotNull()
+        & (secs > 0)
+    )
+    return done.groupBy("process_name").agg(
+        F.count(F.lit(1)).alias("executions"),
+        F.sum("records_processed").cast("bigint").alias("records"),
+        F.sum(secs).cast("bigint").alias("seconds"),
+        (F.sum("records_processed") / F.sum(secs)).cast("double").alias("rows_per_second"),
+    )

@@ -33,3 +33,13 @@ SELECT process_name, count(*)::BIGINT AS executions,
          AS avg_seconds
 FROM ({RUN_LOG_SQL}) GROUP BY process_name
 """
+
+STAGE_THROUGHPUT_SQL = f"""
+SELECT process_name, count(*)::BIGINT AS executions, sum(records_processed)::BIGINT AS records,
+       sum(epoch(end_time) - epoch(start_time))::BIGINT AS seconds,
+       (sum(records_processed) / sum(epoch(end_time) - epoch(start_time)))::DOUBLE AS rows_per_second
+FROM ({RUN_LOG_SQL})
+WHERE status = 'COMPLETED' AND records_processed IS NOT NULL AND end_time IS NOT NULL
+  AND epoch(end_time) - epoch(start_time) > 0
+GROUP BY process_name
+"""

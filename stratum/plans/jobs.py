@@ -435,6 +435,11 @@ def worst_records(spark, source_dir) -> DataFrame:
     return rp.worst_records(read_table(spark, source_dir, "data_quality_audit"))
 
 
+def issues_by_field(spark, source_dir) -> DataFrame:
+    """Stored findings and distinct flagged records per run, entity and field."""
+    return rp.issues_by_field(read_table(spark, source_dir, "data_quality_audit"))
+
+
 def read_audit_run(spark, source_dir, run_id: str | None = None) -> DataFrame:
     """Stored findings of one run (text comparison), or of all runs."""
     df = read_table(spark, source_dir, "data_quality_audit")
@@ -479,6 +484,11 @@ def stage_durations(spark, source_dir) -> DataFrame:
     return rl.stage_durations(read_table(spark, source_dir, "etl_control_log"))
 
 
+def stage_throughput(spark, source_dir) -> DataFrame:
+    """Rows processed per second per stage over completed executions."""
+    return rl.stage_throughput(read_table(spark, source_dir, "etl_control_log"))
+
+
 # -- layer reports -------------------------------------------------------------------
 def score_distribution(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cleansed rows per entity and quality score."""

@@ -58,6 +58,8 @@ CASES = [
     (jobs.run_log, runlog_sql.RUN_LOG_SQL),
     (jobs.stalled_executions, runlog_sql.STALLED_EXECUTIONS_SQL),
     (jobs.stage_durations, runlog_sql.STAGE_DURATIONS_SQL),
+    (jobs.stage_throughput, runlog_sql.STAGE_THROUGHPUT_SQL),
+    (jobs.issues_by_field, reports_sql.ISSUES_BY_FIELD_SQL),
     (jobs.dim_customer, star_sql.DIM_CUSTOMER_SQL),
     (jobs.dim_product, star_sql.DIM_PRODUCT_SQL),
     (jobs.fact_sales, star_sql.FACT_SALES_SQL),
