@@ -10,7 +10,9 @@ Field rules
     Rules are declared as data (:class:`FieldRule`). The audit joins each
     entity's staged and ODS rows once and evaluates all of that entity's rules
     on the joined pair in one projection; findings are produced with a single
-    ``inline`` of the fired rules, so 13 rules cost 4 joins, not 13.
+    ``explode`` of the fired rules, so 13 rules cost 4 joins, not 13. Keys that
+    hold a large share of rows are split off and paired in collapsed, salted
+    form (see :func:`audit_pairs`).
 
 Referential rules
     A staged transaction whose customer (or product) key matches no ODS key is
@@ -43,7 +45,15 @@ from stratum.functions import (
     trim_spaces,
 )
 from stratum.operators.staging import run_time
-from stratum.plans.joins import MAX_BROADCAST_ROWS, bounded, salted_join
+from stratum.plans.joins import (
+    HOT_SHARE_INVERSE,
+    MAX_BROADCAST_ROWS,
+    SALT_BUCKETS,
+    bounded,
+    hot_keys,
+    salted_join,
+    split_by_keys,
+)
 
 PROCESS_NAME = "STAGING_TO_ODS"
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
@@ -248,20 +258,9 @@ def _finding_columns(run_id: str, entity: str) -> list[Column]:
     ]
 
 
-def audit_pairs(
-    staged: DataFrame, ods: DataFrame, rules: list[FieldRule], run_id: str
-) -> DataFrame:
-    """Findings of field ``rules`` of one entity over its staged/ODS pairs."""
-    entity = ENTITIES[rules[0].entity]
-    fields = sorted({r.field for r in rules})
-    s = staged.select(
-        match_key(entity.key).alias("_k"),
-        trim_spaces(entity.key).alias("record_id"),
-        *[F.col(f).alias(f"s_{f}") for f in fields],
-    )
-    o = ods.select(match_key(entity.key).alias("_k"), *[F.col(f).alias(f"o_{f}") for f in fields])
-    pairs = s.join(o, "_k", "inner")
-    fired = F.filter(
+def _fired(rules: list[FieldRule]) -> Column:
+    """Array of finding structs of the rules that fire on a joined pair."""
+    return F.filter(
         F.array(
             *[
                 F.when(
@@ -273,10 +272,55 @@ def audit_pairs(
         ),
         lambda x: x.isNotNull(),
     )
-    return (
-        pairs.select("record_id", F.explode(fired).alias("f"))
-        .select(*_finding_columns(run_id, entity.name))
+
+
+def audit_pairs(
+    staged: DataFrame,
+    ods: DataFrame,
+    rules: list[FieldRule],
+    run_id: str,
+    hot_share_inverse: int = HOT_SHARE_INVERSE,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Findings of field ``rules`` of one entity over its staged/ODS pairs.
+
+    Keys are split by volume first. Ordinary keys take a plain equi-join.
+    Hot keys (more than 1/hot_share_inverse of the staged rows; at most that
+    many) are handled without enumerating rows: identical rows on each side
+    collapse into one row with a count (a map-side combined aggregation), the
+    collapsed staged rows are salted over ``salt_buckets`` tasks against a
+    replicated copy of the collapsed ODS rows, and each fired finding is
+    repeated by the product of the two counts -- the n*m pairs the audit
+    defines, emitted only where a rule fires.
+    """
+    entity = ENTITIES[rules[0].entity]
+    fields = sorted({r.field for r in rules})
+    s = staged.select(
+        match_key(entity.key).alias("_k"),
+        trim_spaces(entity.key).alias("record_id"),
+        *[F.col(f).alias(f"s_{f}") for f in fields],
     )
+    o = ods.select(match_key(entity.key).alias("_k"), *[F.col(f).alias(f"o_{f}") for f in fields])
+    hot = hot_keys(s, "_k", hot_share_inverse)
+    s_hot, s_cold = split_by_keys(s, hot, "_k")
+    o_hot, o_cold = split_by_keys(o, hot, "_k")
+
+    cold = s_cold.join(o_cold, "_k", "inner").select("record_id", F.explode(_fired(rules)).alias("f"))
+
+    s_cols = ["_k", "record_id", *[f"s_{f}" for f in fields]]
+    o_cols = ["_k", *[f"o_{f}" for f in fields]]
+    s_agg = s_hot.groupBy(*s_cols).agg(F.count(F.lit(1)).alias("_ns")).withColumn(
+        "_salt", F.pmod(F.xxhash64(*s_cols), F.lit(salt_buckets)).cast("int")
+    )
+    o_agg = o_hot.groupBy(*o_cols).agg(F.count(F.lit(1)).alias("_no")).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    )
+    hot_pairs = s_agg.join(o_agg, ["_k", "_salt"], "inner").select(
+        "record_id", F.explode(_fired(rules)).alias("f"), (F.col("_ns") * F.col("_no")).alias("_m")
+    )
+    hot_rows = hot_pairs.withColumn("_r", F.explode(F.sequence(F.lit(1), F.col("_m")))).select("record_id", "f")
+
+    return cold.unionByName(hot_rows).select(*_finding_columns(run_id, entity.name))
 
 
 def audit_field(staged: DataFrame, ods: DataFrame, rule_name: str, run_id: str) -> DataFrame:

@@ -42,14 +42,20 @@ def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
 def hot_keys(big: DataFrame, key: str, hot_share_inverse: int = HOT_SHARE_INVERSE) -> DataFrame:
     """Keys of ``big`` holding more than 1/hot_share_inverse of its rows.
 
-    Counting is a partial (map-side combined) aggregation. At most
-    ``hot_share_inverse`` keys can qualify, so the result is bounded.
+    Counting is a partial (map-side combined) aggregation; only the qualifying
+    keys are materialized, and at most ``hot_share_inverse`` keys can qualify,
+    so the result is bounded and safe to broadcast.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    counts = materialize(counts)
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    total = big.count()
     threshold = max(1, total // hot_share_inverse)
-    return counts.where(F.col("_n") > threshold).select(key, F.lit(True).alias("_hot"))
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return materialize(counts.where(F.col("_n") > threshold).select(key, F.lit(True).alias("_hot")))
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``key`` is / is not in the bounded set ``keys`` (map-side)."""
+    k = F.broadcast(keys.select(key))
+    return df.join(k, key, "left_semi"), df.join(k, key, "left_anti")
 
 
 def salted_join(

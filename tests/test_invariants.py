@@ -131,3 +131,22 @@ def test_replace_run_keeps_other_runs(spark, sf001):
     history = spark.read.parquet(f"{sf001}/data_quality_audit.parquet")
     others = history.where(F.col("audit_run_id") != RUN_ID).count()
     assert second.where(F.col("audit_run_id") != RUN_ID).count() == others
+
+
+def test_hot_key_pairs_equal_plain_pairs(spark):
+    from tests.helpers import raw_frame
+
+    # Made-up customers: one key held by many copies and case variants, another by many distinct rows.
+    rows = (
+        [("C1", "Ana", "Roy", "30", "MALE", "pune", "mh", "2022-01-01", "1", "1")] * 40
+        + [("c1", "Ana", "Roy", "40", "m", "", "mh", "2022-01-01", "1", "1")] * 3
+        + [("C2", "Bo", "Li", str(20 + i), "F", "goa", "ga", "x", "1", "1") for i in range(30)]
+        + [(f"C{i}", "X", "Y", "abc", "Q", " a", "b", "", "1", "1") for i in range(3, 60)]
+    )
+    staged = st.stage(raw_frame(spark, "customers", rows), ENTITIES["customers"], AS_OF)
+    ods = cl.cleanse_customers(staged, AS_OF)
+    rules = [r for r in au.FIELD_RULES if r.entity == "customers"]
+    split = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=20, salt_buckets=4)
+    plain = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=10**9)
+    assert split.count() == plain.count() > 43 * 43
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
