@@ -17,7 +17,9 @@ shared location), never a machine-local folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is ever broadcast.
@@ -42,14 +44,18 @@ def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
 def hot_keys(big: DataFrame, key: str, hot_share_inverse: int = HOT_SHARE_INVERSE) -> DataFrame:
     """Keys of ``big`` holding more than 1/hot_share_inverse of its rows.
 
-    Counting is a partial (map-side combined) aggregation; only the qualifying
-    keys are materialized, and at most ``hot_share_inverse`` keys can qualify,
-    so the result is bounded and safe to broadcast.
+    One partial (map-side combined) aggregation counts rows per key; keys seen
+    more than once are materialized while the total row count is observed in
+    the same pass. Only keys above the share qualify -- at most
+    ``hot_share_inverse`` of them -- so the result is bounded and safe to
+    broadcast.
     """
-    total = big.count()
-    threshold = max(1, total // hot_share_inverse)
+    observation = Observation(f"hot_{key}_{uuid.uuid4().hex[:8]}")
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return materialize(counts.where(F.col("_n") > threshold).select(key, F.lit(True).alias("_hot")))
+    counts = counts.observe(observation, F.coalesce(F.sum("_n"), F.lit(0)).alias("total"))
+    repeated = materialize(counts.where(F.col("_n") > 1))
+    threshold = max(1, int(observation.get["total"]) // hot_share_inverse)
+    return materialize(repeated.where(F.col("_n") > threshold).select(key, F.lit(True).alias("_hot")))
 
 
 def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
