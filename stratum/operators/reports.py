@@ -7,13 +7,13 @@ most-flagged records, show how scores spread and expose duplicate keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.entities import ENTITIES
 from stratum.functions import match_key
 from stratum.plans.joins import bounded
-from stratum.plans.ranking import top_k
+from stratum.plans.ranking import number_rows, top_k
 
 # Largest number of distinct table names whose latest timestamps are broadcast.
 MAX_TABLE_NAMES = 100_000
@@ -46,19 +46,30 @@ def latest_summary(summary: DataFrame) -> DataFrame:
 def quality_percentage_trend(summary: DataFrame) -> DataFrame:
     """Each entity's clean percentage per run and its change from the previous run.
 
-    The summary holds one row per run and entity, so a window per entity spans
-    the number of runs, not the volume of data audited.
+    Runs are numbered per entity with the distributed numbering (ranges of
+    the audit timestamp), and the previous run is found with an equi-join on
+    (entity, run number - 1), so no entity's history is gathered in one task.
     """
     valid = summary.where(F.col("table_name").isNotNull() & F.col("audit_timestamp").isNotNull())
-    w = Window.partitionBy("table_name").orderBy("audit_timestamp", "audit_run_id", "id")
+    numbered = number_rows(
+        valid.select("table_name", "audit_run_id", "audit_timestamp", "id", "data_quality_percentage"),
+        ["audit_timestamp", "audit_run_id", "id"],
+        "run_number",
+        partition_by=["table_name"],
+    )
+    previous = numbered.select(
+        "table_name",
+        (F.col("run_number") + 1).alias("run_number"),
+        F.col("data_quality_percentage").alias("_previous"),
+    )
     pct = F.col("data_quality_percentage")
-    return valid.select(
+    return numbered.join(previous, ["table_name", "run_number"], "left").select(
         "table_name",
         "audit_run_id",
         "audit_timestamp",
-        F.row_number().over(w).cast("int").alias("run_number"),
+        F.col("run_number").cast("int").alias("run_number"),
         pct,
-        (pct - F.lag(pct).over(w)).cast("decimal(6,2)").alias("change_from_previous"),
+        (pct - F.col("_previous")).cast("decimal(6,2)").alias("change_from_previous"),
     )
 
 
@@ -90,9 +101,11 @@ def score_distribution(ods: dict[str, DataFrame]) -> DataFrame:
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    # At most six scores per entity: the share window is tiny.
-    total = F.sum("rows").over(Window.partitionBy("table_name"))
-    return counts.select("table_name", "score", "rows", (F.col("rows") / total).cast("double").alias("share"))
+    # One total per entity: a four-row side, broadcast.
+    totals = counts.groupBy("table_name").agg(F.sum("rows").alias("_total"))
+    return counts.join(F.broadcast(totals), "table_name").select(
+        "table_name", "score", "rows", (F.col("rows") / F.col("_total")).cast("double").alias("share")
+    )
 
 
 def duplicate_business_keys(staged: dict[str, DataFrame]) -> DataFrame:

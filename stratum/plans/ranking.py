@@ -2,9 +2,9 @@
 
 :func:`number_rows` assigns 1..N in the order of a long column (the raw row id)
 without a global sort: rows are cut into at most ``max_buckets`` ranges of that
-column, each range is counted, running totals over the small table of counts
-give each range its offset, and a ``row_number`` within each range adds the
-rest. Because the row id is unique, a range of width *w* holds at most *w*
+column (per partition, when numbering restarts per group), each range is
+counted, running totals over the small table of counts give each range its
+offset, and a ``row_number`` within each range adds the rest. Because the row id is unique, a range of width *w* holds at most *w*
 distinct ids, so both the table of offsets (broadcast) and every window
 partition have proven bounds. The numbering depends only on the data, never on
 partitioning, so it is reproduced exactly when a task is retried.
@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.plans.joins import materialize
+from pyspark.sql.types import TimestampType
+
+from stratum.plans.joins import MAX_BROADCAST_ROWS, bounded, materialize
 
 MAX_BUCKETS = 1 << 18
 TOP_K_BUCKETS = 64
@@ -32,25 +34,39 @@ def number_rows(
     name: str,
     max_buckets: int = MAX_BUCKETS,
     checkpoint: bool = False,
+    partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1..N following ``order_by``; ``order_by[0]`` is a long column."""
+    """Add ``name`` = 1..N following ``order_by`` (NULLs first), per ``partition_by``.
+
+    ``order_by[0]`` is a long or timestamp column whose ranges cut the rows
+    into buckets; the remaining columns order rows within a bucket.
+    """
+    partition_by = partition_by or []
     if checkpoint:
         df = materialize(df)
     first = order_by[0]
-    lo, hi = df.agg(F.min(first), F.max(first)).first()
+    value = F.col(first)
+    if isinstance(df.schema[first].dataType, TimestampType):
+        value = F.unix_micros(value)
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
     if lo is None:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
+        lo = hi = 0
     width = max(1, -(-(hi - lo + 1) // max_buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(first) - F.lit(lo)) / F.lit(width)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most max_buckets rows: the running total runs in one small partition.
+    bucketed = df.withColumn(
+        "_bucket", F.coalesce(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(-1))
+    )
+    counts = bucketed.groupBy(*partition_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # At most max_buckets + 1 rows per partition: the running totals stay small.
+    running = Window.partitionBy(*partition_by).orderBy("_bucket")
     offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
+        *partition_by, "_bucket", (F.sum("_n").over(running) - F.col("_n")).alias("_offset")
+    )
+    offsets, fits = bounded(offsets, MAX_BROADCAST_ROWS)
+    within = Window.partitionBy(*partition_by, "_bucket").orderBy(
+        *[F.col(c).asc_nulls_first() for c in order_by]
     )
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
+        bucketed.join(F.broadcast(offsets) if fits else offsets, [*partition_by, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
         .drop("_bucket", "_offset")
     )
