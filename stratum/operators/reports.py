@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratum.entities import ENTITIES
 from stratum.functions import match_key
 from stratum.plans.joins import bounded
-from stratum.plans.ranking import number_rows, top_k
+from stratum.plans.ranking import max_before, number_rows, top_k
 
 # Largest number of distinct table names whose latest timestamps are broadcast.
 MAX_TABLE_NAMES = 100_000
@@ -187,3 +187,70 @@ def issues_by_field(findings: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("issues"),
         F.count("_rk").cast("bigint").alias("records_flagged"),
     )
+
+
+def issue_churn(findings: DataFrame) -> DataFrame:
+    """Per stored run and entity: findings new, persisting and resolved since the
+    entity's previous run.
+
+    A finding is identified by (record key, field, issue type), compared as
+    distinct values. An entity's runs are ordered by their earliest finding
+    time, then run id. ``resolved_issues`` counts findings of the previous run
+    that this run no longer has; the first run of an entity has none.
+    """
+    valid = findings.where(F.col("table_name").isNotNull() & F.col("audit_run_id").isNotNull())
+    identity = ["_rk", "field_name", "issue_type"]
+    ids = valid.select(
+        "audit_run_id", "table_name", match_key("record_id").alias("_rk"), "field_name", "issue_type"
+    ).distinct()
+    runs = valid.groupBy("audit_run_id", "table_name").agg(F.min("audit_timestamp").alias("_first"))
+    runs = number_rows(runs, ["_first", "audit_run_id"], "run_number", partition_by=["table_name"])
+    runs, fits = bounded(runs, MAX_TABLE_NAMES)
+    runs_side = F.broadcast(runs) if fits else runs
+    numbered = ids.join(runs_side.select("audit_run_id", "table_name", "run_number"), ["audit_run_id", "table_name"])
+    keys = ["table_name", "run_number", *identity]
+    current = numbered.select(*keys)
+    shifted = numbered.select(
+        "table_name", (F.col("run_number") + 1).alias("run_number"), *identity
+    )
+    persisting = current.join(shifted, keys, "left_semi")
+    new = current.join(shifted, keys, "left_anti")
+    resolved = shifted.join(current, keys, "left_anti")
+
+    def per_run(df: DataFrame, col: str) -> DataFrame:
+        return df.groupBy("table_name", "run_number").agg(F.count(F.lit(1)).alias(col))
+
+    out = runs_side.select("audit_run_id", "table_name", "run_number")
+    for df, col in ((current, "findings"), (new, "new_issues"), (persisting, "persisting_issues"),
+                    (resolved, "resolved_issues")):
+        out = out.join(per_run(df, col), ["table_name", "run_number"], "left")
+    return out.select(
+        "audit_run_id",
+        "table_name",
+        F.col("run_number").cast("int").alias("run_number"),
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("findings", "new_issues", "persisting_issues", "resolved_issues")
+        ],
+    )
+
+
+def late_arrivals(raw_transactions: DataFrame) -> DataFrame:
+    """Per arrival day (UTC): rows, rows that arrived late and the largest delay.
+
+    A row is late when its ``created_timestamp`` is earlier than that of some
+    row stored before it (a smaller id); the delay is the gap to the latest
+    such time. This sizes how late a streaming load must accept rows.
+    """
+    prior = max_before(raw_transactions.select("id", "created_timestamp"), "id", "created_timestamp", "_prior")
+    delay = F.unix_seconds("_prior") - F.unix_seconds("created_timestamp")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_timestamp") / 86400).cast("int"))
+    return (
+        prior.where(F.col("created_timestamp").isNotNull())
+        .groupBy(day.alias("arrival_date"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(delay > 0).alias("late_rows"),
+            F.max(F.when(delay > 0, delay)).cast("bigint").alias("max_delay_seconds"),
+        )
+    )

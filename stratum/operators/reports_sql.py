@@ -113,3 +113,49 @@ SELECT audit_run_id, table_name, field_name, count(*)::BIGINT AS issues,
        count(DISTINCT lower(trim(record_id, ' ')))::BIGINT AS records_flagged
 FROM data_quality_audit GROUP BY ALL
 """
+
+ISSUE_CHURN_SQL = """
+WITH v AS (
+  SELECT * FROM data_quality_audit WHERE table_name IS NOT NULL AND audit_run_id IS NOT NULL
+), runs AS (
+  SELECT audit_run_id, table_name,
+         row_number() OVER (PARTITION BY table_name ORDER BY min(audit_timestamp) NULLS FIRST,
+                            audit_run_id COLLATE "C") AS run_number
+  FROM v GROUP BY audit_run_id, table_name
+), ids AS (
+  SELECT DISTINCT r.table_name, r.run_number, lower(trim(v.record_id, ' ')) AS rk, v.field_name, v.issue_type
+  FROM v JOIN runs r USING (audit_run_id, table_name)
+), shifted AS (
+  SELECT table_name, run_number + 1 AS run_number, rk, field_name, issue_type FROM ids
+), counts AS (
+  SELECT r.audit_run_id, r.table_name, r.run_number,
+    (SELECT count(*) FROM ids c WHERE c.table_name = r.table_name AND c.run_number = r.run_number) AS findings,
+    (SELECT count(*) FROM ids c WHERE c.table_name = r.table_name AND c.run_number = r.run_number
+       AND NOT EXISTS (SELECT 1 FROM shifted p WHERE p.table_name = c.table_name AND p.run_number = c.run_number
+         AND p.rk IS NOT DISTINCT FROM c.rk AND p.field_name IS NOT DISTINCT FROM c.field_name
+         AND p.issue_type IS NOT DISTINCT FROM c.issue_type)) AS new_issues,
+    (SELECT count(*) FROM shifted p WHERE p.table_name = r.table_name AND p.run_number = r.run_number
+       AND NOT EXISTS (SELECT 1 FROM ids c WHERE p.table_name = c.table_name AND p.run_number = c.run_number
+         AND p.rk IS NOT DISTINCT FROM c.rk AND p.field_name IS NOT DISTINCT FROM c.field_name
+         AND p.issue_type IS NOT DISTINCT FROM c.issue_type)) AS resolved_issues
+  FROM runs r
+)
+SELECT audit_run_id, table_name, CAST(run_number AS INTEGER) AS run_number, findings::BIGINT AS findings,
+       new_issues::BIGINT AS new_issues, (findings - new_issues)::BIGINT AS persisting_issues,
+       resolved_issues::BIGINT AS resolved_issues
+FROM counts
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH p AS (
+  SELECT id, created_timestamp,
+         max(created_timestamp) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM raw_transactions
+)
+SELECT CAST(date_trunc('day', created_timestamp AT TIME ZONE 'UTC') AS DATE) AS arrival_date,
+       count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE epoch(prior) - epoch(created_timestamp) > 0)::BIGINT AS late_rows,
+       max(epoch(prior) - epoch(created_timestamp)) FILTER (WHERE epoch(prior) - epoch(created_timestamp) > 0)::BIGINT
+         AS max_delay_seconds
+FROM p WHERE created_timestamp IS NOT NULL GROUP BY 1
+"""

@@ -440,6 +440,16 @@ def issues_by_field(spark, source_dir) -> DataFrame:
     return rp.issues_by_field(read_table(spark, source_dir, "data_quality_audit"))
 
 
+def issue_churn(spark, source_dir) -> DataFrame:
+    """Stored findings new, persisting and resolved since each entity's previous run."""
+    return rp.issue_churn(read_table(spark, source_dir, "data_quality_audit"))
+
+
+def late_arrivals(spark, source_dir) -> DataFrame:
+    """Per arrival day, raw transactions that arrived after later-stored rows."""
+    return rp.late_arrivals(read_raw(spark, source_dir, "transactions"))
+
+
 def read_audit_run(spark, source_dir, run_id: str | None = None) -> DataFrame:
     """Stored findings of one run (text comparison), or of all runs."""
     df = read_table(spark, source_dir, "data_quality_audit")

@@ -94,3 +94,33 @@ def top_k(
     return candidates.withColumn(rank_name, F.row_number().over(final).cast("int")).where(
         F.col(rank_name) <= k
     )
+
+
+def max_before(
+    df: DataFrame,
+    order_by: str,
+    value: str,
+    name: str,
+    max_buckets: int = MAX_BUCKETS,
+) -> DataFrame:
+    """Add ``name`` = the largest ``value`` among rows earlier in ``order_by``.
+
+    ``order_by`` is a unique long column (a row id). Rows are cut into ranges
+    of it; the maximum of every range, carried forward over the small table of
+    ranges, gives each range the maximum before it, and a running maximum
+    inside each range adds the rest. NULL for the first row.
+    """
+    lo, hi = df.agg(F.min(order_by), F.max(order_by)).first()
+    if lo is None:
+        return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
+    width = max(1, -(-(hi - lo + 1) // max_buckets))
+    bucketed = df.withColumn("_bucket", F.floor((F.col(order_by) - F.lit(lo)) / F.lit(width)))
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carried"))
+    inside = Window.partitionBy("_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        bucketed.join(F.broadcast(carried), "_bucket")
+        .withColumn(name, F.greatest(F.col("_carried"), F.max(value).over(inside)))
+        .drop("_bucket", "_carried")
+    )
