@@ -206,3 +206,32 @@ def table_counts(wh: Warehouse, tables: list[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def run_pipeline(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    warehouse_root: str,
+    as_of: datetime,
+    run_id: str | None = None,
+    audit_first: bool = False,
+) -> DataFrame:
+    """Run the whole load from ``raw`` into the warehouse at ``warehouse_root``."""
+    return Pipeline(Warehouse(spark, warehouse_root), as_of, run_id).run(raw, audit_first=audit_first)
+
+
+# Standing views of the audit: name -> report over the stored findings or summary.
+AUDIT_VIEWS = {
+    "vw_dq_issues_by_type": ("data_quality_audit", "issues_by_type"),
+    "vw_dq_trend": ("data_quality_audit", "quality_trend"),
+    "vw_dq_latest_summary": ("data_quality_summary", "latest_summary"),
+}
+
+
+def register_views(warehouse: Warehouse) -> list[str]:
+    """Register the standing audit reports as temporary views of the session."""
+    from stratum.operators import reports
+
+    for view, (table, report) in AUDIT_VIEWS.items():
+        getattr(reports, report)(warehouse.read_runs(table)).createOrReplaceTempView(view)
+    return list(AUDIT_VIEWS)

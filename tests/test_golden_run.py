@@ -163,3 +163,21 @@ def test_rerun_with_no_findings_clears_the_run(spark):
     Pipeline(wh, AS_OF).run(clean)
     assert wh.read_runs("data_quality_audit", "20240305140709").count() == 0
     assert wh.read_runs("data_quality_audit", "20240101000000").count() == 13
+
+
+def test_views_and_rule_transforms(spark, golden):
+    from pyspark.sql import functions as F
+
+    from stratum.operators import rules
+    from stratum.plans.pipeline import register_views
+
+    wh, _, _ = golden
+    assert sorted(register_views(wh)) == ["vw_dq_issues_by_type", "vw_dq_latest_summary", "vw_dq_trend"]
+    assert spark.sql("SELECT sum(issues) FROM vw_dq_issues_by_type").first()[0] == 13
+    assert spark.sql("SELECT count(*) FROM vw_dq_latest_summary").first()[0] == 4
+
+    df = spark.createDataFrame([(" x ", "", "m", "abc", "7")], "a string, b string, g string, age string, q string")
+    out = rules.score_rows(df, [F.col("b") != "", F.col("a").isNotNull()])
+    out = rules.repair_quantity(rules.repair_age(rules.normalize_gender(out, "g"), "age"), "q")
+    out = rules.normalize_case(rules.fill_blank(out, {"b": "NONE"}), {"a": "z"}, "upper").first()
+    assert (out.a, out.b, out.g, out.age, out.q, out.data_quality_score) == ("X", "NONE", "MALE", "25", 7, "2")
