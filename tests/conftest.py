@@ -46,6 +46,4 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return data_dir("odd") if os.path.isdir(data_dir("odd")) else os.path.join(
-        os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd"
-    )
+    return data_dir("odd")

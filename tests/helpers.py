@@ -1,4 +1,7 @@
-"""Small hand-built inputs for the rule and golden-run tests."""
+"""Small hand-built inputs for the rule and golden-run tests.
+
+All names, keys and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

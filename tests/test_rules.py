@@ -1,4 +1,7 @@
-"""One assertion per rule branch: repairs, scores and audit labels."""
+"""One assertion per rule branch: repairs, scores and audit labels.
+
+The customer, product, transaction and supplier rows are made up for the tests.
+"""
 
 from __future__ import annotations
 
