@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions import match_key, parse_sale_date, trim_spaces
 from stratum.functions.repair import AMOUNT_MAX
-from stratum.plans.joins import MAX_BROADCAST_ROWS, bounded, lookup_join
+from stratum.plans.joins import MAX_BROADCAST_ROWS, bounded, salted_join
 from stratum.plans.ranking import number_rows
 from stratum.sources.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 
@@ -54,20 +54,14 @@ def sale_amount(quantity, unit_price):
     return F.least(product, F.lit(AMOUNT_MAX).cast("decimal(14,2)")).cast("decimal(14,2)")
 
 
-def stream_lookup(stream: DataFrame, static: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """Stream-static left join; the static side is broadcast when measured small."""
-    static, fits = bounded(static, max_rows)
-    return stream.join(F.broadcast(static) if fits else static, key, "left")
-
-
-def fact_rows(
+def _fact_rows(
     ods_transactions: DataFrame,
     dim_cust: DataFrame,
     dim_prod: DataFrame,
-    strict: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Fact rows before the sale key is assigned (keeps the raw ``id``)."""
+    strict: bool,
+    max_broadcast_rows: int,
+) -> tuple[DataFrame, bool]:
+    """Fact rows before the sale key, and whether both lookups are broadcast."""
     tx = ods_transactions.select(
         "id",
         "transaction_id",
@@ -77,17 +71,25 @@ def fact_rows(
         "unit_price",
         "transaction_date",
     )
-    customers = dim_cust.select(match_key("customer_id").alias("_ck"), "customer_key")
-    products = dim_prod.select(match_key("product_id").alias("_pk"), "product_key")
+    customers, small_c = bounded(dim_cust.select(match_key("customer_id").alias("_ck"), "customer_key"), max_broadcast_rows)
+    products, small_p = bounded(dim_prod.select(match_key("product_id").alias("_pk"), "product_key"), max_broadcast_rows)
     if tx.isStreaming:
-        # A stream cannot be measured for hot keys; the static dimensions are
-        # still broadcast only when measured small.
-        joined = stream_lookup(tx, customers, "_ck", max_broadcast_rows)
-        joined = stream_lookup(joined, products, "_pk", max_broadcast_rows)
+        # A stream cannot be measured for hot keys: a large dimension is a plain
+        # stream-static join.
+        joined = tx.join(F.broadcast(customers) if small_c else customers, "_ck", "left")
+        joined = joined.join(F.broadcast(products) if small_p else products, "_pk", "left")
     else:
-        joined = lookup_join(tx, customers, "_ck", "left", ["id"], max_broadcast_rows)
-        joined = lookup_join(joined, products, "_pk", "left", ["id", "customer_key"], max_broadcast_rows)
-    return joined.select(
+        joined = (
+            tx.join(F.broadcast(customers), "_ck", "left")
+            if small_c
+            else salted_join(tx, customers, "_ck", "left", ["id"])
+        )
+        joined = (
+            joined.join(F.broadcast(products), "_pk", "left")
+            if small_p
+            else salted_join(joined, products, "_pk", "left", ["id", "customer_key"])
+        )
+    rows = joined.select(
         "id",
         "transaction_id",
         "customer_key",
@@ -97,6 +99,22 @@ def fact_rows(
         parse_sale_date("transaction_date", strict).alias("transaction_date"),
         sale_amount(F.col("quantity"), F.col("unit_price")).alias("amount"),
     )
+    return rows, small_c and small_p
+
+
+def fact_rows(
+    ods_transactions: DataFrame,
+    dim_cust: DataFrame,
+    dim_prod: DataFrame,
+    strict: bool = False,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Fact rows before the sale key is assigned (keeps the raw ``id``).
+
+    Each dimension is broadcast when measured within bound; otherwise the
+    lookup is a shuffle join with hot keys salted.
+    """
+    return _fact_rows(ods_transactions, dim_cust, dim_prod, strict, max_broadcast_rows)[0]
 
 
 def fact_sales(
@@ -106,11 +124,15 @@ def fact_sales(
     strict: bool = False,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """The sales fact with a dense ``sale_key`` in (raw id, customer, product) order."""
-    rows = fact_rows(ods_transactions, dim_cust, dim_prod, strict, max_broadcast_rows)
-    numbered = number_rows(
-        rows, ["id", "customer_key", "product_key"], "sale_key", checkpoint=True
-    )
+    """The sales fact with a dense ``sale_key`` in (raw id, customer, product) order.
+
+    Numbering reads its input three times (bounds, range counts, keys). With
+    both dimensions broadcast the lookups are map-only, so the input is simply
+    recomputed with only the columns each pass needs; when a lookup shuffles,
+    the unnumbered rows are materialized once instead.
+    """
+    rows, map_only = _fact_rows(ods_transactions, dim_cust, dim_prod, strict, max_broadcast_rows)
+    numbered = number_rows(rows, ["id", "customer_key", "product_key"], "sale_key", checkpoint=not map_only)
     return _shape(numbered, FACT_SALES)
 
 

@@ -150,3 +150,16 @@ def test_hot_key_pairs_equal_plain_pairs(spark):
     plain = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=10**9)
     assert split.count() == plain.count() > 43 * 43
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_fact_is_the_same_with_shuffled_lookups(spark, sf001):
+    from stratum.operators import star
+
+    staged = st.stage_all(read_raw_tables(spark, sf001), AS_OF)
+    ods = cl.cleanse_all({k: staged[k] for k in ("customers", "products", "transactions")}, AS_OF)
+    dc = star.dim_customer(ods["customers"])
+    dp = star.dim_product(ods["products"])
+    broadcast = star.fact_sales(ods["transactions"], dc, dp)
+    shuffled = star.fact_sales(ods["transactions"], dc, dp, max_broadcast_rows=0)
+    assert broadcast.count() == shuffled.count()
+    assert broadcast.exceptAll(shuffled).count() == 0
