@@ -93,23 +93,3 @@ def salted_join(
         ),
     ).drop("_hot")
     return big_s.join(small_s, [key, "_salt"], how).drop("_salt")
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str,
-    salt_from: list[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` to ``small`` on ``key``: broadcast when ``small`` is
-    measured within bound, otherwise a salted shuffle join."""
-    small, fits = bounded(small, max_broadcast_rows)
-    if fits:
-        return big.join(F.broadcast(small), key, how)
-    return salted_join(big, small, key, how, salt_from)
-
-
-def key_column(name: str, expr: Column) -> Column:
-    return expr.alias(name)

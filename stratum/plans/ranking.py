@@ -61,7 +61,10 @@ def number_rows(
     offsets = counts.select(
         *partition_by, "_bucket", (F.sum("_n").over(running) - F.col("_n")).alias("_offset")
     )
-    offsets, fits = bounded(offsets, MAX_BROADCAST_ROWS)
+    if partition_by:
+        offsets, fits = bounded(offsets, MAX_BROADCAST_ROWS)
+    else:
+        fits = True  # at most max_buckets + 1 rows by construction
     within = Window.partitionBy(*partition_by, "_bucket").orderBy(
         *[F.col(c).asc_nulls_first() for c in order_by]
     )

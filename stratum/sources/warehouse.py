@@ -27,7 +27,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratum.entities import ENTITIES
 from stratum.sources.schemas import (
@@ -41,6 +41,7 @@ from stratum.sources.schemas import (
 )
 
 RUN_PARTITIONED = ("data_quality_audit", "data_quality_summary")
+_MARKS = StructType([StructField("table_name", StringType()), StructField("high_water", LongType())])
 _SAFE_RUN_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
@@ -162,31 +163,58 @@ class Warehouse:
     def replace_run(self, df: DataFrame, table: str, run_id: str) -> int:
         """Overwrite one run's rows of a run-partitioned table, keeping other runs.
 
-        An empty ``df`` leaves the run with no rows. ``id`` is assigned above the
-        largest stored id, so ids stay distinct across runs.
+        An empty ``df`` leaves the run with no rows. New ids start above the
+        table's high-water mark, so ids stay distinct across runs; the mark is
+        observed while writing and kept in a small side table, so no stored id
+        is scanned.
         """
         if table not in RUN_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by run")
         if not _SAFE_RUN_ID.match(run_id):
             raise ValueError(f"run id {run_id!r} is not a safe folder name")
         schema = self.schemas[table]
-        others = self.read(table).where(F.col("audit_run_id") != run_id)
-        base = others.agg(F.max("id")).first()[0] or 0
+        base = self._high_water(table)
         data_cols = [f for f in schema.fields if f.name != "audit_run_id"]
         rows = df.withColumn("id", F.lit(base + 1) + F.monotonically_increasing_id())
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in data_cols])
-        observation = Observation(f"rows_{table}_{run_id}")
-        rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            f"{self.path(table)}/audit_run_id={run_id}"
-        )
-        return int(observation.get["rows"])
+        observation = Observation(f"rows_{table}_{run_id}_{uuid.uuid4().hex[:8]}")
+        rows.observe(
+            observation, F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")
+        ).write.mode("overwrite").parquet(f"{self.path(table)}/audit_run_id={run_id}")
+        written = observation.get
+        self._mark(table, written["max_id"])
+        return int(written["rows"])
+
+    def _high_water(self, table: str) -> int:
+        marks = self.path("id_marks")
+        if self.exists("id_marks"):
+            top = (
+                self.spark.read.schema(_MARKS).parquet(marks)
+                .where(F.col("table_name") == table)
+                .agg(F.max("high_water"))
+                .first()[0]
+            )
+            if top is not None:
+                return int(top)
+        if not self.exists(table):
+            return 0
+        return int(self.read(table).agg(F.max("id")).first()[0] or 0)
+
+    def _mark(self, table: str, high_water: int | None) -> None:
+        if high_water is None:
+            return
+        self.spark.createDataFrame([(table, int(high_water))], _MARKS).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.path("id_marks"))
 
     def import_runs(self, df: DataFrame, table: str) -> None:
         """Load a whole stored history into a run-partitioned table, replacing it."""
         schema = self.schemas[table]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
-            "overwrite"
-        ).partitionBy("audit_run_id").parquet(self.path(table))
+        observation = Observation(f"import_{table}_{uuid.uuid4().hex[:8]}")
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).observe(
+            observation, F.max("id").alias("max_id")
+        ).write.mode("overwrite").partitionBy("audit_run_id").parquet(self.path(table))
+        self._mark(table, observation.get["max_id"])
 
     def read_runs(self, table: str, run_id: str | None = None) -> DataFrame:
         """Rows of a run-partitioned table, for all runs or one (partition pruned)."""
