@@ -24,7 +24,7 @@ from stratum.operators import runlog as rl
 from stratum.operators import staging as st
 from stratum.operators import star
 from stratum.operators import summary as sm
-from stratum.plans.pipeline import Pipeline, table_counts
+from stratum.plans.pipeline import Pipeline, run_id_for, table_counts
 from stratum.sources.raw import read_raw, read_raw_tables, read_table
 from stratum.sources.warehouse import Warehouse
 
@@ -32,11 +32,6 @@ from stratum.sources.warehouse import Warehouse
 DEFAULT_AS_OF = datetime(2024, 3, 5, 14, 7, 9, tzinfo=timezone.utc)
 
 
-def run_id_for(as_of: datetime) -> str:
-    """Audit run id of a run time: ``yyyyMMddHHmmss`` in UTC."""
-    return st.as_utc(as_of).strftime("%Y%m%d%H%M%S")
-
-
 def _staged(spark: SparkSession, source_dir: str, entity: str, as_of: datetime) -> DataFrame:
     return st.stage(read_raw(spark, source_dir, entity), ENTITIES[entity], as_of)
 

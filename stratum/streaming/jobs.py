@@ -14,8 +14,8 @@ import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stratum.entities import ENTITIES, TRANSACTIONS
 from stratum.functions import match_key
@@ -26,8 +26,8 @@ from stratum.operators import runlog as rl
 from stratum.operators import staging as st
 from stratum.operators import star
 from stratum.plans.joins import MAX_BROADCAST_ROWS, bounded
-from stratum.plans.pipeline import run_id_for
 from stratum.plans.jobs import DEFAULT_AS_OF
+from stratum.plans.pipeline import run_id_for
 from stratum.sources.raw import read_raw
 from stratum.sources.schemas import ETL_CONTROL_LOG, raw_schema
 from stratum.sources.warehouse import Warehouse
@@ -75,7 +75,7 @@ def current_rows(spark: SparkSession, changes_path: str, keys: list[str], schema
     return changes.join(latest, [changes[k].eqNullSafe(latest[k]) for k in keys] + [changes["_batch"] == latest["_batch"]], "left_semi").drop("_batch")
 
 
-def _warehouse(spark, warehouse):
+def _warehouse(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse.in_shared_folder(spark)
 
 
@@ -174,8 +174,14 @@ def stream_daily_revenue(spark, source_dir, as_of=None, warehouse=None, max_file
     """
     wh = _warehouse(spark, warehouse)
     as_of = _as_of(as_of)
-    dc = wh.refresh(star.dim_customer(cl.cleanse_customers(st.stage(read_raw(spark, source_dir, "customers"), ENTITIES["customers"], as_of), as_of)), "dim_customer")
-    dp = wh.refresh(star.dim_product(cl.cleanse_products(st.stage(read_raw(spark, source_dir, "products"), ENTITIES["products"], as_of), as_of)), "dim_product")
+    dims = {}
+    for name, build, table in (
+        ("customers", star.dim_customer, "dim_customer"),
+        ("products", star.dim_product, "dim_product"),
+    ):
+        staged = st.stage(read_raw(spark, source_dir, name), ENTITIES[name], as_of)
+        dims[name] = wh.refresh(build(cl.CLEANSERS[name](staged, as_of)), table)
+    dc, dp = dims["customers"], dims["products"]
     raw = read_stream(spark, landing_path(source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
     ods = cl.cleanse_transactions(st.stage(raw, TRANSACTIONS, as_of), as_of)
     fact = star.fact_rows(ods, dc, dp)
