@@ -152,10 +152,12 @@ class Warehouse:
         """
         made = []
         for table, schema in self.schemas.items():
-            if table in RUN_PARTITIONED:
-                continue
             if table in reset or not self.exists(table):
-                self.refresh(self.spark.createDataFrame([], schema), table)
+                empty = self.spark.createDataFrame([], schema)
+                if table in RUN_PARTITIONED:
+                    self.import_runs(empty, table)
+                else:
+                    self.refresh(empty, table)
                 made.append(table)
         return made
 

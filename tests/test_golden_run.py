@@ -181,3 +181,16 @@ def test_views_and_rule_transforms(spark, golden):
     out = rules.repair_quantity(rules.repair_age(rules.normalize_gender(out, "g"), "age"), "q")
     out = rules.normalize_case(rules.fill_blank(out, {"b": "NONE"}), {"a": "z"}, "upper").first()
     assert (out.a, out.b, out.g, out.age, out.q, out.data_quality_score) == ("X", "NONE", "MALE", "25", 7, "2")
+
+
+def test_init_layers_is_repeatable_and_resets(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="init-"))
+    made = wh.init_layers()
+    assert "data_quality_audit" in made and "fact_sales" in made
+    assert wh.init_layers() == []
+    Pipeline(wh, AS_OF).run(golden_raw(spark))
+    assert wh.read_runs("data_quality_audit").count() == 13
+    wh.init_layers(reset=("data_quality_audit", "ods_customers"))
+    assert wh.read_runs("data_quality_audit").count() == 0
+    assert wh.read("ods_customers").count() == 0
+    assert wh.read("fact_sales").count() == 3
