@@ -3,7 +3,7 @@
 Two rules apply everywhere in the library:
 
 * A side is broadcast only after its row count has been measured on a
-  materialized (checkpointed) copy and found within a bound. Beyond the bound
+  materialized copy and found within a bound. Beyond the bound
   the join is a shuffle join.
 * In a shuffle join, keys that hold many rows of the large side are *salted*:
   their rows are spread over ``salt_buckets`` sub-keys and the matching rows of
@@ -11,8 +11,8 @@ Two rules apply everywhere in the library:
   bounded (a key is hot only above ``1 / hot_share_inverse`` of the rows, so
   there are at most that many), which is what makes broadcasting it safe.
 
-Checkpoints go to the session's ``spark.checkpoint.dir`` (a reliable,
-shared location), never a machine-local folder.
+Materialized intermediates go to the session's ``spark.checkpoint.dir`` (a
+reliable, shared location), never a machine-local folder.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stratum.sources.warehouse import shared_folder
+
 # Largest side, in rows, that is ever broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 # Number of sub-keys a hot key is spread over.
@@ -30,15 +32,29 @@ SALT_BUCKETS = 32
 HOT_SHARE_INVERSE = 1000
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``df`` once to the shared checkpoint folder; read it back with its row count.
+
+    The count is observed during the write, so the input is computed exactly
+    once (an eager ``checkpoint()`` of an uncached input computes it twice).
+    Lineage restarts at the written files.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/stratum-materialized/{uuid.uuid4().hex}"
+    observation = Observation(f"materialized_{uuid.uuid4().hex[:8]}")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(observation.get["rows"])
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and continue from it."""
-    return df.checkpoint(eager=True)
+    """Write ``df`` once to the shared checkpoint folder and continue from it."""
+    return materialize_counted(df)[0]
 
 
 def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Materialize ``df`` and report whether it holds at most ``max_rows`` rows."""
-    df = materialize(df)
-    return df, df.count() <= max_rows
+    df, rows = materialize_counted(df)
+    return df, rows <= max_rows
 
 
 def hot_keys(big: DataFrame, key: str, hot_share_inverse: int = HOT_SHARE_INVERSE) -> DataFrame:
