@@ -48,6 +48,7 @@ from stratum.operators.staging import run_time
 from stratum.plans.joins import (
     HOT_SHARE_INVERSE,
     MAX_BROADCAST_ROWS,
+    MIN_HOT_ROWS,
     SALT_BUCKETS,
     bounded,
     hot_keys,
@@ -281,12 +282,14 @@ def audit_pairs(
     run_id: str,
     hot_share_inverse: int = HOT_SHARE_INVERSE,
     salt_buckets: int = SALT_BUCKETS,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Findings of field ``rules`` of one entity over its staged/ODS pairs.
 
     Keys are split by volume first. Ordinary keys take a plain equi-join.
-    Hot keys (more than 1/hot_share_inverse of the staged rows; at most that
-    many) are handled without enumerating rows: identical rows on each side
+    Hot keys (more than 1/hot_share_inverse of the staged rows and more than
+    ``min_hot_rows`` rows; at most hot_share_inverse of them) are handled
+    without enumerating rows: identical rows on each side
     collapse into one row with a count (a map-side combined aggregation), the
     collapsed staged rows are salted over ``salt_buckets`` tasks against a
     replicated copy of the collapsed ODS rows, and each fired finding is
@@ -301,7 +304,10 @@ def audit_pairs(
         *[F.col(f).alias(f"s_{f}") for f in fields],
     )
     o = ods.select(match_key(entity.key).alias("_k"), *[F.col(f).alias(f"o_{f}") for f in fields])
-    hot = hot_keys(s, "_k", hot_share_inverse)
+    hot, n_hot = hot_keys(s, "_k", hot_share_inverse, min_hot_rows)
+    if n_hot == 0:
+        plain = s.join(o, "_k", "inner").select("record_id", F.explode(_fired(rules)).alias("f"))
+        return plain.select(*_finding_columns(run_id, entity.name))
     s_hot, s_cold = split_by_keys(s, hot, "_k")
     o_hot, o_cold = split_by_keys(o, hot, "_k")
 

@@ -28,8 +28,10 @@ from stratum.sources.warehouse import shared_folder
 MAX_BROADCAST_ROWS = 2_000_000
 # Number of sub-keys a hot key is spread over.
 SALT_BUCKETS = 32
-# A key is hot when it holds more than 1/HOT_SHARE_INVERSE of the large side.
+# A key is hot when it holds more than 1/HOT_SHARE_INVERSE of the large side
+# and more than MIN_HOT_ROWS rows.
 HOT_SHARE_INVERSE = 1000
+MIN_HOT_ROWS = 1000
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -57,21 +59,30 @@ def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return df, rows <= max_rows
 
 
-def hot_keys(big: DataFrame, key: str, hot_share_inverse: int = HOT_SHARE_INVERSE) -> DataFrame:
-    """Keys of ``big`` holding more than 1/hot_share_inverse of its rows.
-
-    One partial (map-side combined) aggregation counts rows per key; keys seen
-    more than once are materialized while the total row count is observed in
-    the same pass. Only keys above the share qualify -- at most
-    ``hot_share_inverse`` of them -- so the result is bounded and safe to
-    broadcast.
+def hot_keys(
+    big: DataFrame,
+    key: str,
+    hot_share_inverse: int = HOT_SHARE_INVERSE,
+    min_rows: int = MIN_HOT_ROWS,
+) -> tuple[DataFrame, int]:
+    """Keys of ``big`` holding more than 1/hot_share_inverse of its rows and
+    more than ``min_rows`` rows; returns them with their number.
+
+    One partial (map-side combined) aggregation counts rows per key; only keys
+    above ``min_rows`` are written, while the total row count is observed in
+    the same pass. At most ``hot_share_inverse`` keys can qualify, so the
+    result is bounded and safe to broadcast. A key under ``min_rows`` pairs at
+    most ``min_rows**2`` combinations in one task, which a plain join handles.
     """
     observation = Observation(f"hot_{key}_{uuid.uuid4().hex[:8]}")
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.observe(observation, F.coalesce(F.sum("_n"), F.lit(0)).alias("total"))
-    repeated = materialize(counts.where(F.col("_n") > 1))
-    threshold = max(1, int(observation.get["total"]) // hot_share_inverse)
-    return materialize(repeated.where(F.col("_n") > threshold).select(key, F.lit(True).alias("_hot")))
+    heavy, n_heavy = materialize_counted(counts.where(F.col("_n") > min_rows))
+    threshold = max(min_rows, int(observation.get["total"]) // hot_share_inverse)
+    hot = heavy.where(F.col("_n") > threshold).select(key, F.lit(True).alias("_hot"))
+    if n_heavy == 0 or threshold == min_rows:
+        return hot, n_heavy
+    return materialize_counted(hot)
 
 
 def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -88,6 +99,7 @@ def salted_join(
     salt_from: list[str],
     salt_buckets: int = SALT_BUCKETS,
     hot_share_inverse: int = HOT_SHARE_INVERSE,
+    min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Shuffle join of ``big`` and ``small`` on ``key`` with hot keys salted.
 
@@ -95,7 +107,10 @@ def salted_join(
     left). Rows of a hot key are spread by a hash of ``salt_from`` columns, so
     the assignment is deterministic and survives task retries.
     """
-    hot = F.broadcast(hot_keys(big, key, hot_share_inverse))
+    hot, n_hot = hot_keys(big, key, hot_share_inverse, min_rows)
+    if n_hot == 0:
+        return big.join(small, key, how)
+    hot = F.broadcast(hot)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salt_buckets))
     big_s = big.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)).cast("int")

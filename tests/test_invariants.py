@@ -65,7 +65,7 @@ def test_salted_join_equals_plain_join(spark):
     )
     small = spark.createDataFrame([("hot", 1), ("hot", 2), ("5", 3), ("nohit", 4)], "k string, v int")
     for how in ("left", "inner", "left_semi", "left_anti"):
-        salted = salted_join(big, small, "k", how, ["id"], salt_buckets=8, hot_share_inverse=100)
+        salted = salted_join(big, small, "k", how, ["id"], salt_buckets=8, hot_share_inverse=100, min_rows=10)
         plain = big.join(small, "k", how)
         cols = plain.columns
         assert salted.select(*cols).exceptAll(plain).count() == 0
@@ -146,8 +146,9 @@ def test_hot_key_pairs_equal_plain_pairs(spark):
     staged = st.stage(raw_frame(spark, "customers", rows), ENTITIES["customers"], AS_OF)
     ods = cl.cleanse_customers(staged, AS_OF)
     rules = [r for r in au.FIELD_RULES if r.entity == "customers"]
-    split = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=20, salt_buckets=4)
+    split = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=20, salt_buckets=4, min_hot_rows=2)
     plain = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=10**9)
+    assert au.hot_keys(staged.select(F.lower(F.trim("customer_id")).alias("k")), "k", 20, 2)[1] == 2
     assert split.count() == plain.count() > 43 * 43
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
