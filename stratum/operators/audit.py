@@ -57,6 +57,8 @@ from stratum.plans.joins import (
 )
 
 PROCESS_NAME = "STAGING_TO_ODS"
+# Largest number of identical staged rows expanded together in one task.
+COPIES_PER_CHUNK = 10_000
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 
 Expr = Callable[[Column, Column], Column]
@@ -315,8 +317,20 @@ def audit_pairs(
 
     s_cols = ["_k", "record_id", *[f"s_{f}" for f in fields]]
     o_cols = ["_k", *[f"o_{f}" for f in fields]]
-    s_agg = s_hot.groupBy(*s_cols).agg(F.count(F.lit(1)).alias("_ns")).withColumn(
-        "_salt", F.pmod(F.xxhash64(*s_cols), F.lit(salt_buckets)).cast("int")
+    # Collapsed staged rows are cut into chunks of at most COPIES_PER_CHUNK
+    # copies, each salted on its own, so even one combination with a huge
+    # count expands its findings over many tasks.
+    s_agg = (
+        s_hot.groupBy(*s_cols)
+        .agg(F.count(F.lit(1)).alias("_total"))
+        .withColumn(
+            "_chunk",
+            F.explode(F.sequence(F.lit(0), F.floor((F.col("_total") - 1) / COPIES_PER_CHUNK).cast("int"))),
+        )
+        .withColumn(
+            "_ns", F.least(F.lit(COPIES_PER_CHUNK), F.col("_total") - F.col("_chunk") * COPIES_PER_CHUNK)
+        )
+        .withColumn("_salt", F.pmod(F.xxhash64(*s_cols, "_chunk"), F.lit(salt_buckets)).cast("int"))
     )
     o_agg = o_hot.groupBy(*o_cols).agg(F.count(F.lit(1)).alias("_no")).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))

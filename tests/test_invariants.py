@@ -164,3 +164,20 @@ def test_fact_is_the_same_with_shuffled_lookups(spark, sf001):
     shuffled = star.fact_sales(ods["transactions"], dc, dp, max_broadcast_rows=0)
     assert broadcast.count() == shuffled.count()
     assert broadcast.exceptAll(shuffled).count() == 0
+
+
+def test_chunked_copies_equal_plain_pairs(spark, monkeypatch):
+    from tests.helpers import raw_frame
+
+    # Made-up customers: many identical copies of one key whose age always fires.
+    rows = [("C1", "Ana", "Roy", "0", "MALE", "pune", "mh", "2022-01-01", "1", "1")] * 25 + [
+        ("c1", "Ana", "Roy", "40", "m", "", "mh", "2022-01-01", "1", "1")
+    ] * 2
+    staged = st.stage(raw_frame(spark, "customers", rows), ENTITIES["customers"], AS_OF)
+    ods = cl.cleanse_customers(staged, AS_OF)
+    rules = [r for r in au.FIELD_RULES if r.entity == "customers"]
+    monkeypatch.setattr(au, "COPIES_PER_CHUNK", 4)
+    split = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=2, salt_buckets=3, min_hot_rows=2)
+    plain = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=10**9)
+    assert split.count() == plain.count() == 883
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
