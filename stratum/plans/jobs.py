@@ -90,72 +90,100 @@ def _field_audit(spark, source_dir, rule_name, as_of, run_id):
     return au.audit_field(staged, ods, rule_name, run_id or run_id_for(as_of))
 
 
-def audit_customer_age(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_customer_age(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Ages missing, malformed, out of range, or changed by cleansing."""
     return _field_audit(spark, source_dir, "audit_customer_age", as_of, run_id)
 
 
-def audit_customer_gender(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_customer_gender(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Gender values outside MALE/FEMALE/OTHER or changed by cleansing."""
     return _field_audit(spark, source_dir, "audit_customer_gender", as_of, run_id)
 
 
-def audit_customer_city(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_customer_city(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Cities defaulted or re-cased by cleansing."""
     return _field_audit(spark, source_dir, "audit_customer_city", as_of, run_id)
 
 
-def audit_customer_state(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_customer_state(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """States defaulted or re-cased by cleansing."""
     return _field_audit(spark, source_dir, "audit_customer_state", as_of, run_id)
 
 
-def audit_customer_registration_date(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_customer_registration_date(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Registration dates missing or changed by cleansing."""
     return _field_audit(spark, source_dir, "audit_customer_registration_date", as_of, run_id)
 
 
-def audit_product_price(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_product_price(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Prices missing, malformed, not above zero, or not written with two decimals."""
     return _field_audit(spark, source_dir, "audit_product_price", as_of, run_id)
 
 
-def audit_product_category(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_product_category(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Categories blank or disagreeing with the cleansed category."""
     return _field_audit(spark, source_dir, "audit_product_category", as_of, run_id)
 
 
-def audit_product_brand(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_product_brand(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Brands blank or disagreeing with the cleansed brand."""
     return _field_audit(spark, source_dir, "audit_product_brand", as_of, run_id)
 
 
-def audit_transaction_quantity(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_transaction_quantity(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Quantities missing, not digits, zero, or changed by cleansing."""
     return _field_audit(spark, source_dir, "audit_transaction_quantity", as_of, run_id)
 
 
-def audit_transaction_unit_price(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_transaction_unit_price(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Unit prices missing, malformed, zero, or not written with two decimals."""
     return _field_audit(spark, source_dir, "audit_transaction_unit_price", as_of, run_id)
 
 
-def audit_transaction_date(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_transaction_date(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Sale dates missing or changed by cleansing."""
     return _field_audit(spark, source_dir, "audit_transaction_date", as_of, run_id)
 
 
-def audit_supplier_email(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_supplier_email(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """E-mails malformed or disagreeing with the cleansed e-mail."""
     return _field_audit(spark, source_dir, "audit_supplier_email", as_of, run_id)
 
 
-def audit_supplier_city(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_supplier_city(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Supplier cities blank or disagreeing with the cleansed city."""
     return _field_audit(spark, source_dir, "audit_supplier_city", as_of, run_id)
 
 
-def audit_orphan_customers(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_orphan_customers(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Staged transactions whose customer matches no cleansed customer."""
     return au.audit_orphan_customers(
         _staged(spark, source_dir, "transactions", as_of),
@@ -164,7 +192,9 @@ def audit_orphan_customers(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None)
     )
 
 
-def audit_orphan_products(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_orphan_products(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Staged transactions whose product matches no cleansed product."""
     return au.audit_orphan_products(
         _staged(spark, source_dir, "transactions", as_of),
@@ -178,20 +208,26 @@ def _audit_inputs(spark, source_dir, as_of):
     return staged, cl.cleanse_all(staged, as_of)
 
 
-def audit_findings(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_findings(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """All findings of one audit run after cleansing (no writes)."""
     staged, ods = _audit_inputs(spark, source_dir, as_of)
     return au.audit_all(staged, ods, run_id or run_id_for(as_of), as_of)
 
 
-def audit_summary(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def audit_summary(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Per-entity quality summary of one audit run after cleansing (no writes)."""
     run_id = run_id or run_id_for(as_of)
     staged, ods = _audit_inputs(spark, source_dir, as_of)
     return sm.quality_summary(staged, au.audit_all(staged, ods, run_id, as_of), run_id, as_of)
 
 
-def approx_quality_summary(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def approx_quality_summary(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None
+) -> DataFrame:
     """The quality summary with the distinct flagged count estimated (HLL++)."""
     run_id = run_id or run_id_for(as_of)
     staged, ods = _audit_inputs(spark, source_dir, as_of)
@@ -210,7 +246,9 @@ def _pipeline(spark, as_of, run_id=None, warehouse=None) -> Pipeline:
     return Pipeline(wh, as_of, run_id)
 
 
-def source_to_staging(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def source_to_staging(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the four staging tables; rows staged and dropped per entity."""
     raw = read_raw_tables(spark, source_dir)
     p = _pipeline(spark, as_of, warehouse=warehouse)
@@ -218,7 +256,9 @@ def source_to_staging(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) ->
     return st.staging_counts(raw)
 
 
-def staging_to_ods(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def staging_to_ods(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stage and cleanse the four entities; rows cleansed and score total per ODS table."""
     p = _pipeline(spark, as_of, warehouse=warehouse)
     p.source_to_staging(read_raw_tables(spark, source_dir))
@@ -226,7 +266,13 @@ def staging_to_ods(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> Da
     return cl.cleansing_counts(p._layer("ods"))
 
 
-def populate_dq_audit(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+def populate_dq_audit(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Stage, cleanse and audit; the run's stored findings."""
     p = _pipeline(spark, as_of, run_id, warehouse)
     p.source_to_staging(read_raw_tables(spark, source_dir))
@@ -235,7 +281,13 @@ def populate_dq_audit(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, wareh
     return p.findings()
 
 
-def build_audit_summary(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+def build_audit_summary(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Stage, cleanse, audit and summarize; the run's stored summary rows."""
     p = _pipeline(spark, as_of, run_id, warehouse)
     p.source_to_staging(read_raw_tables(spark, source_dir))
@@ -244,7 +296,9 @@ def build_audit_summary(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, war
     return p.build_audit_summary()
 
 
-def load_ods_to_dwh(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def load_ods_to_dwh(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Rebuild dimensions and fact; rows, unmatched rows and amount per table."""
     p = _pipeline(spark, as_of, warehouse=warehouse)
     p.source_to_staging(read_raw_tables(spark, source_dir))
@@ -268,7 +322,9 @@ def load_ods_to_dwh(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> D
     return dims[0].unionByName(dims[1]).unionByName(fact)
 
 
-def load_dwh_to_dm(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def load_dwh_to_dm(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the three marts; rows per mart."""
     p = _pipeline(spark, as_of, warehouse=warehouse)
     p.source_to_staging(read_raw_tables(spark, source_dir))
@@ -278,19 +334,37 @@ def load_dwh_to_dm(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> Da
     return table_counts(p.wh, ["dm_finance_sales", "dm_marketing_customers", "dm_hr_suppliers"])
 
 
-def run_full_load(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+def run_full_load(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """The whole load, audit after cleansing; the run's quality summary."""
     p = _pipeline(spark, as_of, run_id, warehouse)
     return p.run(read_raw_tables(spark, source_dir))
 
 
-def run_full_load_audit_first(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+def run_full_load_audit_first(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """The whole load with the audit before cleansing, against the prior ODS."""
     p = _pipeline(spark, as_of, run_id, warehouse)
     return p.run(read_raw_tables(spark, source_dir), audit_first=True)
 
 
-def rerun_full_load(spark, source_dir, warehouse, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def rerun_full_load(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse,
+    as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
+) -> DataFrame:
     """Restart the whole load in an existing warehouse with the same run id.
 
     Every stage replaces whole tables or exactly this run's partition, so the
@@ -312,12 +386,16 @@ def _stored(spark, df: DataFrame, table: str, warehouse=None) -> DataFrame:
     return wh.refresh(df, table)
 
 
-def dim_customer(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def dim_customer(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The customer dimension (one row per cleansed customer row)."""
     return _stored(spark, star.dim_customer(_ods(spark, source_dir, "customers", as_of)), "dim_customer", warehouse)
 
 
-def dim_product(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def dim_product(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The product dimension (one row per cleansed product row)."""
     return _stored(spark, star.dim_product(_ods(spark, source_dir, "products", as_of)), "dim_product", warehouse)
 
@@ -331,25 +409,37 @@ def _fact(spark, source_dir, as_of, warehouse=None, strict=False):
     return wh, wh.refresh(fact, "fact_sales")
 
 
-def fact_sales(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None, strict=False) -> DataFrame:
+def fact_sales(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    warehouse: Warehouse | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """The sales fact with surrogate keys, parsed sale date and line amount."""
     return _fact(spark, source_dir, as_of, warehouse, strict)[1]
 
 
-def dm_finance_sales(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def dm_finance_sales(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Finance mart: a full copy of the sales fact."""
     wh, fact = _fact(spark, source_dir, as_of, warehouse)
     return wh.refresh(star.mart_finance_sales(fact), "dm_finance_sales")
 
 
-def dm_marketing_customers(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def dm_marketing_customers(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Marketing mart: a full copy of the customer dimension."""
     wh = warehouse or Warehouse.in_shared_folder(spark)
     dc = wh.refresh(star.dim_customer(_ods(spark, source_dir, "customers", as_of)), "dim_customer")
     return wh.refresh(star.mart_marketing_customers(dc), "dm_marketing_customers")
 
 
-def dm_hr_suppliers(spark, source_dir, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+def dm_hr_suppliers(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """HR mart: a full copy of the cleansed suppliers."""
     wh = warehouse or Warehouse.in_shared_folder(spark)
     ods = wh.refresh(_ods(spark, source_dir, "suppliers", as_of), "ods_suppliers")
@@ -362,90 +452,90 @@ def _report_inputs(spark, source_dir, as_of):
     return fact, dc, dp
 
 
-def daily_revenue(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def daily_revenue(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Finance: sales, units and revenue per sale date."""
     fact, _, _ = _report_inputs(spark, source_dir, as_of)
     return mt.daily_revenue(fact)
 
 
-def revenue_by_category(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def revenue_by_category(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue, units and sales per product category."""
     fact, _, dp = _report_inputs(spark, source_dir, as_of)
     return mt.revenue_by_category(fact, dp)
 
 
-def revenue_by_state(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def revenue_by_state(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue, units and distinct buyers per customer state."""
     fact, dc, _ = _report_inputs(spark, source_dir, as_of)
     return mt.revenue_by_state(fact, dc)
 
 
-def product_popularity(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def product_popularity(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Marketing: the twenty products with the most units sold."""
     fact, _, dp = _report_inputs(spark, source_dir, as_of)
     return mt.product_popularity(fact, dp)
 
 
-def unmatched_sales_by_month(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def unmatched_sales_by_month(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per sale month, fact rows lacking a customer or product match."""
     fact, _, _ = _report_inputs(spark, source_dir, as_of)
     return mt.unmatched_sales_by_month(fact)
 
 
-def approx_amount_quantiles(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Finance: per sale month, approximate p50/p90/p99 of sale amounts."""
     fact, _, _ = _report_inputs(spark, source_dir, as_of)
     return mt.approx_amount_quantiles(fact)
 
 
-def customer_segmentation(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def customer_segmentation(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Marketing: customers grouped into value and frequency segments."""
     fact, dc, _ = _report_inputs(spark, source_dir, as_of)
     return mt.customer_segmentation(fact, dc)
 
 
 # -- reports over stored control tables -------------------------------------------------
-def issues_by_type(spark, source_dir) -> DataFrame:
+def issues_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored findings per run, entity, issue type and severity."""
     return rp.issues_by_type(read_table(spark, source_dir, "data_quality_audit"))
 
 
-def quality_trend(spark, source_dir) -> DataFrame:
+def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored findings per run and entity with the run's first finding time."""
     return rp.quality_trend(read_table(spark, source_dir, "data_quality_audit"))
 
 
-def latest_summary(spark, source_dir) -> DataFrame:
+def latest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per entity, the summary rows with the latest audit timestamp, ties kept."""
     return rp.latest_summary(read_table(spark, source_dir, "data_quality_summary"))
 
 
-def quality_percentage_trend(spark, source_dir) -> DataFrame:
+def quality_percentage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each entity's clean percentage across runs and its change."""
     return rp.quality_percentage_trend(read_table(spark, source_dir, "data_quality_summary"))
 
 
-def worst_records(spark, source_dir) -> DataFrame:
+def worst_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per entity, the ten records with the most stored findings."""
     return rp.worst_records(read_table(spark, source_dir, "data_quality_audit"))
 
 
-def issues_by_field(spark, source_dir) -> DataFrame:
+def issues_by_field(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored findings and distinct flagged records per run, entity and field."""
     return rp.issues_by_field(read_table(spark, source_dir, "data_quality_audit"))
 
 
-def issue_churn(spark, source_dir) -> DataFrame:
+def issue_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored findings new, persisting and resolved since each entity's previous run."""
     return rp.issue_churn(read_table(spark, source_dir, "data_quality_audit"))
 
 
-def late_arrivals(spark, source_dir) -> DataFrame:
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per arrival day, raw transactions that arrived after later-stored rows."""
     return rp.late_arrivals(read_raw(spark, source_dir, "transactions"))
 
 
-def read_audit_run(spark, source_dir, run_id: str | None = None) -> DataFrame:
+def read_audit_run(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Stored findings of one run (text comparison), or of all runs."""
     df = read_table(spark, source_dir, "data_quality_audit")
     if run_id is not None:
@@ -453,7 +543,13 @@ def read_audit_run(spark, source_dir, run_id: str | None = None) -> DataFrame:
     return df
 
 
-def replace_audit_run(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, warehouse=None) -> DataFrame:
+def replace_audit_run(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Merge one run's fresh findings into the stored history, replacing that run."""
     p = _pipeline(spark, as_of, run_id, warehouse)
     p.wh.import_runs(read_table(spark, source_dir, "data_quality_audit"), "data_quality_audit")
@@ -474,39 +570,41 @@ def replace_audit_run(spark, source_dir, as_of=DEFAULT_AS_OF, run_id=None, wareh
     )
 
 
-def run_log(spark, source_dir) -> DataFrame:
+def run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per stage execution with its final status and times."""
     return rl.run_log(read_table(spark, source_dir, "etl_control_log"))
 
 
-def stalled_executions(spark, source_dir, as_of=LOG_AS_OF) -> DataFrame:
+def stalled_executions(spark: SparkSession, source_dir: str, as_of: datetime = LOG_AS_OF) -> DataFrame:
     """Executions that started and never logged completion or failure."""
     return rl.stalled_executions(read_table(spark, source_dir, "etl_control_log"), as_of)
 
 
-def stage_durations(spark, source_dir) -> DataFrame:
+def stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stage, executions by final status and durations of completed ones."""
     return rl.stage_durations(read_table(spark, source_dir, "etl_control_log"))
 
 
-def stage_throughput(spark, source_dir) -> DataFrame:
+def stage_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows processed per second per stage over completed executions."""
     return rl.stage_throughput(read_table(spark, source_dir, "etl_control_log"))
 
 
 # -- layer reports -------------------------------------------------------------------
-def score_distribution(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def score_distribution(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Cleansed rows per entity and quality score."""
     staged = st.stage_all(read_raw_tables(spark, source_dir), as_of)
     return rp.score_distribution(cl.cleanse_all(staged, as_of))
 
 
-def duplicate_business_keys(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+def duplicate_business_keys(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Business keys held by more than one staged row of an entity."""
     return rp.duplicate_business_keys(st.stage_all(read_raw_tables(spark, source_dir), as_of))
 
 
-def quarantine_overwide_raw(spark, source_dir, warehouse=None, strict: bool = False) -> DataFrame:
+def quarantine_overwide_raw(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, strict: bool = False
+) -> DataFrame:
     """Raw values longer than their declared width, written to a quarantine table.
 
     With ``strict`` the load fails when any value is too long.
