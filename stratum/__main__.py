@@ -5,7 +5,8 @@
     python -m stratum jobs
 
 ``load`` prints the run's quality summary. ``job`` writes the job's result as
-Parquet to ``--output`` when given, otherwise shows its first rows.
+Parquet to ``--output`` (which must not exist yet) when given, otherwise shows
+its first rows.
 """
 
 from __future__ import annotations
@@ -74,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.name}; see `python -m stratum jobs`")
     result = table[args.name](spark, args.source)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        # Never replace what already sits at a user-given path.
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0
