@@ -254,3 +254,41 @@ def late_arrivals(raw_transactions: DataFrame) -> DataFrame:
             F.max(F.when(delay > 0, delay)).cast("bigint").alias("max_delay_seconds"),
         )
     )
+
+
+def summary_reconciliation(findings: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per stored run and entity: the summary's issue counts against the findings.
+
+    Summary rows name entities ``staging_<entity>``, findings ``<entity>``.
+    Both sides are aggregated to one row per (run, entity) before a full
+    outer join, so a run present on one side only still shows. ``difference``
+    is findings minus summary issues (NULL when either side is missing).
+    """
+    per_run = (
+        findings.where(F.col("audit_run_id").isNotNull() & F.col("table_name").isNotNull())
+        .groupBy("audit_run_id", F.col("table_name").alias("entity"))
+        .agg(
+            F.count(F.lit(1)).alias("finding_rows"),
+            F.count_if(F.col("severity_level") == "CRITICAL").alias("finding_critical"),
+        )
+    )
+    stated = (
+        summary.where(F.col("audit_run_id").isNotNull() & F.col("table_name").isNotNull())
+        .groupBy("audit_run_id", F.regexp_replace("table_name", "^staging_", "").alias("entity"))
+        .agg(
+            F.sum("issues_found").cast("bigint").alias("summary_issues"),
+            F.sum("critical_issues").cast("bigint").alias("summary_critical"),
+            F.count(F.lit(1)).alias("summary_rows"),
+        )
+    )
+    joined = per_run.join(stated, ["audit_run_id", "entity"], "full_outer")
+    return joined.select(
+        "audit_run_id",
+        F.col("entity").alias("table_name"),
+        F.col("summary_rows").cast("bigint"),
+        "summary_issues",
+        F.col("finding_rows").cast("bigint"),
+        (F.col("finding_rows") - F.col("summary_issues")).cast("bigint").alias("difference"),
+        "summary_critical",
+        F.col("finding_critical").cast("bigint"),
+    )

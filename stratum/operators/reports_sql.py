@@ -159,3 +159,20 @@ SELECT CAST(date_trunc('day', created_timestamp AT TIME ZONE 'UTC') AS DATE) AS
          AS max_delay_seconds
 FROM p WHERE created_timestamp IS NOT NULL GROUP BY 1
 """
+
+SUMMARY_RECONCILIATION_SQL = """
+WITH f AS (
+  SELECT audit_run_id, table_name AS entity, count(*)::BIGINT AS finding_rows,
+         count(*) FILTER (WHERE severity_level = 'CRITICAL')::BIGINT AS finding_critical
+  FROM data_quality_audit WHERE audit_run_id IS NOT NULL AND table_name IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT audit_run_id, regexp_replace(table_name, '^staging_', '') AS entity,
+         sum(issues_found)::BIGINT AS summary_issues, sum(critical_issues)::BIGINT AS summary_critical,
+         count(*)::BIGINT AS summary_rows
+  FROM data_quality_summary WHERE audit_run_id IS NOT NULL AND table_name IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(f.audit_run_id, s.audit_run_id) AS audit_run_id, coalesce(f.entity, s.entity) AS table_name,
+       s.summary_rows, s.summary_issues, f.finding_rows, (f.finding_rows - s.summary_issues)::BIGINT AS difference,
+       s.summary_critical, f.finding_critical
+FROM f FULL OUTER JOIN s ON f.audit_run_id = s.audit_run_id AND f.entity = s.entity
+"""

@@ -530,6 +530,14 @@ def issue_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.issue_churn(read_table(spark, source_dir, "data_quality_audit"))
 
 
+def summary_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stored run and entity, the summary's issue counts against the stored findings."""
+    return rp.summary_reconciliation(
+        read_table(spark, source_dir, "data_quality_audit"),
+        read_table(spark, source_dir, "data_quality_summary"),
+    )
+
+
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per arrival day, raw transactions that arrived after later-stored rows."""
     return rp.late_arrivals(read_raw(spark, source_dir, "transactions"))

@@ -62,6 +62,7 @@ CASES = [
     (jobs.issues_by_field, reports_sql.ISSUES_BY_FIELD_SQL),
     (jobs.issue_churn, reports_sql.ISSUE_CHURN_SQL),
     (jobs.late_arrivals, reports_sql.LATE_ARRIVALS_SQL),
+    (jobs.summary_reconciliation, reports_sql.SUMMARY_RECONCILIATION_SQL),
     (jobs.dim_customer, star_sql.DIM_CUSTOMER_SQL),
     (jobs.dim_product, star_sql.DIM_PRODUCT_SQL),
     (jobs.fact_sales, star_sql.FACT_SALES_SQL),
@@ -89,6 +90,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "cleanse_customers", "cleanse_transactions", "populate_dq_audit", "build_audit_summary",
     "fact_sales", "run_log", "latest_summary", "worst_records", "duplicate_business_keys",
     "quality_percentage_trend", "revenue_by_state", "product_popularity", "issue_churn", "late_arrivals",
+    "summary_reconciliation",
 }]
 
 
