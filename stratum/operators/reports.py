@@ -209,21 +209,32 @@ def issue_churn(findings: DataFrame) -> DataFrame:
     runs_side = F.broadcast(runs) if fits else runs
     numbered = ids.join(runs_side.select("audit_run_id", "table_name", "run_number"), ["audit_run_id", "table_name"])
     keys = ["table_name", "run_number", *identity]
-    current = numbered.select(*keys)
-    shifted = numbered.select(
-        "table_name", (F.col("run_number") + 1).alias("run_number"), *identity
+    current = numbered.select(*keys, F.lit(True).alias("_now"))
+    previous = numbered.select(
+        F.col("table_name").alias("p_table_name"),
+        (F.col("run_number") + 1).alias("p_run_number"),
+        *[F.col(k).alias(f"p_{k}") for k in identity],
+        F.lit(True).alias("_before"),
+    )
+    # One full outer join classifies every identity: only now (new), both
+    # (persisting) or only in the previous run (resolved).
+    match = [F.col(k).eqNullSafe(F.col(f"p_{k}")) for k in keys]
+    both = current.join(previous, match, "full_outer").select(
+        F.coalesce("table_name", "p_table_name").alias("table_name"),
+        F.coalesce("run_number", "p_run_number").alias("run_number"),
+        "_now",
+        "_before",
+    )
+    now, before = F.col("_now").isNotNull(), F.col("_before").isNotNull()
+    per_run = both.groupBy("table_name", "run_number").agg(
+        F.count_if(now).alias("findings"),
+        F.count_if(now & ~before).alias("new_issues"),
+        F.count_if(now & before).alias("persisting_issues"),
+        F.count_if(~now & before).alias("resolved_issues"),
+    )
+    out = runs_side.select("audit_run_id", "table_name", "run_number").join(
+        per_run, ["table_name", "run_number"], "left"
     )
-    persisting = current.join(shifted, keys, "left_semi")
-    new = current.join(shifted, keys, "left_anti")
-    resolved = shifted.join(current, keys, "left_anti")
-
-    def per_run(df: DataFrame, col: str) -> DataFrame:
-        return df.groupBy("table_name", "run_number").agg(F.count(F.lit(1)).alias(col))
-
-    out = runs_side.select("audit_run_id", "table_name", "run_number")
-    for df, col in ((current, "findings"), (new, "new_issues"), (persisting, "persisting_issues"),
-                    (resolved, "resolved_issues")):
-        out = out.join(per_run(df, col), ["table_name", "run_number"], "left")
     return out.select(
         "audit_run_id",
         "table_name",
