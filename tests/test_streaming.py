@@ -79,3 +79,18 @@ def test_run_log_stream_restart(spark, sf001, landing):
     _land(spark, landing, "etl_control_log", 2)
     result = sj.stream_run_log(spark, f"{landing}/in", warehouse=wh)
     assert _same(result, rl.run_log(spark.read.parquet(f"{sf001}/etl_control_log.parquet")))
+
+
+def test_cleanse_and_orphan_streams_restart(spark, sf001, landing):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="stream-restart-"))
+    source = f"{landing}/in"
+    _land(spark, landing, "raw_transactions", 1)
+    sj.stream_cleanse_transactions(spark, source, warehouse=wh)
+    sj.stream_orphan_audit(spark, source, warehouse=wh)
+    _land(spark, landing, "raw_transactions", 2)
+    cleansed = sj.stream_cleanse_transactions(spark, source, warehouse=wh)
+    sj.stream_orphan_audit(spark, source, warehouse=wh)
+    orphans = sj.stream_orphan_audit(spark, source, warehouse=wh)
+    assert _same(cleansed, jobs.cleanse_transactions(spark, sf001))
+    expected = jobs.audit_orphan_customers(spark, sf001).unionByName(jobs.audit_orphan_products(spark, sf001))
+    assert _same(orphans, expected)
