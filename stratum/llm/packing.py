@@ -12,7 +12,8 @@ it starts in the stream, and cuts its own tokens.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,42 +30,85 @@ DIMENSIONS = 3
 BITS = 16
 
 
+def _visible(character: str) -> bool:
+    return character.isalnum() or "!" <= character <= "~"
+
+
+def byte_letters() -> dict[int, str]:
+    """The character by which a byte-level vocabulary writes each byte: itself if it is visible."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(b) for b in seen} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class PieceIds(dict):
-    """Token ids (little-endian bytes) of texts, cached per space-separated piece.
+    """Token ids (little-endian bytes) of the pieces of texts between spaces.
 
-    A byte-level BPE tokenizer never merges across a space that is followed by a
-    visible character, so such pieces can be encoded on their own. Texts with other
-    spacing are encoded whole.
+    A byte-level BPE tokenizer never merges across a space or line break that is
+    followed by a visible character, nor from a letter to punctuation, so such parts
+    can be encoded on their own and kept. ``lead`` is what stands before each piece.
     """
 
+    def __init__(self, encode: Callable[[str], bytes], word: Callable[[str], bytes], lead: str, bare: "PieceIds | None" = None):
+        super().__init__()
+        self._encode, self._word, self._lead = encode, word, lead
+        self._bare = self if bare is None else bare
+        self._alone = {mark: encode(mark) for mark in "\n.,;:!?"}
+
+    def __missing__(self, piece: str) -> bytes:
+        if not piece or not _visible(piece[0]):
+            raise ValueError("the piece does not start with a visible character")
+        head, line_break, tail = piece.partition("\n")
+        if line_break and tail and _visible(head[-1]) and _visible(tail[0]):
+            return self[head] + self._alone["\n"] + self._bare[tail]
+        if piece.isalpha():
+            ids = self._word(self._lead + piece)
+        elif piece[-1] in self._alone and piece[:-1].isalpha():
+            ids = self[piece[:-1]] + self._alone[piece[-1]]
+        else:
+            ids = self._encode(self._lead + piece)
+        if len(self) < MAX_CACHED_WORDS:
+            self[piece] = ids
+        return ids
+
+
+class TextIds:
+    """Token ids of whole texts; texts with unusual spacing are encoded in one go."""
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._letters = byte_letters()
+        self._first = PieceIds(self._encode, self._word, "")
+        self._next = PieceIds(self._encode, self._word, " ", self._first)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or not (piece[0].isalnum() or "!" <= piece[0] <= "~"):
-            raise ValueError("piece does not start with a visible character")
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        ids = self[piece] = self._encode(" " + piece)
-        return ids
+    def _word(self, word: str) -> bytes:
+        """Ids of one run of letters, which needs no splitting."""
+        letters = word.encode().decode("latin-1").translate(self._letters)
+        return np.array([token.id for token in self._model.tokenize(letters)], "<u4").tobytes()
 
     def of(self, text: str | None) -> bytes:
         if not text:
             return b""
         first, *rest = text.split(" ")
         try:
-            return self._encode(first) + b"".join(map(self.__getitem__, rest))
+            return self._first[first] + b"".join(map(self._next.__getitem__, rest))
         except ValueError:
             return self._encode(text)
 
 
+@lru_cache(maxsize=1)
+def text_ids(path: str) -> TextIds:
+    """One tokenizer with its cache per worker process."""
+    return TextIds(path)
+
+
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Place on the Hilbert curve of integer points, one per row, below ``2**bits``."""
     x = points.astype(np.int64).T.copy()
@@ -107,7 +151,7 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     """Per document: doc_id, curve_key, doc_tokens and ids (little-endian 32-bit, with the end id)."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = PieceIds(tokenizer)
+        pieces = text_ids(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):

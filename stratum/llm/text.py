@@ -8,8 +8,8 @@ import numpy as np
 import pandas as pd
 import xxhash
 
-# Entries a word cache holds before it starts afresh, so workers stay small.
-MAX_CACHED_WORDS = 400_000
+# Entries that a word cache holds at most, so workers stay small.
+MAX_CACHED_WORDS = 600_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -21,9 +21,9 @@ class WordHashes(dict):
     """Word to 64-bit hash, computed once per distinct word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(self) < MAX_CACHED_WORDS:
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

@@ -68,13 +68,13 @@ class WindowKinds(dict):
         self._floor = len(self._toxic(b" " + _ANCHOR))
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
         window = b" " + word + _ANCHOR
         with_toxic = len(self._toxic(window))
         saved = min(len(self._ordinary(window)) - with_toxic, _SAVED)
         left = min(max(with_toxic - self._floor, 0), _LEFT - 1)
-        kind = self[word] = 1 + (saved - 1) * _LEFT + left if saved > 0 else 0
+        kind = 1 + (saved - 1) * _LEFT + left if saved > 0 else 0
+        if len(self) < MAX_CACHED_WORDS:
+            self[word] = kind
         return kind
 
     def features(self, text: str | None) -> np.ndarray:
