@@ -79,16 +79,24 @@ def passes(text: Column, ordered: list[Rule]) -> Column:
     return verdict
 
 
+def _joined_runs(size: int) -> Column:
+    """Hashes of runs of ``2 * size`` words from ``hashes``, those of runs of ``size``."""
+    n = F.greatest(F.size("hashes") - size, F.lit(0))
+    return F.zip_with(
+        F.slice("hashes", F.lit(1), n), F.slice("hashes", F.lit(size + 1), n), lambda a, b: F.xxhash64(a, b)
+    )
+
+
 def _repeated_words(windows: Column) -> Column:
     """Words covered by windows whose hash occurs at least twice."""
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     n = F.size(windows)
     pairs = F.zip_with(
         F.slice(placed, F.lit(1), n - 1),
         F.slice(placed, F.lit(2), n - 1),
         lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")),
     )
-    starts = F.array_sort(F.array_distinct(F.flatten(pairs)))
+    starts = F.sort_array(F.array_distinct(F.flatten(pairs)))
     size = F.lit(REPEAT_WINDOW)
     return F.aggregate(
         starts,
@@ -119,16 +127,10 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     n = F.col("n_words")
-    windowed = hashed.withColumn(
-        "windows",
-        F.when(
-            n > REPEAT_WINDOW,
-            F.transform(
-                F.sequence(F.lit(1), n - (REPEAT_WINDOW - 1)),
-                lambda i: F.xxhash64(F.slice("hashes", i, F.lit(REPEAT_WINDOW))),
-            ),
-        ).otherwise(F.array().cast("array<bigint>")),
-    )
+    windowed = hashed
+    for size in (1, 2, 4):  # hashes of runs of 2, 4 and 8 words, each from two of half the length
+        windowed = windowed.withColumn("hashes", _joined_runs(size))
+    windowed = windowed.withColumnRenamed("hashes", "windows")
     repeats = F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"), _repeated_words(F.col("windows"))
     ).otherwise(0)
@@ -156,4 +158,6 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with their columns unchanged."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     judged = judge_quality(docs.select(row.alias("row"), F.col(text_col).alias("body")), "row", "body")
-    return judged.where("kept").select("doc_id.*")
+    # The row number keeps the filter above the statistics; pushed below, it would repeat them.
+    numbered = judged.select("doc_id", "kept", F.monotonically_increasing_id().alias("n"))
+    return numbered.where("kept and n >= 0").select("doc_id.*")
