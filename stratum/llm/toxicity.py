@@ -138,11 +138,11 @@ def fit(documents: list[tuple[str, int]]) -> ToxicityModel:
     if len(held) < 2000:
         held = documents  # few labels: the calibration needs them all
     labels = np.array([label for _, label in held], float)
-    x = np.array([kinds.features(t) for t, _ in held]).reshape(len(held), -1)
     if not 0 < labels.sum() < len(labels):
         share = float(labels.mean()) if len(labels) else 0.0
         bias = np.log((share + 1e-3) / (1 - share + 1e-3))
         return ToxicityModel(common, toxic, (0.0,) * (_SAVED * _LEFT + 1) + (float(bias),))
+    x = np.array([kinds.features(t) for t, _ in held])
     mean, spread = x.mean(0), x.std(0) + 1e-3
     mean[-1], spread[-1] = 0.0, 1.0
     scaled = (x - mean) / spread
