@@ -277,6 +277,15 @@ def _fired(rules: list[FieldRule]) -> Column:
     )
 
 
+def _in_chunks(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Equal rows counted in ``name``, in chunks of at most ``COPIES_PER_CHUNK`` copies."""
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_total"))
+    last = F.floor((F.col("_total") - 1) / COPIES_PER_CHUNK).cast("int")
+    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last)))
+    size = F.least(F.lit(COPIES_PER_CHUNK), F.col("_total") - F.col("_chunk") * COPIES_PER_CHUNK)
+    return chunks.withColumn(name, size).drop("_total")
+
+
 def audit_pairs(
     staged: DataFrame,
     ods: DataFrame,
@@ -307,6 +316,9 @@ def audit_pairs(
     )
     o = ods.select(match_key(entity.key).alias("_k"), *[F.col(f).alias(f"o_{f}") for f in fields])
     hot, n_hot = hot_keys(s, "_k", hot_share_inverse, min_hot_rows)
+    hot_ods, n_hot_ods = hot_keys(o, "_k", hot_share_inverse, min_hot_rows)
+    if n_hot_ods:
+        hot, n_hot = hot.unionByName(hot_ods).distinct(), n_hot + n_hot_ods
     if n_hot == 0:
         plain = s.join(o, "_k", "inner").select("record_id", F.explode(_fired(rules)).alias("f"))
         return plain.select(*_finding_columns(run_id, entity.name))
@@ -317,28 +329,20 @@ def audit_pairs(
 
     s_cols = ["_k", "record_id", *[f"s_{f}" for f in fields]]
     o_cols = ["_k", *[f"o_{f}" for f in fields]]
-    # Collapsed staged rows are cut into chunks of at most COPIES_PER_CHUNK
-    # copies, each salted on its own, so even one combination with a huge
-    # count expands its findings over many tasks.
-    s_agg = (
-        s_hot.groupBy(*s_cols)
-        .agg(F.count(F.lit(1)).alias("_total"))
-        .withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0), F.floor((F.col("_total") - 1) / COPIES_PER_CHUNK).cast("int"))),
-        )
-        .withColumn(
-            "_ns", F.least(F.lit(COPIES_PER_CHUNK), F.col("_total") - F.col("_chunk") * COPIES_PER_CHUNK)
-        )
-        .withColumn("_salt", F.pmod(F.xxhash64(*s_cols, "_chunk"), F.lit(salt_buckets)).cast("int"))
-    )
-    o_agg = o_hot.groupBy(*o_cols).agg(F.count(F.lit(1)).alias("_no")).withColumn(
+    # Collapsed rows of both sides are cut into chunks of at most COPIES_PER_CHUNK
+    # copies. Staged chunks are salted one by one, so even one combination with a
+    # huge count expands its findings over many tasks.
+    s_agg = _in_chunks(s_hot, s_cols, "_ns")
+    s_agg = s_agg.withColumn("_salt", F.pmod(F.xxhash64(*s_cols, "_chunk"), F.lit(salt_buckets)).cast("int"))
+    o_agg = _in_chunks(o_hot, o_cols, "_no").drop("_chunk").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
     )
     hot_pairs = s_agg.join(o_agg, ["_k", "_salt"], "inner").select(
-        "record_id", F.explode(_fired(rules)).alias("f"), (F.col("_ns") * F.col("_no")).alias("_m")
+        "record_id", F.explode(_fired(rules)).alias("f"), "_ns", "_no"
     )
-    hot_rows = hot_pairs.withColumn("_r", F.explode(F.sequence(F.lit(1), F.col("_m")))).select("record_id", "f")
+    # One side after the other: no array is longer than a chunk.
+    per_staged = hot_pairs.select("record_id", "f", "_no", F.explode(F.sequence(F.lit(1), F.col("_ns"))).alias("_s"))
+    hot_rows = per_staged.select("record_id", "f", F.explode(F.sequence(F.lit(1), F.col("_no"))).alias("_o")).drop("_o")
 
     return cold.unionByName(hot_rows).select(*_finding_columns(run_id, entity.name))
 

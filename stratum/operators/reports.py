@@ -7,12 +7,13 @@ most-flagged records, show how scores spread and expose duplicate keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.entities import ENTITIES
 from stratum.functions import match_key
-from stratum.plans.joins import bounded
+from stratum.functions.text import EMAIL
+from stratum.plans.joins import bounded, materialize
 from stratum.plans.ranking import max_before, number_rows, top_k
 
 # Largest number of distinct table names whose latest timestamps are broadcast.
@@ -152,6 +153,7 @@ def overwide_values(raw: dict[str, DataFrame]) -> DataFrame:
                             F.lit(c).alias("column_name"),
                             F.char_length(c).cast("int").alias("value_length"),
                             F.lit(w).cast("int").alias("declared_width"),
+                            F.col(c).alias("value"),
                         ),
                     )
                     for c, w in e.columns
@@ -166,6 +168,7 @@ def overwide_values(raw: dict[str, DataFrame]) -> DataFrame:
                 "h.column_name",
                 "h.value_length",
                 "h.declared_width",
+                "h.value",
             )
         )
     out = parts[0]
@@ -303,3 +306,53 @@ def summary_reconciliation(findings: DataFrame, summary: DataFrame) -> DataFrame
         "summary_critical",
         F.col("finding_critical").cast("bigint"),
     )
+
+
+def supplier_quality(suppliers: DataFrame) -> DataFrame:
+    """Per city of the cleansed suppliers, how many have a doubtful e-mail or no name.
+
+    Suppliers are counted once per city, by key without case, however often they were
+    sent. A default that the raw row already held counts like one set by the cleansing.
+    """
+    key = F.lower("supplier_id")
+
+    def count(condition: Column) -> Column:
+        return F.count_distinct(F.when(condition, key))
+
+    return suppliers.groupBy("city").agg(
+        F.count_distinct(key).alias("suppliers"),
+        count(~F.col("email").rlike(EMAIL)).alias("malformed_email"),
+        count(F.col("email") == "unknown@company.com").alias("defaulted_email"),
+        count(F.col("supplier_name") == "UNKNOWN").alias("blank_name"),
+    )
+
+
+def field_issue_rates(findings: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Share of staged rows that each field rule flagged, per stored run and entity.
+
+    Every run of an entity lists all fields the entity ever had findings for, so a clean
+    field shows as 0. Staged rows come from the run's summary (the newest if there are
+    several); without one the share is NULL.
+    """
+    known = findings.where("audit_run_id is not null and table_name is not null and field_name is not null")
+    flagged = known.groupBy("table_name", "audit_run_id", "field_name").agg(
+        F.count_distinct(F.lower("record_id")).alias("flagged_records")
+    )
+    flagged = materialize(flagged)
+    staged = summaries.where("audit_run_id is not null and startswith(table_name, 'staging_')")
+    staged = staged.groupBy(F.expr("substring(table_name, 9)").alias("table_name"), "audit_run_id").agg(
+        F.max(F.struct("id", "total_records"))["total_records"].alias("staged_rows")
+    )
+    runs = flagged.select("table_name", "audit_run_id").union(staged.select("table_name", "audit_run_id")).distinct()
+    fields = flagged.select("table_name", "field_name").distinct()
+    keys = ["table_name", "audit_run_id"]
+    rates = runs.join(fields, "table_name").join(flagged, [*keys, "field_name"], "left").join(staged, keys, "left")
+    n = F.coalesce("flagged_records", F.lit(0))
+    return rates.select(
+        "audit_run_id",
+        "table_name",
+        "field_name",
+        n.alias("flagged_records"),
+        "staged_rows",
+        F.when(F.col("staged_rows") != 0, n / F.col("staged_rows")).alias("flagged_share"),
+    )

@@ -361,17 +361,23 @@ def run_full_load_audit_first(
 def rerun_full_load(
     spark: SparkSession,
     source_dir: str,
-    warehouse: Warehouse,
+    warehouse: Warehouse | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     run_id: str | None = None,
 ) -> DataFrame:
     """Restart the whole load in an existing warehouse with the same run id.
 
+    Without a warehouse, a new one gets a load that stops after the audit, which is
+    then restarted.
+
     Every stage replaces whole tables or exactly this run's partition, so the
     result equals one uninterrupted run whatever an earlier attempt left.
     """
-    p = Pipeline(warehouse, as_of, run_id)
-    return p.run(read_raw_tables(spark, source_dir))
+    raw = read_raw_tables(spark, source_dir)
+    if warehouse is None:
+        warehouse = Warehouse.in_shared_folder(spark)
+        Pipeline(warehouse, as_of, run_id).run(raw, stop_after="POPULATE_DQ_AUDIT")
+    return Pipeline(warehouse, as_of, run_id).run(raw)
 
 
 # -- star schema and marts ------------------------------------------------------------
@@ -525,6 +531,19 @@ def issues_by_field(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.issues_by_field(read_table(spark, source_dir, "data_quality_audit"))
 
 
+def field_issue_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of staged rows flagged per stored run, entity and field."""
+    return rp.field_issue_rates(
+        read_table(spark, source_dir, "data_quality_audit"),
+        read_table(spark, source_dir, "data_quality_summary"),
+    )
+
+
+def supplier_quality(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Suppliers with doubtful e-mails or blank names per city."""
+    return rp.supplier_quality(_ods(spark, source_dir, "suppliers", as_of))
+
+
 def issue_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored findings new, persisting and resolved since each entity's previous run."""
     return rp.issue_churn(read_table(spark, source_dir, "data_quality_audit"))
@@ -615,6 +634,7 @@ def quarantine_overwide_raw(
 ) -> DataFrame:
     """Raw values longer than their declared width, written to a quarantine table.
 
+    The table keeps each value in full beside its place; the result lists the places.
     With ``strict`` the load fails when any value is too long.
     """
     raw = read_raw_tables(spark, source_dir)
@@ -628,4 +648,4 @@ def quarantine_overwide_raw(
                 f"above {r.declared_width}"
             )
     wh = warehouse or Warehouse.in_shared_folder(spark)
-    return wh.refresh(hits, "quarantine_raw_values")
+    return wh.refresh(hits, "quarantine_raw_values").drop("value")

@@ -89,7 +89,7 @@ class Pipeline:
                 "FAILED",
                 start,
                 end_time=datetime.now(timezone.utc),
-                error_message=f"{type(exc).__name__}: {exc}"[:4000],
+                error_message=f"{type(exc).__name__}: {exc}",
             )
             raise
         self.wh.log_event(

@@ -41,7 +41,16 @@ from stratum.sources.schemas import (
 )
 
 RUN_PARTITIONED = ("data_quality_audit", "data_quality_summary")
-_MARKS = StructType([StructField("table_name", StringType()), StructField("high_water", LongType())])
+# Ids in use per table: a row with ``opened`` announces a write, one with ``closed`` ends it.
+_MARKS = StructType(
+    [
+        StructField("table_name", StringType()),
+        StructField("high_water", LongType()),
+        StructField("run_id", StringType()),
+        StructField("opened", StringType()),
+        StructField("closed", StringType()),
+    ]
+)
 _SAFE_RUN_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
@@ -76,13 +85,12 @@ def table_schemas() -> dict[str, StructType]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    Where none is named, a folder in the session's SQL warehouse, which is shared too.
+    """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; pass a warehouse root or set a shared folder"
-        )
-    return folder.rstrip("/")
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
 
 
 class Warehouse:
@@ -125,6 +133,8 @@ class Warehouse:
             reader = reader.schema(schema)
         if table in RUN_PARTITIONED:
             reader = reader.option("basePath", self.path(table))
+        else:  # streams append each micro-batch in a folder of its own
+            reader = reader.option("recursiveFileLookup", "true")
         return reader.parquet(self.path(table))
 
     def refresh(self, df: DataFrame, table: str) -> DataFrame:
@@ -161,6 +171,16 @@ class Warehouse:
                 made.append(table)
         return made
 
+    def append_batch(self, df: DataFrame, table: str, stream: str, batch_id: int) -> None:
+        """Append one micro-batch; writing the same batch again replaces it.
+
+        A later full refresh of the table replaces appended batches as well.
+        """
+        schema = self.schemas.get(table)
+        if schema is not None:
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/{stream}-{batch_id}")
+
     # -- run-partitioned control tables ---------------------------------------
     def replace_run(self, df: DataFrame, table: str, run_id: str) -> int:
         """Overwrite one run's rows of a run-partitioned table, keeping other runs.
@@ -168,7 +188,8 @@ class Warehouse:
         An empty ``df`` leaves the run with no rows. New ids start above the
         table's high-water mark, so ids stay distinct across runs; the mark is
         observed while writing and kept in a small side table, so no stored id
-        is scanned.
+        is scanned. The write is announced there first: if it stops before its
+        mark is kept, the next one reads the highest id from that run's rows.
         """
         if table not in RUN_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by run")
@@ -179,33 +200,42 @@ class Warehouse:
         data_cols = [f for f in schema.fields if f.name != "audit_run_id"]
         rows = df.withColumn("id", F.lit(base + 1) + F.monotonically_increasing_id())
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in data_cols])
-        observation = Observation(f"rows_{table}_{run_id}_{uuid.uuid4().hex[:8]}")
+        token = uuid.uuid4().hex
+        self._mark(table, base, run_id, opened=token)
+        observation = Observation(f"rows_{table}_{run_id}_{token[:8]}")
         rows.observe(
             observation, F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")
         ).write.mode("overwrite").parquet(f"{self.path(table)}/audit_run_id={run_id}")
         written = observation.get
-        self._mark(table, written["max_id"])
+        self._mark(table, max(base, written["max_id"] or 0), run_id, closed=token)
         return int(written["rows"])
 
     def _high_water(self, table: str) -> int:
         marks = self.path("id_marks")
         if self.exists("id_marks"):
-            top = (
-                self.spark.read.schema(_MARKS).parquet(marks)
-                .where(F.col("table_name") == table)
-                .agg(F.max("high_water"))
-                .first()[0]
-            )
+            known = self.spark.read.schema(_MARKS).parquet(marks).where(F.col("table_name") == table)
+            top = known.agg(F.max("high_water")).first()[0]
             if top is not None:
+                ended = known.where("closed is not null").select(F.col("closed").alias("opened"))
+                stopped = known.where("opened is not null").join(ended, "opened", "left_anti")
+                for run_id in {r.run_id for r in stopped.select("run_id").distinct().collect()}:
+                    top = max(top, self.read_runs(table, run_id).agg(F.max("id")).first()[0] or 0)
                 return int(top)
         if not self.exists(table):
             return 0
         return int(self.read(table).agg(F.max("id")).first()[0] or 0)
 
-    def _mark(self, table: str, high_water: int | None) -> None:
+    def _mark(
+        self,
+        table: str,
+        high_water: int | None,
+        run_id: str | None = None,
+        opened: str | None = None,
+        closed: str | None = None,
+    ) -> None:
         if high_water is None:
             return
-        self.spark.createDataFrame([(table, int(high_water))], _MARKS).coalesce(1).write.mode(
+        self.spark.createDataFrame([(table, int(high_water), run_id, opened, closed)], _MARKS).coalesce(1).write.mode(
             "append"
         ).parquet(self.path("id_marks"))
 

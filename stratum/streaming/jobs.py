@@ -10,8 +10,9 @@ twice.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,13 @@ from stratum.sources.raw import read_raw
 from stratum.sources.schemas import ETL_CONTROL_LOG, raw_schema
 from stratum.sources.warehouse import Warehouse
 
-def landing_path(source_dir: str, table: str) -> str:
+
+def landing_path(spark: SparkSession, source_dir: str, table: str) -> str:
     """Where a table's files land: its folder, or a glob naming its one file."""
     path = f"{source_dir.rstrip('/')}/{table}.parquet"
-    if os.path.isdir(path):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isDirectory():
         return path
     return f"{source_dir.rstrip('/')}/{table}.[p]arquet"
 
@@ -53,9 +57,23 @@ def _run(writer, name: str, wh: Warehouse):
     return query
 
 
-def append_stream(df: DataFrame, path: str, name: str, wh: Warehouse) -> None:
-    """Append a row-wise stream to Parquet through the exactly-once file sink."""
-    _run(df.writeStream.format("parquet").option("path", path).outputMode("append"), name, wh)
+def append_stream(df: DataFrame, table: str, name: str, wh: Warehouse) -> DataFrame:
+    """Append a row-wise stream to a warehouse table that batch loads write too.
+
+    Each micro-batch has its own folder in the table, so repeating it after a failure
+    replaces it. Returns the whole table.
+    """
+    _run(df.writeStream.foreachBatch(lambda rows, i: wh.append_batch(rows, table, name, i)), name, wh)
+    return wh.read(table) if wh.exists(table) else df.sparkSession.createDataFrame([], df.schema)
+
+
+def held_fixed(wh: Warehouse, name: str, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A stream's own copy of a lookup table: built at its first start, reused at every restart."""
+    path = f"{wh.root}/_streams/{name}_{table}"
+    files, done = wh._fs(f"{path}/_SUCCESS")
+    if not files.exists(done):
+        build().write.mode("overwrite").parquet(path)
+    return wh.spark.read.schema(wh.schemas[table]).parquet(path)
 
 
 def upsert_stream(agg: DataFrame, changes_path: str, name: str, wh: Warehouse) -> None:
@@ -86,21 +104,17 @@ def _as_of(as_of: datetime | None) -> datetime:
 def stream_stage_transactions(spark, source_dir, as_of=None, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Stage raw transactions as they land; append to the staging table."""
     wh = _warehouse(spark, warehouse)
-    raw = read_stream(spark, landing_path(source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
-    path = wh.path("staging_transactions")
-    append_stream(st.stage(raw, TRANSACTIONS, _as_of(as_of)), path, "stage_transactions", wh)
-    return spark.read.parquet(path)
+    raw = read_stream(spark, landing_path(spark, source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
+    return append_stream(st.stage(raw, TRANSACTIONS, _as_of(as_of)), "staging_transactions", "stage_transactions", wh)
 
 
 def stream_cleanse_transactions(spark, source_dir, as_of=None, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Stage, cleanse and score transactions as they land; append to the ODS table."""
     wh = _warehouse(spark, warehouse)
     as_of = _as_of(as_of)
-    raw = read_stream(spark, landing_path(source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
+    raw = read_stream(spark, landing_path(spark, source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
     ods = cl.cleanse_transactions(st.stage(raw, TRANSACTIONS, as_of), as_of)
-    path = wh.path("ods_transactions")
-    append_stream(ods, path, "cleanse_transactions", wh)
-    return spark.read.parquet(path)
+    return append_stream(ods, "ods_transactions", "cleanse_transactions", wh)
 
 
 def _static_keys(ods: DataFrame, key: str) -> tuple[DataFrame, bool]:
@@ -147,18 +161,16 @@ def stream_orphan_audit(spark, source_dir, as_of=None, run_id=None, warehouse=No
     for name in ("customers", "products"):
         e = ENTITIES[name]
         staged = st.stage(read_raw(spark, source_dir, e), e, as_of)
-        ods[name] = wh.refresh(cl.CLEANSERS[name](staged, as_of), e.ods_table)
-    raw = read_stream(spark, landing_path(source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
+        ods[name] = held_fixed(wh, "orphan_audit", e.ods_table, partial(cl.CLEANSERS[name], staged, as_of))
+    raw = read_stream(spark, landing_path(spark, source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
     findings = orphan_findings_stream(st.stage(raw, TRANSACTIONS, as_of), ods["customers"], ods["products"], run_id)
-    path = wh.path("stream_orphan_findings")
-    append_stream(findings, path, "orphan_audit", wh)
-    return spark.read.parquet(path)
+    return append_stream(findings, "stream_orphan_findings", "orphan_audit", wh)
 
 
 def stream_run_log(spark, source_dir, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Keep each stage execution's current status from the stage log as a stream."""
     wh = _warehouse(spark, warehouse)
-    events = read_stream(spark, landing_path(source_dir, "etl_control_log"), ETL_CONTROL_LOG, max_files_per_trigger)
+    events = read_stream(spark, landing_path(spark, source_dir, "etl_control_log"), ETL_CONTROL_LOG, max_files_per_trigger)
     folded = rl.run_log(events)
     path = f"{wh.root}/control/run_log_changes"
     upsert_stream(folded, path, "run_log", wh)
@@ -180,9 +192,9 @@ def stream_daily_revenue(spark, source_dir, as_of=None, warehouse=None, max_file
         ("products", star.dim_product, "dim_product"),
     ):
         staged = st.stage(read_raw(spark, source_dir, name), ENTITIES[name], as_of)
-        dims[name] = wh.refresh(build(cl.CLEANSERS[name](staged, as_of)), table)
+        dims[name] = held_fixed(wh, "daily_revenue", table, partial(build, cl.CLEANSERS[name](staged, as_of)))
     dc, dp = dims["customers"], dims["products"]
-    raw = read_stream(spark, landing_path(source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
+    raw = read_stream(spark, landing_path(spark, source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
     ods = cl.cleanse_transactions(st.stage(raw, TRANSACTIONS, as_of), as_of)
     fact = star.fact_rows(ods, dc, dp)
     revenue = mt.daily_revenue(fact)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.entities import ENTITIES
@@ -14,6 +15,7 @@ from stratum.operators import staging as st
 from stratum.operators import summary as sm
 from stratum.plans import jobs
 from stratum.plans.joins import salted_join
+from stratum.plans.pipeline import Pipeline
 from stratum.plans.ranking import number_rows, top_k
 from stratum.sources.raw import read_raw_tables
 from stratum.sources.warehouse import Warehouse
@@ -181,3 +183,43 @@ def test_chunked_copies_equal_plain_pairs(spark, monkeypatch):
     plain = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=10**9)
     assert split.count() == plain.count() == 883
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_ids_stay_distinct_after_a_stopped_run(spark, monkeypatch):
+    """A run that stops after writing its rows but before keeping its highest id."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="stopped-"))
+    rows = spark.range(20).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in wh.schemas["data_quality_audit"].fields])
+    wh.replace_run(rows, "data_quality_audit", "1")
+    mark = Warehouse._mark
+
+    def stopping(self, *args, closed=None, **more):
+        if closed:
+            raise RuntimeError("stopped")
+        mark(self, *args, **more)
+
+    monkeypatch.setattr(Warehouse, "_mark", stopping)
+    with pytest.raises(RuntimeError):
+        wh.replace_run(rows, "data_quality_audit", "2")
+    monkeypatch.undo()
+    wh.replace_run(rows, "data_quality_audit", "3")
+    ids = [r.id for r in wh.read_runs("data_quality_audit").collect()]
+    assert len(ids) == len(set(ids)) == 60
+
+
+def test_keys_heavy_on_both_sides_expand_in_bounded_arrays(spark):
+    """Two billion pairs of one key: their first findings arrive without building them all."""
+    staged = spark.range(10_000).selectExpr("id", "'C1' customer_id", "'abc' age")
+    ods = spark.range(220_000).selectExpr("id", "'C1' customer_id", "25 age")
+    found = au.audit_pairs(staged, ods, [au.RULES_BY_NAME["audit_customer_age"]], RUN_ID)
+    assert len(found.take(5)) == 5
+
+
+def test_failure_messages_are_kept_whole(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="failing-"))
+
+    def fail():
+        raise ValueError("x" * 9000)
+
+    with pytest.raises(ValueError):
+        Pipeline(wh, AS_OF)._logged("SOURCE_TO_STAGING", fail)
+    assert wh.read("etl_control_log").where("status = 'FAILED'").first().error_message.endswith("x" * 9000)

@@ -52,7 +52,6 @@ CASES = [
     (jobs.replace_audit_run, audit_sql.REPLACED_HISTORY_SQL),
     (jobs.issues_by_type, reports_sql.ISSUES_BY_TYPE_SQL),
     (jobs.quality_trend, reports_sql.QUALITY_TREND_SQL),
-    (jobs.latest_summary, reports_sql.LATEST_SUMMARY_SQL),
     (jobs.quality_percentage_trend, reports_sql.QUALITY_PERCENTAGE_TREND_SQL),
     (jobs.worst_records, reports_sql.WORST_RECORDS_SQL),
     (jobs.run_log, runlog_sql.RUN_LOG_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -13,6 +14,7 @@ from stratum.plans import jobs
 from stratum.sources.raw import read_raw
 from stratum.sources.schemas import ETL_CONTROL_LOG, raw_schema
 from stratum.entities import TRANSACTIONS
+from stratum.sources.warehouse import Warehouse
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -82,3 +84,45 @@ def test_strict_widths_fail_the_load(spark, sf001, tmp_path):
         jobs.quarantine_overwide_raw(spark, sf001, strict=True)
     with pytest.raises(Exception):
         read_raw(spark, sf001, "customers", strict=True).collect()
+
+
+def test_latest_summary_keeps_ties(spark):
+    # Made-up summaries: two runs of one entity share the latest time.
+    rows = [("1", "staging_a", T0), ("2", "staging_a", T0 + timedelta(hours=1)), ("3", "staging_a", T0 + timedelta(hours=1)), ("1", "staging_b", T0)]
+    summaries = spark.createDataFrame(rows, "audit_run_id string, table_name string, audit_timestamp timestamp")
+    got = {(r.table_name, r.audit_run_id) for r in rp.latest_summary(summaries).collect()}
+    assert got == {("staging_a", "2"), ("staging_a", "3"), ("staging_b", "1")}
+
+
+def test_supplier_quality_counts_each_supplier_once(spark):
+    # Made-up cleansed suppliers; S1 was sent twice and has two cities.
+    rows = [
+        ("S1", "Ann", "a@b.example", "GOA"),
+        ("s1", "Ann", "a@b.example", "GOA"),
+        ("S1", "UNKNOWN", "a at b", "PUNE"),
+        ("S2", "Bo", "unknown@company.com", "GOA"),
+    ]
+    suppliers = spark.createDataFrame(rows, "supplier_id string, supplier_name string, email string, city string")
+    got = {tuple(r) for r in rp.supplier_quality(suppliers).collect()}
+    assert got == {("GOA", 2, 0, 1, 0), ("PUNE", 1, 1, 0, 1)}
+
+
+def test_field_issue_rates_list_clean_fields(spark):
+    # Made-up findings: run 2 is clean but has a summary, run 3 has none.
+    found = [("1", "customers", "age", "C1"), ("1", "customers", "age", "c1"), ("1", "customers", "city", None), ("3", "customers", "age", "")]
+    findings = spark.createDataFrame(found, "audit_run_id string, table_name string, field_name string, record_id string")
+    totals = [(1, "1", "staging_customers", 8), (2, "1", "staging_customers", 4), (3, "2", "staging_customers", 0)]
+    summaries = spark.createDataFrame(totals, "id long, audit_run_id string, table_name string, total_records long")
+    got = {(r[0], *r[2:]) for r in rp.field_issue_rates(findings, summaries).collect()}
+    assert got == {
+        ("1", "age", 1, 4, 0.25), ("1", "city", 0, 4, 0.0), ("2", "age", 0, 0, None),
+        ("2", "city", 0, 0, None), ("3", "age", 1, None, None), ("3", "city", 0, None, None),
+    }
+
+
+def test_quarantine_keeps_the_value(spark, sf001):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="quarantine-"))
+    places = jobs.quarantine_overwide_raw(spark, sf001, warehouse=wh)
+    stored = wh.read("quarantine_raw_values")
+    assert "value" not in places.columns and places.count() == stored.count() > 0
+    assert stored.where(F.char_length("value") != F.col("value_length")).count() == 0

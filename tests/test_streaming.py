@@ -94,3 +94,30 @@ def test_cleanse_and_orphan_streams_restart(spark, sf001, landing):
     assert _same(cleansed, jobs.cleanse_transactions(spark, sf001))
     expected = jobs.audit_orphan_customers(spark, sf001).unionByName(jobs.audit_orphan_products(spark, sf001))
     assert _same(orphans, expected)
+
+
+def test_batch_and_stream_share_a_table(spark, sf001, landing):
+    """Appended batches join what a batch load wrote; a later full load replaces both."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="stream-shared-"))
+    staged = jobs.stage_transactions(spark, sf001)
+    loaded = wh.refresh(staged.where("id % 2 = 0"), "staging_transactions").count()
+    _land(spark, landing, "raw_transactions", 1)
+    both = sj.stream_stage_transactions(spark, f"{landing}/in", warehouse=wh).count()
+    assert both > loaded and wh.read("staging_transactions").count() == both
+    total = wh.refresh(staged, "staging_transactions").count()
+    _land(spark, landing, "raw_transactions", 2)
+    after = sj.stream_stage_transactions(spark, f"{landing}/in", warehouse=wh).count()
+    assert after == total + (staged.count() - (both - loaded))
+
+
+def test_restart_keeps_the_warehouse_dimensions(spark, sf001, landing):
+    """A stream never touches the warehouse's dimensions, even if customers changed meanwhile."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="stream-dims-"))
+    before = wh.refresh(jobs.dim_customer(spark, sf001), "dim_customer").collect()
+    _land(spark, landing, "raw_transactions", 1)
+    first = sj.stream_daily_revenue(spark, f"{landing}/in", warehouse=wh).count()
+    changed = spark.read.parquet(f"{sf001}/raw_customers.parquet").where("id > 3")
+    changed.write.mode("overwrite").parquet(f"{landing}/in/raw_customers.parquet")
+    _land(spark, landing, "raw_transactions", 2)
+    assert sj.stream_daily_revenue(spark, f"{landing}/in", warehouse=wh).count() >= first
+    assert wh.read("dim_customer").collect() == before
