@@ -1,13 +1,12 @@
 """Dense numbering and top-k that never put a whole table into one task.
 
 :func:`number_rows` assigns 1..N in the order of a long column (the raw row id)
-without a global sort: rows are cut into at most ``max_buckets`` ranges of that
-column (per partition, when numbering restarts per group), each range is
+without a global sort: rows are cut into at most ``max_buckets`` ranges of about
+equal row count (per partition, when numbering restarts per group), each range is
 counted, running totals over the small table of counts give each range its
-offset, and a ``row_number`` within each range adds the rest. Because the row id is unique, a range of width *w* holds at most *w*
-distinct ids, so both the table of offsets (broadcast) and every window
-partition have proven bounds. The numbering depends only on the data, never on
-partitioning, so it is reproduced exactly when a task is retried.
+offset, and a ``row_number`` within each range adds the rest. The cuts come from
+approximate quantiles, so gaps and outliers among the ids leave no range overfull.
+They steer the plan only: the numbering is the same wherever the cuts fall.
 
 :func:`top_k` ranks within groups in two rounds: each row is first ranked
 inside (group, hash bucket), keeping k candidates per bucket, and the final
@@ -24,10 +23,36 @@ from pyspark.sql.types import TimestampType
 
 from stratum.plans.joins import MAX_BROADCAST_ROWS, bounded, materialize
 
-MAX_BUCKETS = 1 << 18
+MAX_BUCKETS = 1 << 12
 TOP_K_BUCKETS = 64
 
 
+def _constant_array(values: list, element: str) -> Column:
+    """An array constant, folded into one literal instead of one per element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element}>")
+
+
+def equal_ranges(df: DataFrame, value: Column, max_ranges: int = MAX_BUCKETS) -> Column:
+    """Number of the range that ``value`` (a long) lies in, from 0; NULLs are in range -1.
+
+    Each of the at most ``max_ranges`` ranges holds about as many rows of ``df``, or a
+    single value. The range is found by binary search over the cuts.
+    """
+    shares = _constant_array([i / max_ranges for i in range(1, max_ranges)], "double")
+    found = df.agg(F.percentile_approx(value, shares, 4 * max_ranges)).first()[0] if max_ranges > 1 else None
+    cuts = sorted(set(found or []))
+    if not cuts:
+        return F.when(value.isNull(), F.lit(-1)).otherwise(F.lit(0))
+    ordered = _constant_array(cuts, "bigint")
+    steps = _constant_array([1 << i for i in reversed(range(len(cuts).bit_length()))], "int")
+    passed = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(ordered, at + step - 1) <= value, at + step).otherwise(at),
+    )
+    return F.when(value.isNull(), F.lit(-1)).otherwise(passed)
+
+
 def number_rows(
     df: DataFrame,
     order_by: list[str],
@@ -48,13 +73,7 @@ def number_rows(
     value = F.col(first)
     if isinstance(df.schema[first].dataType, TimestampType):
         value = F.unix_micros(value)
-    lo, hi = df.agg(F.min(value), F.max(value)).first()
-    if lo is None:
-        lo = hi = 0
-    width = max(1, -(-(hi - lo + 1) // max_buckets))
-    bucketed = df.withColumn(
-        "_bucket", F.coalesce(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(-1))
-    )
+    bucketed = df.withColumn("_bucket", equal_ranges(df, value, max_buckets))
     counts = bucketed.groupBy(*partition_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most max_buckets + 1 rows per partition: the running totals stay small.
     running = Window.partitionBy(*partition_by).orderBy("_bucket")
@@ -113,11 +132,7 @@ def max_before(
     ranges, gives each range the maximum before it, and a running maximum
     inside each range adds the rest. NULL for the first row.
     """
-    lo, hi = df.agg(F.min(order_by), F.max(order_by)).first()
-    if lo is None:
-        return df.withColumn(name, F.lit(None).cast(df.schema[value].dataType))
-    width = max(1, -(-(hi - lo + 1) // max_buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(order_by) - F.lit(lo)) / F.lit(width)))
+    bucketed = df.withColumn("_bucket", equal_ranges(df, F.col(order_by), max_buckets))
     per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carried"))

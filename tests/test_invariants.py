@@ -16,7 +16,7 @@ from stratum.operators import summary as sm
 from stratum.plans import jobs
 from stratum.plans.joins import salted_join
 from stratum.plans.pipeline import Pipeline
-from stratum.plans.ranking import number_rows, top_k
+from stratum.plans.ranking import equal_ranges, max_before, number_rows, top_k
 from stratum.sources.raw import read_raw_tables
 from stratum.sources.warehouse import Warehouse
 from tests.helpers import AS_OF, RUN_ID
@@ -223,3 +223,22 @@ def test_failure_messages_are_kept_whole(spark):
     with pytest.raises(ValueError):
         Pipeline(wh, AS_OF)._logged("SOURCE_TO_STAGING", fail)
     assert wh.read("etl_control_log").where("status = 'FAILED'").first().error_message.endswith("x" * 9000)
+
+
+def test_a_far_off_id_leaves_no_range_overfull(spark):
+    ids = spark.range(1, 20_001).union(spark.createDataFrame([(9 * 10**18,), (-(10**18),)], "id long"))
+    sizes = ids.groupBy(equal_ranges(ids, F.col("id"), 64).alias("r")).count().collect()
+    assert len(sizes) > 50 and max(r["count"] for r in sizes) < 20_002 / 20
+    numbered = number_rows(ids, ["id"], "k", max_buckets=64).orderBy("id").select("k").collect()
+    assert [r.k for r in numbered] == list(range(1, 20_003))
+
+
+def test_largest_value_before_crosses_ranges(spark):
+    rows = [(i * i, (i * 37) % 101) for i in range(500)]
+    found = max_before(spark.createDataFrame(rows, "id long, v long"), "id", "v", "before", max_buckets=16)
+    before = {r.id: r.before for r in found.collect()}
+    assert before == {i: max((v for _, v in rows[:at]), default=None) for at, (i, _) in enumerate(rows)}
+
+
+def test_numbering_an_empty_table(spark):
+    assert number_rows(spark.range(0), ["id"], "k").count() == 0
