@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratum.entities import ENTITIES
 from stratum.functions import match_key
 from stratum.functions.text import EMAIL
-from stratum.plans.joins import bounded, materialize
+from stratum.plans.joins import MAX_BROADCAST_ROWS, bounded, materialize
 from stratum.plans.ranking import max_before, number_rows, top_k
 
 # Largest number of distinct table names whose latest timestamps are broadcast.
@@ -112,14 +112,20 @@ def score_distribution(ods: dict[str, DataFrame]) -> DataFrame:
 def duplicate_business_keys(staged: dict[str, DataFrame]) -> DataFrame:
     """Business keys held by two or more staged rows, compared trimmed and without case.
 
-    Counted in two aggregations -- first per (key, business values), then per
-    key -- so identical rows collapse map-side and NULLs count as values.
+    Keys are counted first; while the repeated ones are few enough to broadcast, only
+    their rows are compared in full. Those are counted in two aggregations -- first
+    per (key, business values), then per key -- so identical rows collapse map-side
+    and NULLs count as values.
     """
     parts = []
     for name, df in staged.items():
         e = ENTITIES[name]
         cols = e.business_columns
         keyed = df.withColumn("record_key", match_key(e.key)).where(F.col("record_key") != "")
+        repeated = keyed.groupBy("record_key").count().where("count >= 2").select("record_key")
+        repeated, few = bounded(repeated, MAX_BROADCAST_ROWS)
+        if few:
+            keyed = keyed.join(F.broadcast(repeated), "record_key", "left_semi")
         per_value = keyed.groupBy("record_key", *cols).agg(F.count(F.lit(1)).alias("_n"))
         per_key = per_value.groupBy("record_key").agg(
             F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")

@@ -24,6 +24,7 @@ from stratum.operators import runlog as rl
 from stratum.operators import staging as st
 from stratum.operators import star
 from stratum.operators import summary as sm
+from stratum.plans.joins import materialize
 from stratum.plans.pipeline import Pipeline, run_id_for, table_counts
 from stratum.sources.raw import read_raw, read_raw_tables, read_table
 from stratum.sources.warehouse import Warehouse
@@ -453,7 +454,7 @@ def dm_hr_suppliers(
 
 
 def _report_inputs(spark, source_dir, as_of):
-    dc, dp = _dims(spark, source_dir, as_of)
+    dc, dp = map(materialize, _dims(spark, source_dir, as_of))
     fact = star.fact_rows(_ods(spark, source_dir, "transactions", as_of), dc, dp)
     return fact, dc, dp
 
