@@ -1,12 +1,13 @@
 """Command line: run the whole load, or any packaged job.
 
     python -m stratum load --source DIR --warehouse DIR [--as-of ISO] [--run-id ID] [--audit-first]
-    python -m stratum job NAME --source DIR [--output DIR] [--show N]
+    python -m stratum job NAME --source DIR [--warehouse DIR] [--output DIR] [--show N]
     python -m stratum jobs
 
 ``load`` prints the run's quality summary. ``job`` writes the job's result as
 Parquet to ``--output`` (which must not exist yet) when given, otherwise shows
-its first rows.
+its first rows. With ``--warehouse``, reports on stored findings, summaries and the
+stage log read that loaded warehouse and need no ``--source``; jobs that write use it.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--audit-first", action="store_true")
     job = sub.add_parser("job", help="run one packaged job")
     job.add_argument("name")
-    job.add_argument("--source", required=True)
+    job.add_argument("--source")
+    job.add_argument("--warehouse")
     job.add_argument("--output")
     job.add_argument("--show", type=int, default=20)
     sub.add_parser("jobs", help="list the packaged jobs")
@@ -73,7 +75,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.name not in table:
         parser.error(f"unknown job {args.name}; see `python -m stratum jobs`")
-    result = table[args.name](spark, args.source)
+    options = {}
+    if args.warehouse:
+        if "warehouse" not in inspect.signature(table[args.name]).parameters:
+            parser.error(f"job {args.name} uses no warehouse")
+        options["warehouse"] = Warehouse(spark, args.warehouse)
+    elif not args.source:
+        parser.error("a job needs --source or --warehouse")
+    result = table[args.name](spark, args.source, **options)
     if args.output:
         # Never replace what already sits at a user-given path.
         result.write.mode("errorifexists").parquet(args.output)

@@ -362,3 +362,26 @@ def field_issue_rates(findings: DataFrame, summaries: DataFrame) -> DataFrame:
         "staged_rows",
         F.when(F.col("staged_rows") != 0, n / F.col("staged_rows")).alias("flagged_share"),
     )
+
+
+def run_report(findings: DataFrame, summary: DataFrame) -> DataFrame:
+    """One run's issues by type and severity beside each entity's size and quality.
+
+    An entity without findings has one row with 0 issues and no type.
+    """
+    entities = summary.select(
+        "audit_run_id",
+        F.regexp_replace("table_name", "^staging_", "").alias("table_name"),
+        "total_records",
+        "data_quality_percentage",
+    )
+    issues = issues_by_type(findings)
+    return entities.join(issues, ["audit_run_id", "table_name"], "left").select(
+        "audit_run_id",
+        "table_name",
+        "issue_type",
+        "severity_level",
+        F.coalesce("issues", F.lit(0)).alias("issues"),
+        "total_records",
+        "data_quality_percentage",
+    )

@@ -19,13 +19,15 @@ from stratum.entities import ENTITIES
 from stratum.operators import audit as au
 from stratum.operators import cleanse as cl
 from stratum.operators import marts as mt
+from stratum.operators import profile
 from stratum.operators import reports as rp
 from stratum.operators import runlog as rl
 from stratum.operators import staging as st
 from stratum.operators import star
 from stratum.operators import summary as sm
+from stratum.operators import versions
 from stratum.plans.joins import materialize
-from stratum.plans.pipeline import Pipeline, run_id_for, table_counts
+from stratum.plans.pipeline import Pipeline, layer_sizes, run_id_for, table_counts
 from stratum.sources.raw import read_raw, read_raw_tables, read_table
 from stratum.sources.warehouse import Warehouse
 
@@ -240,6 +242,8 @@ def approx_quality_summary(
 # -- jobs that write a warehouse ---------------------------------------------------
 # End of the stage log's period, used to measure how long executions stay open.
 LOG_AS_OF = datetime(2024, 7, 1, 0, 0, 0, tzinfo=timezone.utc)
+# Time of the load that an incremental load builds on.
+EARLIER_LOAD = datetime(2024, 6, 1, tzinfo=timezone.utc)
 
 
 def _pipeline(spark, as_of, run_id=None, warehouse=None) -> Pipeline:
@@ -381,6 +385,45 @@ def rerun_full_load(
     return Pipeline(warehouse, as_of, run_id).run(raw)
 
 
+def incremental_load(
+    spark: SparkSession,
+    source_dir: str,
+    since: datetime = EARLIER_LOAD,
+    as_of: datetime = LOG_AS_OF,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load the rows created before ``since``, then add all others; sizes before and after.
+
+    Rows without a creation time belong to the second load.
+    """
+    raw = read_raw_tables(spark, source_dir)
+    earlier = F.coalesce(F.col("created_timestamp") < st.run_time(since), F.lit(False))
+    first = _pipeline(spark, since, warehouse=warehouse)
+    first.run({name: df.where(earlier) for name, df in raw.items()})
+    before = materialize(layer_sizes(first.wh, first.run_id))
+    second = Pipeline(first.wh, as_of)
+    second.extend({name: df.where(~earlier) for name, df in raw.items()})
+    before = before.select("table_name", F.col("row_count").alias("rows_before"))
+    return (
+        layer_sizes(second.wh, second.run_id)
+        .join(F.broadcast(before), "table_name")
+        .select("table_name", "rows_before", F.col("row_count").alias("rows_after"), "unmatched_rows")
+    )
+
+
+def report_loaded_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load a warehouse; the run's stored issues by type beside each entity's quality."""
+    p = _pipeline(spark, as_of, run_id, warehouse)
+    p.run(read_raw_tables(spark, source_dir))
+    return rp.run_report(p.findings(), p.summary())
+
+
 # -- star schema and marts ------------------------------------------------------------
 def _dims(spark, source_dir, as_of):
     dc = star.dim_customer(_ods(spark, source_dir, "customers", as_of))
@@ -502,41 +545,46 @@ def customer_segmentation(spark: SparkSession, source_dir: str, as_of: datetime
 
 
 # -- reports over stored control tables -------------------------------------------------
-def issues_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def _control(spark, source_dir, table, warehouse=None) -> DataFrame:
+    """A control table of the source folder, or of a loaded warehouse where one is given."""
+    return read_table(spark, source_dir, table) if warehouse is None else warehouse.read(table)
+
+
+def issues_by_type(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored findings per run, entity, issue type and severity."""
-    return rp.issues_by_type(read_table(spark, source_dir, "data_quality_audit"))
+    return rp.issues_by_type(_control(spark, source_dir, "data_quality_audit", warehouse))
 
 
-def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_trend(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored findings per run and entity with the run's first finding time."""
-    return rp.quality_trend(read_table(spark, source_dir, "data_quality_audit"))
+    return rp.quality_trend(_control(spark, source_dir, "data_quality_audit", warehouse))
 
 
-def latest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_summary(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per entity, the summary rows with the latest audit timestamp, ties kept."""
-    return rp.latest_summary(read_table(spark, source_dir, "data_quality_summary"))
+    return rp.latest_summary(_control(spark, source_dir, "data_quality_summary", warehouse))
 
 
-def quality_percentage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_percentage_trend(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each entity's clean percentage across runs and its change."""
-    return rp.quality_percentage_trend(read_table(spark, source_dir, "data_quality_summary"))
+    return rp.quality_percentage_trend(_control(spark, source_dir, "data_quality_summary", warehouse))
 
 
-def worst_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def worst_records(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per entity, the ten records with the most stored findings."""
-    return rp.worst_records(read_table(spark, source_dir, "data_quality_audit"))
+    return rp.worst_records(_control(spark, source_dir, "data_quality_audit", warehouse))
 
 
-def issues_by_field(spark: SparkSession, source_dir: str) -> DataFrame:
+def issues_by_field(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored findings and distinct flagged records per run, entity and field."""
-    return rp.issues_by_field(read_table(spark, source_dir, "data_quality_audit"))
+    return rp.issues_by_field(_control(spark, source_dir, "data_quality_audit", warehouse))
 
 
-def field_issue_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def field_issue_rates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Share of staged rows flagged per stored run, entity and field."""
     return rp.field_issue_rates(
-        read_table(spark, source_dir, "data_quality_audit"),
-        read_table(spark, source_dir, "data_quality_summary"),
+        _control(spark, source_dir, "data_quality_audit", warehouse),
+        _control(spark, source_dir, "data_quality_summary", warehouse),
     )
 
 
@@ -545,16 +593,16 @@ def supplier_quality(spark: SparkSession, source_dir: str, as_of: datetime = DEF
     return rp.supplier_quality(_ods(spark, source_dir, "suppliers", as_of))
 
 
-def issue_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+def issue_churn(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored findings new, persisting and resolved since each entity's previous run."""
-    return rp.issue_churn(read_table(spark, source_dir, "data_quality_audit"))
+    return rp.issue_churn(_control(spark, source_dir, "data_quality_audit", warehouse))
 
 
-def summary_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_reconciliation(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per stored run and entity, the summary's issue counts against the stored findings."""
     return rp.summary_reconciliation(
-        read_table(spark, source_dir, "data_quality_audit"),
-        read_table(spark, source_dir, "data_quality_summary"),
+        _control(spark, source_dir, "data_quality_audit", warehouse),
+        _control(spark, source_dir, "data_quality_summary", warehouse),
     )
 
 
@@ -563,9 +611,11 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.late_arrivals(read_raw(spark, source_dir, "transactions"))
 
 
-def read_audit_run(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+def read_audit_run(
+    spark: SparkSession, source_dir: str, run_id: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stored findings of one run (text comparison), or of all runs."""
-    df = read_table(spark, source_dir, "data_quality_audit")
+    df = _control(spark, source_dir, "data_quality_audit", warehouse)
     if run_id is not None:
         df = df.where(F.col("audit_run_id") == F.lit(run_id))
     return df
@@ -598,24 +648,26 @@ def replace_audit_run(
     )
 
 
-def run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_log(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per stage execution with its final status and times."""
-    return rl.run_log(read_table(spark, source_dir, "etl_control_log"))
+    return rl.run_log(_control(spark, source_dir, "etl_control_log", warehouse))
 
 
-def stalled_executions(spark: SparkSession, source_dir: str, as_of: datetime = LOG_AS_OF) -> DataFrame:
+def stalled_executions(
+    spark: SparkSession, source_dir: str, as_of: datetime = LOG_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Executions that started and never logged completion or failure."""
-    return rl.stalled_executions(read_table(spark, source_dir, "etl_control_log"), as_of)
+    return rl.stalled_executions(_control(spark, source_dir, "etl_control_log", warehouse), as_of)
 
 
-def stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_durations(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per stage, executions by final status and durations of completed ones."""
-    return rl.stage_durations(read_table(spark, source_dir, "etl_control_log"))
+    return rl.stage_durations(_control(spark, source_dir, "etl_control_log", warehouse))
 
 
-def stage_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_throughput(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rows processed per second per stage over completed executions."""
-    return rl.stage_throughput(read_table(spark, source_dir, "etl_control_log"))
+    return rl.stage_throughput(_control(spark, source_dir, "etl_control_log", warehouse))
 
 
 # -- layer reports -------------------------------------------------------------------
@@ -650,3 +702,26 @@ def quarantine_overwide_raw(
             )
     wh = warehouse or Warehouse.in_shared_folder(spark)
     return wh.refresh(hits, "quarantine_raw_values").drop("value")
+
+
+def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, blank, padded and distinct values of every raw text column."""
+    return profile.profile_columns(read_raw_tables(spark, source_dir))
+
+
+def _arrived(spark, source_dir, entity, as_of):
+    return cl.CLEANSERS[entity](versions.by_arrival(_staged(spark, source_dir, entity, as_of)), as_of)
+
+
+def deduplicated_sales(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Finance: each transaction once, in its latest version."""
+    return versions.deduplicated_sales(
+        _arrived(spark, source_dir, "transactions", as_of),
+        _ods(spark, source_dir, "customers", as_of),
+        _ods(spark, source_dir, "products", as_of),
+    )
+
+
+def customer_history(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every version of each customer with the period it was valid."""
+    return versions.customer_history(_arrived(spark, source_dir, "customers", as_of))

@@ -100,6 +100,11 @@ class Pipeline:
     def _layer(self, prefix: str) -> dict[str, DataFrame]:
         return {name: self.wh.read(f"{prefix}_{name}") for name in ENTITIES}
 
+    def _cleanse(self, name: str, staged: DataFrame) -> DataFrame:
+        if name in ("products", "transactions"):
+            return cl.CLEANSERS[name](staged, self.as_of, self.strict)
+        return cl.CLEANSERS[name](staged, self.as_of)
+
     # -- stages -------------------------------------------------------------------
     def source_to_staging(self, raw: dict[str, DataFrame]) -> int:
         def work():
@@ -115,13 +120,7 @@ class Pipeline:
             staged = self._layer("staging")
             total = 0
             for name, e in ENTITIES.items():
-                cleanser = cl.CLEANSERS[name]
-                ods = (
-                    cleanser(staged[name], self.as_of, self.strict)
-                    if name in ("products", "transactions")
-                    else cleanser(staged[name], self.as_of)
-                )
-                total += self.wh.refresh_counted(ods, e.ods_table)[1]
+                total += self.wh.refresh_counted(self._cleanse(name, staged[name]), e.ods_table)[1]
             return total
 
         return self._logged("STAGING_TO_ODS", work)
@@ -195,6 +194,49 @@ class Pipeline:
                 break
         return self.summary()
 
+    def extend(self, new_raw: dict[str, DataFrame]) -> DataFrame:
+        """Add raw rows that no earlier load covered; return the run's summary.
+
+        Only the new rows are staged and cleansed. The audit, dimensions, fact and marts
+        follow from the whole operational store, since new customers and products also
+        complete earlier sales. Repeating a run replaces the rows it added.
+        """
+
+        def added(df: DataFrame, table: str) -> int:
+            self.wh.append_batch(df, table, "run", self.run_id)
+            return self.wh.read_batch(table, "run", self.run_id).count()
+
+        self._logged(
+            "SOURCE_TO_STAGING",
+            lambda: sum(added(st.stage(new_raw[n], e, self.as_of), e.staging_table) for n, e in ENTITIES.items()),
+        )
+        self._logged(
+            "STAGING_TO_ODS",
+            lambda: sum(
+                added(self._cleanse(n, self.wh.read_batch(e.staging_table, "run", self.run_id)), e.ods_table)
+                for n, e in ENTITIES.items()
+            ),
+        )
+        self.populate_dq_audit()
+        self.build_audit_summary()
+        self.load_ods_to_dwh()
+        self.load_dwh_to_dm()
+        return self.summary()
+
+
+def layer_sizes(wh: Warehouse, run_id: str) -> DataFrame:
+    """Rows of every layer table and of one run's findings, and sales without a match."""
+    layers = [t for e in ENTITIES.values() for t in (e.staging_table, e.ods_table)]
+    layers += ["dim_customer", "dim_product", "dm_marketing_customers", "dm_hr_suppliers"]
+    none = F.lit(0).cast("bigint").alias("unmatched_rows")
+    sizes = table_counts(wh, layers).select("*", none)
+    for table in ("fact_sales", "dm_finance_sales"):
+        unmatched = F.count_if(F.col("customer_key").isNull() | F.col("product_key").isNull())
+        sales = wh.read(table).agg(F.count(F.lit(1)).alias("row_count"), unmatched.alias("unmatched_rows"))
+        sizes = sizes.unionByName(sales.withColumn("table_name", F.lit(table)))
+    findings = wh.read_runs("data_quality_audit", run_id).agg(F.count(F.lit(1)).alias("row_count"))
+    return sizes.unionByName(findings.select(F.lit("data_quality_audit").alias("table_name"), "row_count", none))
+
 
 def table_counts(wh: Warehouse, tables: list[str]) -> DataFrame:
     """Row count of each stored table."""

@@ -171,8 +171,8 @@ class Warehouse:
                 made.append(table)
         return made
 
-    def append_batch(self, df: DataFrame, table: str, stream: str, batch_id: int) -> None:
-        """Append one micro-batch; writing the same batch again replaces it.
+    def append_batch(self, df: DataFrame, table: str, stream: str, batch_id: int | str) -> None:
+        """Append one batch of a stream or load; writing the same batch again replaces it.
 
         A later full refresh of the table replaces appended batches as well.
         """
@@ -181,6 +181,10 @@ class Warehouse:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         df.write.mode("overwrite").parquet(f"{self.path(table)}/{stream}-{batch_id}")
 
+    def read_batch(self, table: str, stream: str, batch_id: int | str) -> DataFrame:
+        """Rows that one appended batch holds."""
+        return self.spark.read.schema(self.schemas[table]).parquet(f"{self.path(table)}/{stream}-{batch_id}")
+
     # -- run-partitioned control tables ---------------------------------------
     def replace_run(self, df: DataFrame, table: str, run_id: str) -> int:
         """Overwrite one run's rows of a run-partitioned table, keeping other runs.
