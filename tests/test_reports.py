@@ -117,7 +117,7 @@ def test_field_issue_rates_list_clean_fields(spark):
     assert got == {
         ("1", "age", 1, 4, 0.25), ("1", "city", 0, 4, 0.0), ("2", "age", 0, 0, None),
         ("2", "city", 0, 0, None), ("3", "age", 1, None, None), ("3", "city", 0, None, None),
-    }
+    }
 
 
 def test_quarantine_keeps_the_value(spark, sf001):
