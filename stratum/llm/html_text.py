@@ -37,7 +37,15 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that an opening tag of the same group closes if their end tag is missing.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+CLOSES = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr", "td", "th"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "option": {"option"},
+}
 # Words in class, id and role attributes, by what they usually mark.
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
 OTHER_WORDS = frozenset(
@@ -162,7 +170,7 @@ class Page(HTMLParser):
                 nodes, children[up], order / (children[up] + 1), whole / (whole[up] + 1), whole[up] / (whole[0] + 1),
                 np.log1p(whole[up]), links[up] / (whole[up] + 1), self.marks, good, poor, nearest, kinds,
             ]
-        )
+        )
 
     def choose(self, logits: np.ndarray) -> np.ndarray:
         """Whether each element's own text is in the article, decided from the root down."""
@@ -201,8 +209,12 @@ class Page(HTMLParser):
 
 def compose(rng: random.Random, paragraphs: list[str], phrases: list[str]) -> str:
     """A training page: paragraphs as its article, phrases and other parts around it."""
-    escape = lambda t: t.replace("&", "&amp;").replace("<", "&lt;")
-    some = lambda: escape(rng.choice(phrases))
+
+    def escape(t):
+        return t.replace("&", "&amp;").replace("<", "&lt;")
+
+    def some():
+        return escape(rng.choice(phrases))
 
     def other(kinds: list[str]) -> str:
         kind = rng.choice(kinds)
@@ -222,7 +234,7 @@ def compose(rng: random.Random, paragraphs: list[str], phrases: list[str]) -> st
     tag, mark = rng.choice(
         [("article", ""), ("main", ""), ("article", ' class="post"'), ("div", ' class="post-content"'), ("div", ' id="content"'),
          ("section", ' class="entry"'), ("div", ' class="article-body"'), ("div", ' class="story"'), ("div", "")]
-    )
+    )
     title, *rest = paragraphs
     body = [f"<h1>{escape(title)[:60]}</h1>"] + [f"<p>{escape(p)}</p>" for p in (rest or [title])]
     if rng.random() < 0.3:

@@ -154,7 +154,7 @@ def scan(text: str | None) -> tuple:
     return (
         len(words), len(starts), min(starts, default=None), max(starts, default=None),
         ",".join(sorted(set(base))), ",".join(sorted(labels)), expressions, permissive, score,
-    )
+    )
 
 
 _NAMES = [part.split()[0] for part in RESULT.split(", ")]

@@ -59,7 +59,10 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     for i, (doc_id, s) in enumerate(sets):
         ids = [d for (d, _), p in zip(sets, part) if p == part[i] and d is not None]
         want.append((doc_id, min(ids, default=None), len(s)))
-    key = lambda r: tuple(-1 if x is None else x for x in r)
+
+    def key(r):
+        return tuple(-1 if x is None else x for x in r)
+
     assert sorted(got, key=key) == sorted(want, key=key)
     assert near_duplicates.group_near_duplicates(nothing, like).count() == 0
 
