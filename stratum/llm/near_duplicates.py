@@ -290,15 +290,19 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document left of every group, columns unchanged.
+    """``docs`` with one row left of every group, the one of the smallest id; columns unchanged.
 
-    A row that repeats an id counts as the same document, so one of them stays.
+    Rows are told apart by a stored number, not by their id: different texts stay, also
+    where they share an id or have none.
     """
-    grouped = materialize(group_near_duplicates(docs, like, id_col, text_col))
-    fate = grouped.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    fate, n = materialize_counted(fate.where("not kept or rows > 1").withColumnRenamed("doc_id", "fate_id"))
-    fate = F.broadcast(fate) if n <= MAX_BROADCAST_ROWS else fate
-    same = F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("f.fate_id"))
-    single = docs.alias("d").join(fate.alias("f"), same, "left_anti")
-    repeated = docs.alias("d").join(fate.where("kept").alias("f"), same, "left_semi")
-    return single.unionByName(repeated.dropDuplicates([id_col]))
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    grouped = materialize(group_near_duplicates(rows, like, "_row", text_col))
+    copies = grouped.where("not kept").select(F.col("doc_id").alias("_row"), "component_id")
+    firsts = copies.select(F.col("component_id").alias("_row"), "component_id").distinct()
+    members, n = materialize_counted(copies.unionByName(firsts))
+    members = F.broadcast(members) if n <= MAX_BROADCAST_ROWS else members
+    members = materialize(rows.select("_row", F.col(id_col).alias("id")).join(members, "_row"))
+    best = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"].alias("_row"))
+    dropped = members.select("_row").join(best, "_row", "left_anti")
+    dropped, n = materialize_counted(dropped)
+    return rows.join(F.broadcast(dropped) if n <= MAX_BROADCAST_ROWS else dropped, "_row", "left_anti").drop("_row")

@@ -84,6 +84,14 @@ def test_dropping_duplicates_keeps_one_row_of_each(docs):
     assert texts.count(docs.where("doc_id = 21").first().text) <= 1 and "no id" in texts
 
 
+def test_dropping_duplicates_keeps_different_texts_of_one_id(spark):
+    text = {k: " ".join(f"{k}{i}" for i in range(30)) for k in "abcde"}
+    rows = [(None, text["a"]), (None, text["b"]), (5, text["c"]), (5, text["d"]), (3, text["c"]), (None, text["e"]), (8, text["e"]), (8, text["e"])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame([(*r, 0.0) for r in rows], DOCS))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[i] for i in (0, 1, 3, 4, 6)}
+    assert kept.count() == 5
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
