@@ -32,6 +32,8 @@ ENTER, LEAVE = 2.0, 1.0
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template head title svg iframe object select textarea button".split())
+# Elements that can stand in a head; any other, or text, ends a head that is still open.
+HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -85,6 +87,8 @@ class Page(HTMLParser):
         return j  # line numbers are not needed
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in HEAD_PARTS and self._in_head():
+            self.handle_endtag("head")
         if tag in BLOCKS:
             self.block += 1
             self._close_implied({"p"}, BLOCKS - {"p"})
@@ -113,9 +117,14 @@ class Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._hidden and self.tags[self._open[-1]] != "head":
+        if self._in_head() and data.strip():
+            self.handle_endtag("head")
+        if not self._hidden:
             self.texts.append((self._open[-1], self.block, data))
 
+    def _in_head(self) -> bool:
+        return self.tags[self._open[-1]] == "head"
+
     def _pop(self) -> str:
         tag = self.tags[self._open.pop()]
         self._hidden -= tag in HIDDEN

@@ -209,6 +209,12 @@ def test_main_text_leaves_the_rest(docs):
     assert "cookies" not in text and "Nice post" not in text and empty[:2] == ["", ""]
 
 
+@pytest.mark.parametrize("start", ["<body>", "<body><div>", "<div>", ""])
+def test_text_after_an_unclosed_head_is_visible(start):
+    page = html_text.Page(f"<html><head><title>Title</title><meta charset=utf-8><style>p {{}}</style>{start}Some <b>text</b>")
+    assert "".join(text for _, _, text in page.texts) == "Some text"
+
+
 def test_fixity_locates_damage(spark):
     pages = spark.range(300).selectExpr("id page_id", "concat('http://h/', id) url", "repeat('text ', 50) html")
     records = fixity.warc_records(pages, 3)
