@@ -29,6 +29,10 @@ SEED_WORDS = 3
 RARE_BITS = 24
 # Share of an item's best possible alignment score that marks a passage as a copy.
 MIN_SCORE = 0.5
+# A passage that aligns as well as so many words in a row is a copy, however long the item.
+FRAGMENT_WORDS = 13
+# Words that a passage shares with its item at least; of a shorter item, all but one.
+SHARED_WORDS = 6
 # Items held against the documents at a time.
 BLOCK_ITEMS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -67,14 +71,18 @@ class ItemBlock:
         return np.fromiter((get(w, -1) for w in words), np.int64, len(words))
 
     def choose_seeds(self, counts: np.ndarray, total: int) -> None:
-        """Keep each item's rare seeds, and its rarest quarter in any case."""
+        """Keep each item's rare seeds, and its rarest quarter in any case.
+
+        An item of one seed has no other evidence, so that must be as rare as two.
+        """
         bits = -np.log2((counts + 1) / (total + len(counts) + 1))
         seeds: dict[int, list[tuple[int, int]]] = {}
         for k, (_, words) in enumerate(self.items):
             codes = seed_codes(words)
             rarity = sum(bits[words[i : i + len(codes)]] for i in range(SEED_WORDS))
             enough = np.sort(rarity)[-math.ceil(len(rarity) / 4)]
-            for at in np.flatnonzero(rarity >= min(RARE_BITS, enough)):
+            least = min(RARE_BITS, enough) if len(codes) > 1 else 2 * RARE_BITS
+            for at in np.flatnonzero(rarity >= least):
                 seeds.setdefault(int(codes[at]), []).append((k, int(at)))
         self.codes = np.array(sorted(seeds), np.uint64)
         self.places = [seeds[int(c)] for c in self.codes]
@@ -113,6 +121,17 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int, int]:
     return best, j, last, matched
 
 
+def is_copy(item_length: int, score: int, matched: int) -> bool:
+    """Whether an alignment is evidence of a copy: a long fragment, or most of the item.
+
+    A single seed, or half of a short item, also occurs in texts that never saw the item.
+    """
+    if score >= MATCH * FRAGMENT_WORDS:
+        return True
+    needed = min(item_length, max(SEED_WORDS + 1, min(item_length - 1, SHARED_WORDS)))
+    return score >= MIN_SCORE * MATCH * item_length and matched >= needed
+
+
 def find_copies(block: ItemBlock, numbers: np.ndarray) -> list[tuple[int, float, int, int, int]]:
     """Best alignment of every item found in one document: item, score, first, last, matched."""
     codes = seed_codes(numbers)
@@ -141,11 +160,11 @@ def find_copies(block: ItemBlock, numbers: np.ndarray) -> list[tuple[int, float,
                 continue  # the same stretch of text
             a, b = max(low - slack, 0), here + len(words) + slack
             score, first, last, matched = align(words, numbers[a:b])
-            candidate = (score / (MATCH * len(words)), a + first, a + last, matched)
+            candidate = (score, a + first, a + last, matched)
             best = candidate if best is None or candidate[0] > best[0] else best
             low = after
-        if best[0] >= MIN_SCORE:
-            found.append((item_id, *best))
+        if is_copy(len(words), best[0], best[3]):
+            found.append((item_id, best[0] / (MATCH * len(words)), *best[1:]))
     return found
 
 
@@ -174,7 +193,8 @@ def find_contamination(
 
     ``items`` has item_id and text. Returns doc_id, item_id, score (share of the best
     possible alignment), the document's first and last word of the passage, and the
-    number of words shared. Items of fewer than three words are too short to
+    number of words shared. A fragment of a long item is reported as well, with its low
+    score. Items of fewer than three words, and of three common ones, are too short to
     recognise; null texts match nothing; repeated rows each report.
     """
     texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))

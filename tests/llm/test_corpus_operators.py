@@ -174,6 +174,21 @@ def test_decontamination_finds_edited_passages(spark, docs):
     assert decontamination.drop_contaminated(corpus, items).count() == corpus.count() - 2
 
 
+def test_passages_are_judged_by_their_own_evidence(spark):
+    long_item = [f"passage{i}" for i in range(250)]
+    short_item = "where did the heron nest"
+    texts = [
+        "some words " * 20 + " ".join(long_item[70:170]) + " more words" * 20,
+        "some words " * 20 + " ".join(long_item[70:76]) + " more words" * 20,
+        "in the marsh, the heron nest was empty",
+        f"they asked: {short_item}?",
+    ]
+    corpus = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], DOCS)
+    items = spark.createDataFrame([(1, " ".join(long_item)), (2, short_item), (3, "the heron nest")], "item_id long, text string")
+    found = decontamination.find_contamination(corpus, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.shared_words) for r in found) == [(0, 1, 100), (3, 2, 5)]
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(2)
     words = ["".join(rng.choices("aeilnorst", k=rng.randint(2, 8))) for _ in range(3000)]
