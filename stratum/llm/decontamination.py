@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.plans.joins import MAX_BROADCAST_ROWS, materialize_counted
+from stratum.plans.joins import MAX_BROADCAST_ROWS, materialize, materialize_counted
 
 SEED_WORDS = 3
 # A seed is rare if its words meet by chance less often than once in 2**RARE_BITS places.
@@ -229,8 +229,12 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a copy of a test item, columns unchanged."""
-    leaks = find_contamination(docs, items, id_col, text_col).select(F.col("doc_id").alias("leak_id")).distinct()
+    """``docs`` without the rows that hold a copy of a test item, columns unchanged.
+
+    Rows are told apart by a stored number, not by ``id_col``: clean texts stay where a
+    contaminated one has the same id or none has any.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    leaks = find_contamination(rows, items, "_row", text_col).select(F.col("doc_id").alias("_row")).distinct()
     leaks, n = materialize_counted(leaks)
-    leaks = F.broadcast(leaks) if n <= MAX_BROADCAST_ROWS else leaks
-    return docs.join(leaks, docs[id_col].eqNullSafe(leaks["leak_id"]), "left_anti")
+    return rows.join(F.broadcast(leaks) if n <= MAX_BROADCAST_ROWS else leaks, "_row", "left_anti").drop("_row")

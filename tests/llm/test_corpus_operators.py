@@ -174,6 +174,15 @@ def test_decontamination_finds_edited_passages(spark, docs):
     assert decontamination.drop_contaminated(corpus, items).count() == corpus.count() - 2
 
 
+def test_dropping_contaminated_rows_keeps_clean_texts_of_the_same_id(spark):
+    item = " ".join(f"item{i}" for i in range(20))
+    rows = [(None, item), (None, "clean"), (None, None), (4, f"before {item}"), (4, "clean too"), (5, "other")]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(spark.createDataFrame([(*r, 0.0) for r in rows], DOCS), items)
+    assert kept.columns == ["doc_id", "text", "score"]
+    assert sorted(str(r.text) for r in kept.collect()) == ["None", "clean", "clean too", "other"]
+
+
 def test_passages_are_judged_by_their_own_evidence(spark):
     long_item = [f"passage{i}" for i in range(250)]
     short_item = "where did the heron nest"
