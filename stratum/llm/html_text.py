@@ -108,6 +108,8 @@ class Page(HTMLParser):
         if tag not in VOID:
             self._open.append(len(self.tags) - 1)
             self._hidden += tag in HIDDEN
+        elif tag == "br":
+            self.handle_data(" ")
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -210,8 +212,6 @@ class Page(HTMLParser):
         for element, block, text in self.texts:
             if chosen[element]:
                 blocks.setdefault(block, []).append(text)
-            elif self.tags[element] == "br":
-                blocks.setdefault(block, []).append(" ")
         joined = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n\n".join(b for b in joined if b)
 

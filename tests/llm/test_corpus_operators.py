@@ -239,6 +239,11 @@ def test_text_after_an_unclosed_head_is_visible(start):
     assert "".join(text for _, _, text in page.texts) == "Some text"
 
 
+def test_line_breaks_part_words():
+    page = html_text.Page("<html><body><p>one<br>two<br/>three <b>fo</b>ur</p></body></html>")
+    assert page.text(np.ones(len(page.tags), bool)) == "one two three four"
+
+
 def test_fixity_locates_damage(spark):
     pages = spark.range(300).selectExpr("id page_id", "concat('http://h/', id) url", "repeat('text ', 50) html")
     records = fixity.warc_records(pages, 3)
