@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.text import MAX_CACHED_WORDS
+from stratum.llm.text import BoundedCache
 from stratum.plans.joins import MAX_BROADCAST_ROWS, materialize, materialize_counted
 
 SEQUENCE_TOKENS = 2048
@@ -41,7 +40,7 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in seen} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class PieceIds(dict):
+class PieceIds(BoundedCache):
     """Token ids (little-endian bytes) of the pieces of texts between spaces.
 
     A byte-level BPE tokenizer never merges across a space or line break that is
@@ -58,28 +57,29 @@ class PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         if not piece or not _visible(piece[0]):
             raise ValueError("the piece does not start with a visible character")
-        head, line_break, tail = piece.partition("\n")
-        if line_break and tail and _visible(head[-1]) and _visible(tail[0]):
-            return self[head] + self._alone["\n"] + self._bare[tail]
+        head, *lines = piece.split("\n")
+        if lines and all(part and _visible(part[0]) and _visible(part[-1]) for part in (head, *lines)):
+            return self._alone["\n"].join([self[head], *map(self._bare.__getitem__, lines)])
         if piece.isalpha():
             ids = self._word(self._lead + piece)
         elif piece[-1] in self._alone and piece[:-1].isalpha():
             ids = self[piece[:-1]] + self._alone[piece[-1]]
         else:
             ids = self._encode(self._lead + piece)
-        if len(self) < MAX_CACHED_WORDS:
-            self[piece] = ids
+        self.keep(piece, ids)
         return ids
 
 
 class TextIds:
     """Token ids of whole texts; texts with unusual spacing are encoded in one go."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, specials_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [] if specials_as_text else [token.content for token in added]
         self._model = self._tokenizer.model
         self._letters = byte_letters()
         self._first = PieceIds(self._encode, self._word, "")
@@ -96,6 +96,8 @@ class TextIds:
     def of(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(special in text for special in self._specials):
+            return self._encode(text)
         first, *rest = text.split(" ")
         try:
             return self._first[first] + b"".join(map(self._next.__getitem__, rest))
@@ -103,12 +105,6 @@ class TextIds:
             return self._encode(text)
 
 
-@lru_cache(maxsize=1)
-def text_ids(path: str) -> TextIds:
-    """One tokenizer with its cache per worker process."""
-    return TextIds(path)
-
-
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Place on the Hilbert curve of integer points, one per row, below ``2**bits``."""
     x = points.astype(np.int64).T.copy()
@@ -147,11 +143,13 @@ def curve_keys(vectors: np.ndarray) -> np.ndarray:
     return hilbert_key(np.minimum(spread * (1 << BITS), (1 << BITS) - 1))
 
 
-def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def tokenize(
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", specials_as_text: bool = False
+) -> DataFrame:
     """Per document: doc_id, curve_key, doc_tokens and ids (little-endian 32-bit, with the end id)."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = text_ids(tokenizer)
+        pieces = TextIds(tokenizer, specials_as_text)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -200,6 +198,7 @@ def pack_documents(
     length: int = SEQUENCE_TOKENS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Pack all documents into sequences of ``length`` tokens without padding between them.
 
@@ -207,10 +206,11 @@ def pack_documents(
     ``$TOKENIZER_DIR``. Returns one row per piece of a document in a sequence: doc_id,
     start (tokens of the document before it), length, ids, doc_tokens, sequence_id and
     offset. Every token lies in exactly one piece. A null or empty text is its end id
-    alone; repeated rows are packed each on its own.
+    alone; repeated rows are packed each on its own. Strings of special tokens inside a
+    text become these tokens, unless ``specials_as_text`` keeps them ordinary text.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = tokenize(docs, tokenizer, id_col, text_col).withColumn("row_id", F.monotonically_increasing_id())
+    encoded = tokenize(docs, tokenizer, id_col, text_col, specials_as_text).withColumn("row_id", F.monotonically_increasing_id())
     stored = materialize(encoded)
     light = stored.select("row_id", "curve_key", "doc_tokens")
     starts, n = materialize_counted(stream_starts(light, ["curve_key", "row_id"], "doc_tokens").select("row_id", "stream_start"))

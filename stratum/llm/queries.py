@@ -14,10 +14,12 @@ from stratum.llm import (
     decontamination,
     html_text,
     licenses,
+    manifest,
     near_duplicates,
     packing,
     quality,
     sharding,
+    token_counts,
     toxicity,
 )
 
@@ -102,3 +104,29 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Digests of what the training windows of all conversations hold."""
     return chat.conversation_digests(chat.format_conversations(conversations))
+
+
+def token_counts_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds a context of 2048."""
+    return token_counts.count_tokens(read(spark, source_dir, "documents"))
+
+
+def proven_documents(docs: DataFrame) -> DataFrame:
+    """Merkle proof of every document as it was (``text``), checked against ``text_now``."""
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = docs.select(
+        "doc_id",
+        "source",
+        manifest.row_digest(*values, F.col("text")).alias("leaf"),
+        manifest.row_digest(*values, F.col("text_now")).alias("leaf_now"),
+    )
+    made = manifest.build_manifest(rows, digest="leaf", order="doc_id", group="source")
+    checked = manifest.prove(made).select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        F.lit(made.root).alias("root"),
+        F.sha2(manifest.siblings(), 256).alias("proof_sha256"),
+        manifest.fold(F.col("row.leaf_now")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -8,8 +8,12 @@ import numpy as np
 import pandas as pd
 import xxhash
 
-# Entries that a word cache holds at most, so workers stay small.
-MAX_CACHED_WORDS = 600_000
+# Bytes that one cache of words holds at most, so workers stay small.
+MAX_CACHE_BYTES = 24 << 20
+# Longer pieces of text seldom come back and are never kept.
+MAX_CACHED_LENGTH = 40
+# What an entry takes besides the characters of its key.
+_ENTRY_BYTES = 160
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -17,13 +21,25 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
-class WordHashes(dict):
+class BoundedCache(dict):
+    """A dictionary of computed values that stops growing at ``MAX_CACHE_BYTES``."""
+
+    def __init__(self):
+        super().__init__()
+        self._room = MAX_CACHE_BYTES
+
+    def keep(self, piece: str | bytes, value: object) -> None:
+        if len(piece) <= MAX_CACHED_LENGTH and self._room > 0:
+            self._room -= _ENTRY_BYTES + len(piece)
+            self[piece] = value
+
+
+class WordHashes(BoundedCache):
     """Word to 64-bit hash, computed once per distinct word."""
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < MAX_CACHED_WORDS:
-            self[word] = value
+        self.keep(word, value)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

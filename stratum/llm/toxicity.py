@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.text import MAX_CACHED_WORDS, words_of
+from stratum.llm.text import BoundedCache, words_of
 
 # Labelled documents used for fitting, at most, and characters read of all of them together.
 FIT_DOCUMENTS = 16_000
@@ -47,7 +47,7 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
-class WindowKinds(dict):
+class WindowKinds(BoundedCache):
     """Word to the kind of its window: 0, or a cell of (bytes saved, bytes left)."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
@@ -73,8 +73,7 @@ class WindowKinds(dict):
         saved = min(len(self._ordinary(window)) - with_toxic, _SAVED)
         left = min(max(with_toxic - self._floor, 0), _LEFT - 1)
         kind = 1 + (saved - 1) * _LEFT + left if saved > 0 else 0
-        if len(self) < MAX_CACHED_WORDS:
-            self[word] = kind
+        self.keep(word, kind)
         return kind
 
     def features(self, text: str | None) -> np.ndarray:
