@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.plans.joins import MAX_BROADCAST_ROWS, materialize, materialize_counted
+from stratum.llm.text import stored_with_row_ids
+from stratum.plans.joins import MAX_BROADCAST_ROWS, materialize_counted
 
 SEED_WORDS = 3
 # A seed is rare if its words meet by chance less often than once in 2**RARE_BITS places.
@@ -234,7 +235,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     Rows are told apart by a stored number, not by ``id_col``: clean texts stay where a
     contaminated one has the same id or none has any.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    leaks = find_contamination(rows, items, "_row", text_col).select(F.col("doc_id").alias("_row")).distinct()
+    rows, row = stored_with_row_ids(docs)
+    leaks = find_contamination(rows, items, row, text_col).select(F.col("doc_id").alias(row)).distinct()
     leaks, n = materialize_counted(leaks)
-    return rows.join(F.broadcast(leaks) if n <= MAX_BROADCAST_ROWS else leaks, "_row", "left_anti").drop("_row")
+    return rows.join(F.broadcast(leaks) if n <= MAX_BROADCAST_ROWS else leaks, row, "left_anti").drop(row)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,6 +27,7 @@ from stratum.llm.boosting import Boosted, boost
 
 # Pages whose texts the training layouts are composed of, and layouts per page.
 FIT_PAGES = 300
+FIT_LENGTH = 200_000
 LAYOUTS = 3
 # What it costs to enter and to leave the article, in weighted log-odds.
 ENTER, LEAVE = 2.0, 1.0
@@ -73,12 +75,15 @@ _KINDS = (
 class Page(HTMLParser):
     """A page as parallel lists of elements, and its visible text in blocks."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, labelled: bool = False):
+        """``labelled`` pages mark the article for training; other pages may use any attribute."""
         super().__init__(convert_charrefs=True)
+        self._labelled = labelled
         self.tags, self.parents, self.marks, self.labels = ["#root"], [-1], [(0, 0)], [0]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.block = 0
         self._open = [0]
+        self._open_tags: Counter[str] = Counter()
         self._hidden = 0
         self.feed(html)
         self.close()
@@ -99,14 +104,15 @@ class Page(HTMLParser):
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 found += _TOKEN.findall(value.lower())
-            elif name == "data-article":
-                label = int(value or 0)
+            elif self._labelled and name == "data-article":
+                label = int(value)
         self.tags.append(tag)
         self.parents.append(self._open[-1])
         self.marks.append((sum(w in ARTICLE_WORDS for w in found), sum(w in OTHER_WORDS for w in found)))
         self.labels.append(label)
         if tag not in VOID:
             self._open.append(len(self.tags) - 1)
+            self._open_tags[tag] += 1
             self._hidden += tag in HIDDEN
         elif tag == "br":
             self.handle_data(" ")
@@ -114,7 +120,7 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.block += 1
-        if any(self.tags[i] == tag for i in self._open[1:]):
+        if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
 
@@ -129,10 +135,13 @@ class Page(HTMLParser):
 
     def _pop(self) -> str:
         tag = self.tags[self._open.pop()]
+        self._open_tags[tag] -= 1
         self._hidden -= tag in HIDDEN
         return tag
 
     def _close_implied(self, closed: set[str], barriers: frozenset[str] | set[str]) -> None:
+        if not any(self._open_tags[tag] for tag in closed):
+            return
         for at in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[at]]
             if tag in closed:
@@ -270,15 +279,19 @@ def fit(pages: list[str], seed: int = 3) -> Boosted:
     rows, labels = [], []
     for paragraphs in [p for p in long_texts if p] or [["A short text, for lack of any other."]]:
         for _ in range(LAYOUTS):
-            page = Page(compose(rng, paragraphs[: rng.randint(1, 12)], phrases))
+            page = Page(compose(rng, paragraphs[: rng.randint(1, 12)], phrases), labelled=True)
             rows.append(page.features())
             labels += page.labels
     return boost(np.concatenate(rows), np.array(labels, float))
 
 
 def fit_on(pages: DataFrame, max_pages: int = FIT_PAGES) -> Boosted:
-    """Fit on the texts of at most ``max_pages`` pages."""
-    rows = pages.where("html is not null").select("html").limit(max_pages).toLocalIterator()
+    """Fit on the texts of at most ``max_pages`` pages, chosen by a hash of the page.
+
+    Pages above ``FIT_LENGTH`` characters are not used for fitting.
+    """
+    known = pages.where(F.length("html") <= FIT_LENGTH).select("html")
+    rows = known.orderBy(F.xxhash64("html"), "html").limit(max_pages).toLocalIterator()
     return fit(sorted(r.html for r in rows))
 
 

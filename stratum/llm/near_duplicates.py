@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
-from stratum.llm.text import WordHashes, shingles, words_of
+from stratum.llm.text import WordHashes, shingles, stored_with_row_ids, words_of
 from stratum.plans.joins import MAX_BROADCAST_ROWS, materialize, materialize_counted
 
 
@@ -295,14 +295,14 @@ def drop_near_duplicates(
     Rows are told apart by a stored number, not by their id: different texts stay, also
     where they share an id or have none.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    grouped = materialize(group_near_duplicates(rows, like, "_row", text_col))
-    copies = grouped.where("not kept").select(F.col("doc_id").alias("_row"), "component_id")
-    firsts = copies.select(F.col("component_id").alias("_row"), "component_id").distinct()
+    rows, row = stored_with_row_ids(docs)
+    grouped = materialize(group_near_duplicates(rows, like, row, text_col))
+    copies = grouped.where("not kept").select(F.col("doc_id").alias(row), "component_id")
+    firsts = copies.select(F.col("component_id").alias(row), "component_id").distinct()
     members, n = materialize_counted(copies.unionByName(firsts))
     members = F.broadcast(members) if n <= MAX_BROADCAST_ROWS else members
-    members = materialize(rows.select("_row", F.col(id_col).alias("id")).join(members, "_row"))
-    best = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"].alias("_row"))
-    dropped = members.select("_row").join(best, "_row", "left_anti")
+    members = materialize(rows.select(row, F.col(id_col).alias("id")).join(members, row))
+    best = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", row))[row].alias(row))
+    dropped = members.select(row).join(best, row, "left_anti")
     dropped, n = materialize_counted(dropped)
-    return rows.join(F.broadcast(dropped) if n <= MAX_BROADCAST_ROWS else dropped, "_row", "left_anti").drop("_row")
+    return rows.join(F.broadcast(dropped) if n <= MAX_BROADCAST_ROWS else dropped, row, "left_anti").drop(row)

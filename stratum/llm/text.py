@@ -7,6 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stratum.plans.joins import materialize
 
 # Bytes that one cache of words holds at most, so workers stay small.
 MAX_CACHE_BYTES = 24 << 20
@@ -62,3 +66,11 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
 def text_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Batches with at least one row."""
     return (b for b in batches if len(b))
+
+
+def stored_with_row_ids(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` stored with a number for each row, and the new column's name, which ``df`` did not use."""
+    name = "_row"
+    while name.lower() in map(str.lower, df.columns):
+        name = f"_{name}"
+    return materialize(df.withColumn(name, F.monotonically_increasing_id())), name

@@ -84,6 +84,13 @@ def test_dropping_duplicates_keeps_one_row_of_each(docs):
     assert texts.count(docs.where("doc_id = 21").first().text) <= 1 and "no id" in texts
 
 
+def test_dropping_rows_keeps_columns_of_any_name(docs):
+    named = docs.withColumn("_row", F.lit("kept"))
+    items = docs.sparkSession.createDataFrame([(1, "an item that no text holds")], "item_id long, text string")
+    for kept in (near_duplicates.drop_near_duplicates(named), decontamination.drop_contaminated(named, items)):
+        assert kept.columns == named.columns and {r[0] for r in kept.select("_row").distinct().collect()} == {"kept"}
+
+
 def test_dropping_duplicates_keeps_different_texts_of_one_id(spark):
     text = {k: " ".join(f"{k}{i}" for i in range(30)) for k in "abcde"}
     rows = [(None, text["a"]), (None, text["b"]), (5, text["c"]), (5, text["d"]), (3, text["c"]), (None, text["e"]), (8, text["e"]), (8, text["e"])]
@@ -111,6 +118,20 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packing_takes_word_lists_and_special_strings(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, tokenizer = Tokenizer.from_file(path), packing.TextIds(path)
+    plain.encode_special_tokens = True
+    texts = ["\n".join(f"word{i % 70}" for i in range(50_000)), "one\n\ntwo\nthree", "a<|endoftext|>b c", "line\n"]
+    usual = Tokenizer.from_file(path)
+    for text in texts:
+        assert tokenizer.of(text) == np.array(usual.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    kept = packing.TextIds(path, specials_as_text=True).of(texts[2])
+    assert kept == np.array(plain.encode(texts[2], add_special_tokens=False).ids, "<u4").tobytes() != tokenizer.of(texts[2])
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = packing.hilbert_key(grid, bits=3)
@@ -239,6 +260,25 @@ def test_text_after_an_unclosed_head_is_visible(start):
     assert "".join(text for _, _, text in page.texts) == "Some text"
 
 
+def test_pages_may_use_the_training_attribute():
+    page = html_text.Page('<body><div data-article="true">Text</div><div data-article>More</div>')
+    assert "".join(text for _, _, text in page.texts) == "TextMore"
+
+
+def test_unclosed_tags_take_linear_time():
+    page = html_text.Page("<b></i>" * 150_000 + "end")
+    assert len(page.tags) == 150_001
+
+
+def test_main_text_model_does_not_depend_on_the_order_of_pages(spark):
+    texts = [f"<p>Page {i} says something that is long enough to be an article.</p>" for i in range(30)]
+    pages = [(i, f"<body>{t * 3}</body>") for i, t in enumerate(texts)]
+    one = spark.createDataFrame(pages, "page_id long, html string").repartition(1)
+    other = spark.createDataFrame(pages[::-1], "page_id long, html string").repartition(7)
+    sample = [html for _, html in pages]
+    assert html_text.extract(sample, html_text.fit_on(one, 12)) == html_text.extract(sample, html_text.fit_on(other, 12))
+
+
 def test_line_breaks_part_words():
     page = html_text.Page("<html><body><p>one<br>two<br/>three <b>fo</b>ur</p></body></html>")
     assert page.text(np.ones(len(page.tags), bool)) == "one two three four"
