@@ -10,9 +10,8 @@ Field rules
     Rules are declared as data (:class:`FieldRule`). The audit joins each
     entity's staged and ODS rows once and evaluates all of that entity's rules
     on the joined pair in one projection; findings are produced with a single
-    ``explode`` of the fired rules, so 13 rules cost 4 joins, not 13. Keys that
-    hold a large share of rows are split off and paired in collapsed, salted
-    form (see :func:`audit_pairs`).
+    ``explode`` of the fired rules, so 13 rules cost 4 joins, not 13. Keys with
+    very many pairs are joined tile by tile (see :func:`audit_pairs`).
 
 Referential rules
     A staged transaction whose customer (or product) key matches no ODS key is
@@ -27,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -46,19 +46,17 @@ from stratum.functions import (
 )
 from stratum.operators.staging import run_time
 from stratum.plans.joins import (
-    HOT_SHARE_INVERSE,
     MAX_BROADCAST_ROWS,
-    MIN_HOT_ROWS,
-    SALT_BUCKETS,
+    MAX_PLAIN_PAIRS,
+    TILE_ROWS,
     bounded,
-    hot_keys,
+    heavy_pairs,
     salted_join,
     split_by_keys,
+    tiled_join,
 )
 
 PROCESS_NAME = "STAGING_TO_ODS"
-# Largest number of identical staged rows expanded together in one task.
-COPIES_PER_CHUNK = 10_000
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 
 Expr = Callable[[Column, Column], Column]
@@ -277,35 +275,19 @@ def _fired(rules: list[FieldRule]) -> Column:
     )
 
 
-def _in_chunks(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """Equal rows counted in ``name``, in chunks of at most ``COPIES_PER_CHUNK`` copies."""
-    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_total"))
-    last = F.floor((F.col("_total") - 1) / COPIES_PER_CHUNK).cast("int")
-    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), last)))
-    size = F.least(F.lit(COPIES_PER_CHUNK), F.col("_total") - F.col("_chunk") * COPIES_PER_CHUNK)
-    return chunks.withColumn(name, size).drop("_total")
-
-
 def audit_pairs(
     staged: DataFrame,
     ods: DataFrame,
     rules: list[FieldRule],
     run_id: str,
-    hot_share_inverse: int = HOT_SHARE_INVERSE,
-    salt_buckets: int = SALT_BUCKETS,
-    min_hot_rows: int = MIN_HOT_ROWS,
+    max_plain_pairs: int = MAX_PLAIN_PAIRS,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Findings of field ``rules`` of one entity over its staged/ODS pairs.
 
-    Keys are split by volume first. Ordinary keys take a plain equi-join.
-    Hot keys (more than 1/hot_share_inverse of the staged rows and more than
-    ``min_hot_rows`` rows; at most hot_share_inverse of them) are handled
-    without enumerating rows: identical rows on each side
-    collapse into one row with a count (a map-side combined aggregation), the
-    collapsed staged rows are salted over ``salt_buckets`` tasks against a
-    replicated copy of the collapsed ODS rows, and each fired finding is
-    repeated by the product of the two counts -- the n*m pairs the audit
-    defines, emitted only where a rule fires.
+    Most keys take a plain equi-join. Keys with more than ``max_plain_pairs`` pairs are
+    joined tile by tile: equal rows are compared once, and a finding is repeated for the
+    rows it stands for only after the tiles have been spread over the tasks.
     """
     entity = ENTITIES[rules[0].entity]
     fields = sorted({r.field for r in rules})
@@ -315,36 +297,18 @@ def audit_pairs(
         *[F.col(f).alias(f"s_{f}") for f in fields],
     )
     o = ods.select(match_key(entity.key).alias("_k"), *[F.col(f).alias(f"o_{f}") for f in fields])
-    hot, n_hot = hot_keys(s, "_k", hot_share_inverse, min_hot_rows)
-    hot_ods, n_hot_ods = hot_keys(o, "_k", hot_share_inverse, min_hot_rows)
-    if n_hot_ods:
-        hot, n_hot = hot.unionByName(hot_ods).distinct(), n_hot + n_hot_ods
-    if n_hot == 0:
-        plain = s.join(o, "_k", "inner").select("record_id", F.explode(_fired(rules)).alias("f"))
-        return plain.select(*_finding_columns(run_id, entity.name))
-    s_hot, s_cold = split_by_keys(s, hot, "_k")
-    o_hot, o_cold = split_by_keys(o, hot, "_k")
-
-    cold = s_cold.join(o_cold, "_k", "inner").select("record_id", F.explode(_fired(rules)).alias("f"))
-
-    s_cols = ["_k", "record_id", *[f"s_{f}" for f in fields]]
-    o_cols = ["_k", *[f"o_{f}" for f in fields]]
-    # Collapsed rows of both sides are cut into chunks of at most COPIES_PER_CHUNK
-    # copies. Staged chunks are salted one by one, so even one combination with a
-    # huge count expands its findings over many tasks.
-    s_agg = _in_chunks(s_hot, s_cols, "_ns")
-    s_agg = s_agg.withColumn("_salt", F.pmod(F.xxhash64(*s_cols, "_chunk"), F.lit(salt_buckets)).cast("int"))
-    o_agg = _in_chunks(o_hot, o_cols, "_no").drop("_chunk").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    )
-    hot_pairs = s_agg.join(o_agg, ["_k", "_salt"], "inner").select(
-        "record_id", F.explode(_fired(rules)).alias("f"), "_ns", "_no"
-    )
-    # One side after the other: no array is longer than a chunk.
-    per_staged = hot_pairs.select("record_id", "f", "_no", F.explode(F.sequence(F.lit(1), F.col("_ns"))).alias("_s"))
-    hot_rows = per_staged.select("record_id", "f", F.explode(F.sequence(F.lit(1), F.col("_no"))).alias("_o")).drop("_o")
-
-    return cold.unionByName(hot_rows).select(*_finding_columns(run_id, entity.name))
+    heavy, n_heavy, n_pairs = heavy_pairs(s, o, "_k", max_plain_pairs)
+    fired = F.explode(_fired(rules)).alias("f")
+    if n_heavy == 0:
+        return s.join(o, "_k", "inner").select("record_id", fired).select(*_finding_columns(run_id, entity.name))
+    s_heavy, s_light = split_by_keys(s, heavy, n_heavy, "_k")
+    o_heavy, o_light = split_by_keys(o, heavy, n_heavy, "_k")
+    light = s_light.join(o_light, "_k", "inner").select("record_id", fired)
+    found = tiled_join(s_heavy, o_heavy, "_k", heavy, n_pairs, tile_rows).select("record_id", fired, "_left", "_right")
+    # One side after the other: no array is longer than a tile.
+    per_staged = found.select("record_id", "f", "_right", F.explode(F.sequence(F.lit(1), F.col("_left"))).alias("_s"))
+    each = per_staged.select("record_id", "f", F.explode(F.sequence(F.lit(1), F.col("_right"))).alias("_o"))
+    return light.unionByName(each.drop("_o")).select(*_finding_columns(run_id, entity.name))
 
 
 def audit_field(staged: DataFrame, ods: DataFrame, rule_name: str, run_id: str) -> DataFrame:
@@ -352,52 +316,69 @@ def audit_field(staged: DataFrame, ods: DataFrame, rule_name: str, run_id: str)
     return audit_pairs(staged, ods, [RULES_BY_NAME[rule_name]], run_id)
 
 
-def audit_orphans(
+@dataclass(frozen=True)
+class Reference:
+    """A column of the transactions that names a row of another entity."""
+
+    field: str
+    not_found: str
+
+
+CUSTOMER = Reference("customer_id", "NOT_FOUND_IN_ODS_CUSTOMERS")
+PRODUCT = Reference("product_id", "NOT_FOUND_IN_ODS_PRODUCTS")
+
+
+def unknown_references(
     staged_tx: DataFrame,
-    ods_ref: DataFrame,
-    field_name: str,
-    ref_key: str,
-    not_found: str,
+    known: dict[Reference, DataFrame],
     run_id: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Staged transactions whose ``field_name`` matches no ``ref_key`` of ``ods_ref``."""
-    k = match_key(field_name)
-    ref_keys = ods_ref.select(match_key(ref_key).alias("_k")).distinct()
-    used_keys = (
-        staged_tx.select(k.alias("_k")).where(F.col("_k").isNotNull() & (F.col("_k") != "")).distinct()
-    )
-    unmatched, fits = bounded(used_keys.join(ref_keys, "_k", "left_anti"), max_broadcast_rows)
-    keyed = staged_tx.withColumn("_k", k)
-    blank = keyed.where(F.col("_k").isNull() | (F.col("_k") == ""))
-    if fits:
-        flagged = keyed.join(F.broadcast(unmatched), "_k", "left_semi")
-    else:
-        flagged = salted_join(keyed, unmatched, "_k", "left_semi", salt_from=["id"])
-    rows = blank.unionByName(flagged)
-    return rows.select(
-        F.lit(run_id).alias("audit_run_id"),
-        F.lit("transactions").alias("table_name"),
-        trim_spaces("transaction_id").alias("record_id"),
-        F.lit(field_name).alias("field_name"),
-        F.lit("REFERENTIAL_MISMATCH").alias("issue_type"),
-        F.col(field_name).alias("original_value"),
-        F.lit(not_found).alias("cleaned_value"),
-        F.lit("CRITICAL").alias("severity_level"),
-        F.lit(PROCESS_NAME).alias("process_name"),
-    )
+    """Findings for staged transactions whose references match no key of their ODS table.
+
+    ``known`` maps each reference to the ODS rows it may name. The transactions are read
+    twice, however many references are checked: once for the distinct keys they use, and
+    once to flag those with an unknown or blank key.
+    """
+    refs = list(known)
+    used = [F.struct(F.lit(r.field).alias("field"), match_key(r.field).alias("_k")) for r in refs]
+    used_keys = staged_tx.select(F.inline(F.array(*used))).where("_k != ''").distinct()
+    keys = [ods.select(F.lit(r.field).alias("field"), match_key(r.field).alias("_k")) for r, ods in known.items()]
+    unknown, fits = bounded(used_keys.join(reduce(DataFrame.unionByName, keys), ["field", "_k"], "left_anti"), max_broadcast_rows)
+
+    rows = staged_tx.select("id", "transaction_id", *[r.field for r in refs])
+    for r in refs:
+        of_field = unknown.where(F.col("field") == r.field).select("_k", F.lit(True).alias(f"_no_{r.field}"))
+        keyed = rows.withColumn("_k", match_key(r.field))
+        if fits:
+            rows = keyed.join(F.broadcast(of_field), "_k", "left")
+        else:
+            rows = salted_join(keyed, of_field, "_k", "left", salt_from=["id"])
+        blank = F.coalesce(F.col("_k") == "", F.lit(True))
+        rows = rows.withColumn(f"_no_{r.field}", blank | F.coalesce(f"_no_{r.field}", F.lit(False))).drop("_k")
+    flags = [
+        F.when(
+            F.col(f"_no_{r.field}"),
+            F.struct(
+                F.lit(r.field).alias("field_name"),
+                F.lit("REFERENTIAL_MISMATCH").alias("issue_type"),
+                F.col(r.field).alias("original_value"),
+                F.lit(r.not_found).alias("cleaned_value"),
+                F.lit("CRITICAL").alias("severity_level"),
+            ),
+        )
+        for r in refs
+    ]
+    found = rows.select(trim_spaces("transaction_id").alias("record_id"), F.explode(F.array_compact(F.array(*flags))).alias("f"))
+    return found.select(*_finding_columns(run_id, "transactions"))
 
 
 def audit_orphan_customers(staged_tx: DataFrame, ods_customers: DataFrame, run_id: str) -> DataFrame:
-    return audit_orphans(
-        staged_tx, ods_customers, "customer_id", "customer_id", "NOT_FOUND_IN_ODS_CUSTOMERS", run_id
-    )
+    return unknown_references(staged_tx, {CUSTOMER: ods_customers}, run_id)
 
 
 def audit_orphan_products(staged_tx: DataFrame, ods_products: DataFrame, run_id: str) -> DataFrame:
-    return audit_orphans(
-        staged_tx, ods_products, "product_id", "product_id", "NOT_FOUND_IN_ODS_PRODUCTS", run_id
-    )
+    return unknown_references(staged_tx, {PRODUCT: ods_products}, run_id)
 
 
 def audit_all(
@@ -408,11 +389,8 @@ def audit_all(
     for name in ENTITIES:
         rules = [r for r in FIELD_RULES if r.entity == name]
         parts.append(audit_pairs(staged[name], ods[name], rules, run_id))
-    parts.append(audit_orphan_customers(staged["transactions"], ods["customers"], run_id))
-    parts.append(audit_orphan_products(staged["transactions"], ods["products"], run_id))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    parts.append(unknown_references(staged["transactions"], {CUSTOMER: ods["customers"], PRODUCT: ods["products"]}, run_id))
+    out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("audit_timestamp", run_time(as_of)).select(
         "audit_run_id",
         "table_name",

@@ -11,12 +11,20 @@ Two rules apply everywhere in the library:
   bounded (a key is hot only above ``1 / hot_share_inverse`` of the rows, so
   there are at most that many), which is what makes broadcasting it safe.
 
+* Where a key is heavy on *both* sides, the pairs themselves are the burden. Their
+  grid is cut into tiles of bounded size, and the tiles are spread over as many tasks
+  as the number of pairs calls for, before any pair is formed (:func:`tiled_join`).
+
+Heavy keys are found in a sample and then counted exactly, so the mass of rare keys is
+never shuffled to find them. The sample decides how a join runs, never what it returns.
+
 Materialized intermediates go to the session's ``spark.checkpoint.dir`` (a
 reliable, shared location), never a machine-local folder.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, Observation
@@ -32,6 +40,14 @@ SALT_BUCKETS = 32
 # and more than MIN_HOT_ROWS rows.
 HOT_SHARE_INVERSE = 1000
 MIN_HOT_ROWS = 1000
+# Times that a key of the smallest heavy size is expected in the sample that looks for it.
+SAMPLE_HITS = 12
+# Pairs of one key that a plain join may form in one task.
+MAX_PLAIN_PAIRS = 1_000_000
+# Rows of either side that meet in one tile.
+TILE_ROWS = 250
+# Pairs that a task of a tiled join forms, about.
+PAIRS_PER_TASK = 5_000_000
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -59,6 +75,25 @@ def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return df, rows <= max_rows
 
 
+def frequent_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """Keys that probably hold ``min_rows`` rows or more, from a sample; NULL is never one.
+
+    Only sampled rows are shuffled. A key just above the size may be missed, and some
+    smaller ones are included, so count the keys before relying on their sizes.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    share = min(1.0, SAMPLE_HITS / max(min_rows, 1))
+    if share < 1:
+        keys = keys.sample(share, seed=7)
+    return keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= share * min_rows / 2).select(key)
+
+
+def _counted(df: DataFrame, candidates: DataFrame, n_candidates: int, key: str, name: str) -> DataFrame:
+    """Exact number of rows of ``df`` for each of the candidate keys that it has."""
+    keys = F.broadcast(candidates) if n_candidates <= MAX_BROADCAST_ROWS else candidates
+    return df.select(key).join(keys, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
 def hot_keys(
     big: DataFrame,
     key: str,
@@ -68,26 +103,71 @@ def hot_keys(
     """Keys of ``big`` holding more than 1/hot_share_inverse of its rows and
     more than ``min_rows`` rows; returns them with their number.
 
-    One partial (map-side combined) aggregation counts rows per key; only keys
-    above ``min_rows`` are written, while the total row count is observed in
-    the same pass. At most ``hot_share_inverse`` keys can qualify, so the
-    result is bounded and safe to broadcast. A key under ``min_rows`` pairs at
-    most ``min_rows**2`` combinations in one task, which a plain join handles.
+    At most ``hot_share_inverse`` keys can qualify, so the result is bounded and safe to
+    broadcast.
+    """
+    candidates, n = materialize_counted(frequent_keys(big, key, min_rows))
+    if n == 0:
+        return candidates.withColumn("_hot", F.lit(True)), 0
+    threshold = max(min_rows, big.count() // hot_share_inverse)
+    hot = _counted(big, candidates, n, key, "_n").where(F.col("_n") > threshold)
+    return materialize_counted(hot.select(key, F.lit(True).alias("_hot")))
+
+
+def heavy_pairs(left: DataFrame, right: DataFrame, key: str, max_pairs: int = MAX_PLAIN_PAIRS) -> tuple[DataFrame, int, float]:
+    """Keys with more than ``max_pairs`` pairs of a left and a right row.
+
+    Returns key, n_left and n_right of each, their number, and their pairs in total.
+    """
+    often = math.isqrt(max_pairs)  # the rows that one side has at least
+    found = frequent_keys(left, key, often).unionByName(frequent_keys(right, key, often)).distinct()
+    candidates, n = materialize_counted(found)
+    if n == 0:
+        return candidates, 0, 0.0
+    counts = _counted(left, candidates, n, key, "n_left").join(_counted(right, candidates, n, key, "n_right"), key)
+    pairs = F.col("n_left").cast("double") * F.col("n_right")
+    heavy, n = materialize_counted(counts.where(pairs > max_pairs))
+    return heavy, n, heavy.agg(F.sum(pairs)).first()[0] or 0.0
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    heavy: DataFrame,
+    n_pairs: float,
+    tile_rows: int = TILE_ROWS,
+    pairs_per_task: int = PAIRS_PER_TASK,
+) -> DataFrame:
+    """Inner join on the ``heavy`` keys (see :func:`heavy_pairs`), spread by its pairs.
+
+    Equal rows of a side are counted first and joined once; ``_left`` and ``_right`` say how
+    many rows a result stands for, at most ``tile_rows`` each. A key's pairs form a grid
+    that is cut into tiles of about ``tile_rows`` squared. Each tile is a join key of its
+    own, and the number of partitions is fixed by the number of pairs: by their bytes
+    alone, tiny tiles would be merged into one task that then forms all the pairs.
     """
-    observation = Observation(f"hot_{key}_{uuid.uuid4().hex[:8]}")
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.observe(observation, F.coalesce(F.sum("_n"), F.lit(0)).alias("total"))
-    heavy, n_heavy = materialize_counted(counts.where(F.col("_n") > min_rows))
-    threshold = max(min_rows, int(observation.get["total"]) // hot_share_inverse)
-    hot = heavy.where(F.col("_n") > threshold).select(key, F.lit(True).alias("_hot"))
-    if n_heavy == 0 or threshold == min_rows:
-        return hot, n_heavy
-    return materialize_counted(hot)
-
-
-def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` whose ``key`` is / is not in the bounded set ``keys`` (map-side)."""
-    k = F.broadcast(keys.select(key))
+    shuffle_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(shuffle_partitions, min(100_000, int(n_pairs / pairs_per_task) + 1))
+
+    def tiles(rows: DataFrame, own: str, other: str, own_tile: str, other_tile: str, name: str) -> DataFrame:
+        counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_total"))
+        last = F.floor((F.col("_total") - 1) / tile_rows)
+        chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        copies = F.least(F.lit(tile_rows), F.col("_total") - F.col("_chunk") * tile_rows).cast("int")
+        place = F.pmod(F.xxhash64(*rows.columns) + F.col("_chunk"), F.ceil(F.col(own) / tile_rows))
+        beside = F.sequence(F.lit(0).cast("long"), F.ceil(F.col(other) / tile_rows) - 1)
+        placed = chunks.join(heavy, key).repartition(parts)  # before the rows are copied to all tiles beside
+        placed = placed.select(*rows.columns, copies.alias(name), place.alias(own_tile), F.explode(beside).alias(other_tile))
+        return placed.repartition(parts, key, "_i", "_j")
+
+    grid = tiles(left, "n_left", "n_right", "_i", "_j", "_left")
+    return grid.join(tiles(right, "n_right", "n_left", "_j", "_i", "_right"), [key, "_i", "_j"]).drop("_i", "_j")
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, n_keys: int, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``key`` is / is not among ``n_keys`` keys (map-side if they are few)."""
+    k = F.broadcast(keys.select(key)) if n_keys <= MAX_BROADCAST_ROWS else keys.select(key)
     return df.join(k, key, "left_semi"), df.join(k, key, "left_anti")
 
 

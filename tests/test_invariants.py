@@ -14,7 +14,7 @@ from stratum.operators import cleanse as cl
 from stratum.operators import staging as st
 from stratum.operators import summary as sm
 from stratum.plans import jobs
-from stratum.plans.joins import salted_join
+from stratum.plans.joins import heavy_pairs, hot_keys, salted_join
 from stratum.plans.pipeline import Pipeline
 from stratum.plans.ranking import equal_ranges, max_before, number_rows, top_k
 from stratum.sources.raw import read_raw_tables
@@ -148,9 +148,12 @@ def test_hot_key_pairs_equal_plain_pairs(spark):
     staged = st.stage(raw_frame(spark, "customers", rows), ENTITIES["customers"], AS_OF)
     ods = cl.cleanse_customers(staged, AS_OF)
     rules = [r for r in au.FIELD_RULES if r.entity == "customers"]
-    split = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=20, salt_buckets=4, min_hot_rows=2)
-    plain = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=10**9)
-    assert au.hot_keys(staged.select(F.lower(F.trim("customer_id")).alias("k")), "k", 20, 2)[1] == 2
+    split = au.audit_pairs(staged, ods, rules, RUN_ID, max_plain_pairs=40, tile_rows=7)
+    plain = au.audit_pairs(staged, ods, rules, RUN_ID)
+    keys = staged.select(F.lower(F.trim("customer_id")).alias("k"))
+    assert hot_keys(keys, "k", 20, 2)[1] == 2
+    heavy, n, pairs = heavy_pairs(keys, keys, "k", 40)
+    assert (n, pairs) == (2, 43 * 43 + 30 * 30) and {tuple(r) for r in heavy.collect()} == {("c1", 43, 43), ("c2", 30, 30)}
     assert split.count() == plain.count() > 43 * 43
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
@@ -168,7 +171,7 @@ def test_fact_is_the_same_with_shuffled_lookups(spark, sf001):
     assert broadcast.exceptAll(shuffled).count() == 0
 
 
-def test_chunked_copies_equal_plain_pairs(spark, monkeypatch):
+def test_chunked_copies_equal_plain_pairs(spark):
     from tests.helpers import raw_frame
 
     # Made-up customers: many identical copies of one key whose age always fires.
@@ -178,9 +181,8 @@ def test_chunked_copies_equal_plain_pairs(spark, monkeypatch):
     staged = st.stage(raw_frame(spark, "customers", rows), ENTITIES["customers"], AS_OF)
     ods = cl.cleanse_customers(staged, AS_OF)
     rules = [r for r in au.FIELD_RULES if r.entity == "customers"]
-    monkeypatch.setattr(au, "COPIES_PER_CHUNK", 4)
-    split = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=2, salt_buckets=3, min_hot_rows=2)
-    plain = au.audit_pairs(staged, ods, rules, RUN_ID, hot_share_inverse=10**9)
+    split = au.audit_pairs(staged, ods, rules, RUN_ID, max_plain_pairs=5, tile_rows=4)
+    plain = au.audit_pairs(staged, ods, rules, RUN_ID)
     assert split.count() == plain.count() == 883
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
@@ -214,6 +216,21 @@ def test_keys_heavy_on_both_sides_expand_in_bounded_arrays(spark):
     assert len(found.take(5)) == 5
 
 
+@pytest.mark.parametrize("distinct", [1, 3000])
+def test_findings_of_one_heavy_key_are_spread_over_tasks(spark, distinct):
+    """Nine million findings of one key, from equal or from different rows, with Spark's own settings."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        staged = spark.range(3000).selectExpr("id", "'C1' customer_id", f"concat('x', id % {distinct}) age")
+        ods = spark.range(3000).selectExpr("id", "'C1' customer_id", f"id % {distinct} age")
+        found = au.audit_pairs(staged, ods, [au.RULES_BY_NAME["audit_customer_age"]], RUN_ID)
+        per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sum(per_task) == 9_000_000 and max(per_task) < 900_000
+
+
 def test_failure_messages_are_kept_whole(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="failing-"))
 
