@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -75,17 +76,19 @@ def bounded(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return df, rows <= max_rows
 
 
-def frequent_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keys that probably hold ``min_rows`` rows or more, from a sample; NULL is never one.
+def frequent_keys(sides: list[DataFrame], key: str, min_rows: int) -> DataFrame:
+    """Keys that probably hold ``min_rows`` rows or more of a side, from a sample; NULL is never one.
 
     Only sampled rows are shuffled. A key just above the size may be missed, and some
     smaller ones are included, so count the keys before relying on their sizes.
     """
-    keys = df.select(key).where(F.col(key).isNotNull())
     share = min(1.0, SAMPLE_HITS / max(min_rows, 1))
-    if share < 1:
-        keys = keys.sample(share, seed=7)
-    return keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= share * min_rows / 2).select(key)
+    keys = [df.select(key, F.lit(i).alias("_side")).where(F.col(key).isNotNull()) for i, df in enumerate(sides)]
+    sampled = [k.sample(share, seed=7) if share < 1 else k for k in keys]
+    seen = [F.count_if(F.col("_side") == i) for i in range(len(sides))]
+    most = F.greatest(*seen, F.lit(0))
+    counts = reduce(DataFrame.unionByName, sampled).groupBy(key).agg(most.alias("_n"))
+    return counts.where(F.col("_n") >= share * min_rows / 2).select(key)
 
 
 def _counted(df: DataFrame, candidates: DataFrame, n_candidates: int, key: str, name: str) -> DataFrame:
@@ -106,7 +109,7 @@ def hot_keys(
     At most ``hot_share_inverse`` keys can qualify, so the result is bounded and safe to
     broadcast.
     """
-    candidates, n = materialize_counted(frequent_keys(big, key, min_rows))
+    candidates, n = materialize_counted(frequent_keys([big], key, min_rows))
     if n == 0:
         return candidates.withColumn("_hot", F.lit(True)), 0
     threshold = max(min_rows, big.count() // hot_share_inverse)
@@ -120,8 +123,7 @@ def heavy_pairs(left: DataFrame, right: DataFrame, key: str, max_pairs: int = MA
     Returns key, n_left and n_right of each, their number, and their pairs in total.
     """
     often = math.isqrt(max_pairs)  # the rows that one side has at least
-    found = frequent_keys(left, key, often).unionByName(frequent_keys(right, key, often)).distinct()
-    candidates, n = materialize_counted(found)
+    candidates, n = materialize_counted(frequent_keys([left, right], key, often))
     if n == 0:
         return candidates, 0, 0.0
     counts = _counted(left, candidates, n, key, "n_left").join(_counted(right, candidates, n, key, "n_right"), key)
