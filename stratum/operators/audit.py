@@ -51,10 +51,12 @@ from stratum.plans.joins import (
     TILE_ROWS,
     bounded,
     heavy_pairs,
+    materialize_counted,
     salted_join,
     split_by_keys,
     tiled_join,
 )
+from stratum.sources.schemas import FINDING_COLUMNS
 
 PROCESS_NAME = "STAGING_TO_ODS"
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
@@ -381,6 +383,45 @@ def audit_orphan_products(staged_tx: DataFrame, ods_products: DataFrame, run_id:
     return unknown_references(staged_tx, {PRODUCT: ods_products}, run_id)
 
 
+def audit_changes(
+    staged: dict[str, DataFrame],
+    ods: dict[str, DataFrame],
+    new_staged: dict[str, DataFrame],
+    new_ods: dict[str, DataFrame],
+    earlier: DataFrame,
+    run_id: str,
+    as_of: datetime,
+) -> DataFrame:
+    """What :func:`audit_all` finds after rows were added, from an earlier run's findings.
+
+    ``staged`` and ``ods`` hold all rows, ``new_staged`` and ``new_ods`` those that the
+    ``earlier`` findings do not cover. New rows change only the pairs of their own keys, and
+    new customers and products only settle references to them: these parts are found
+    again, and all other findings are taken over.
+    """
+    mismatch = F.col("issue_type") == "REFERENTIAL_MISMATCH"
+    taken = [c for c in FINDING_COLUMNS if c != "audit_run_id"]
+    parts = []
+    for name, entity in ENTITIES.items():
+        keys = new_staged[name].select(match_key(entity.key).alias("_k"))
+        keys = keys.unionByName(new_ods[name].select(match_key(entity.key).alias("_k"))).where("_k is not null")
+        touched, n = materialize_counted(keys.distinct())
+        rules = [r for r in FIELD_RULES if r.entity == name]
+        again = [
+            split_by_keys(df.withColumn("_k", match_key(entity.key)), touched, n, "_k")[0].drop("_k")
+            for df in (staged[name], ods[name])
+        ]
+        parts.append(audit_pairs(*again, rules, run_id))
+        of_rules = earlier.where((F.col("table_name") == name) & ~mismatch).withColumn("_k", match_key("record_id"))
+        parts.append(split_by_keys(of_rules, touched, n, "_k")[1].select(F.lit(run_id).alias("audit_run_id"), *taken))
+    parts.append(unknown_references(new_staged["transactions"], {CUSTOMER: ods["customers"], PRODUCT: ods["products"]}, run_id))
+    for ref, name in ((CUSTOMER, "customers"), (PRODUCT, "products")):
+        arrived, n = materialize_counted(new_ods[name].select(match_key(ref.field).alias("_k")).where("_k != ''").distinct())
+        open_refs = earlier.where(mismatch & (F.col("field_name") == ref.field)).withColumn("_k", match_key("original_value"))
+        parts.append(split_by_keys(open_refs, arrived, n, "_k")[1].select(F.lit(run_id).alias("audit_run_id"), *taken))
+    return _stamped(parts, as_of)
+
+
 def audit_all(
     staged: dict[str, DataFrame], ods: dict[str, DataFrame], run_id: str, as_of: datetime
 ) -> DataFrame:
@@ -390,16 +431,10 @@ def audit_all(
         rules = [r for r in FIELD_RULES if r.entity == name]
         parts.append(audit_pairs(staged[name], ods[name], rules, run_id))
     parts.append(unknown_references(staged["transactions"], {CUSTOMER: ods["customers"], PRODUCT: ods["products"]}, run_id))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn("audit_timestamp", run_time(as_of)).select(
-        "audit_run_id",
-        "table_name",
-        "record_id",
-        "field_name",
-        "issue_type",
-        "original_value",
-        "cleaned_value",
-        "severity_level",
-        "audit_timestamp",
-        "process_name",
-    )
+    return _stamped(parts, as_of)
+
+
+def _stamped(parts: list[DataFrame], as_of: datetime) -> DataFrame:
+    columns = [c for c in FINDING_COLUMNS if c != "process_name"]
+    found = reduce(DataFrame.unionByName, [p.select(*FINDING_COLUMNS) for p in parts])
+    return found.select(*columns, run_time(as_of).alias("audit_timestamp"), "process_name")

@@ -7,7 +7,7 @@ most-flagged records, show how scores spread and expose duplicate keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.entities import ENTITIES
@@ -385,3 +385,42 @@ def run_report(findings: DataFrame, summary: DataFrame) -> DataFrame:
         "total_records",
         "data_quality_percentage",
     )
+
+
+# Precision of the stored sketches: 0.8 % standard error, 16 KB each at most.
+RUN_SKETCH_LG_K = 14
+
+
+def flagged_by_run(findings: DataFrame) -> DataFrame:
+    """Per run and entity: findings, and a sketch of the records they name, ignoring case.
+
+    The sketches can be united, so this small table answers for any set of runs.
+    """
+    named = findings.where("audit_run_id is not null and table_name is not null and record_id is not null")
+    return named.groupBy("table_name", "audit_run_id").agg(
+        F.count(F.lit(1)).alias("findings"), F.hll_sketch_agg(F.lower("record_id"), RUN_SKETCH_LG_K).alias("records")
+    )
+
+
+def flagged_over_runs(by_run: DataFrame, runs: int = 30) -> DataFrame:
+    """For each run and entity, findings and distinct flagged records of its last ``runs`` runs.
+
+    ``by_run`` comes from :func:`flagged_by_run`. Spans of sketches double in length until
+    two of them, which may overlap, cover the range.
+    """
+    in_order = Window.partitionBy("table_name").orderBy("audit_run_id")
+
+    def united(rows: DataFrame, back: int) -> DataFrame:
+        earlier = F.coalesce(F.lag("records", back).over(in_order), F.col("records"))
+        return rows.withColumn("_earlier", earlier).withColumn("records", F.hll_union("records", "_earlier")).drop("_earlier")
+
+    covered = in_order.rowsBetween(1 - runs, Window.currentRow)
+    rows = by_run.select(
+        "*", F.count(F.lit(1)).over(covered).alias("runs"), F.sum("findings").over(covered).alias("total")
+    )
+    span = 1
+    while span < runs:
+        step = min(span, runs - span)
+        rows, span = united(rows, step), span + step
+    estimate = F.hll_sketch_estimate("records").alias("flagged_records")
+    return rows.select("table_name", "audit_run_id", "runs", F.col("total").alias("findings"), estimate)

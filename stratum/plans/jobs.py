@@ -28,6 +28,7 @@ from stratum.operators import summary as sm
 from stratum.operators import versions
 from stratum.plans.joins import materialize
 from stratum.plans.pipeline import Pipeline, layer_sizes, run_id_for, table_counts
+from stratum.sources import catalog
 from stratum.sources.raw import read_raw, read_raw_tables, read_table
 from stratum.sources.warehouse import Warehouse
 
@@ -392,20 +393,23 @@ def incremental_load(
     as_of: datetime = LOG_AS_OF,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load the rows created before ``since``, then add all others; sizes before and after.
+    """Add the raw rows that a loaded warehouse lacks; sizes before and after.
 
-    Rows without a creation time belong to the second load.
+    Without a warehouse, a new one first gets the rows created before ``since``; rows
+    without a creation time are then among the added ones.
     """
     raw = read_raw_tables(spark, source_dir)
-    earlier = F.coalesce(F.col("created_timestamp") < st.run_time(since), F.lit(False))
-    first = _pipeline(spark, since, warehouse=warehouse)
-    first.run({name: df.where(earlier) for name, df in raw.items()})
-    before = materialize(layer_sizes(first.wh, first.run_id))
-    second = Pipeline(first.wh, as_of)
-    second.extend({name: df.where(~earlier) for name, df in raw.items()})
+    if warehouse is None:
+        first = _pipeline(spark, since)
+        created_before = F.coalesce(F.col("created_timestamp") < st.run_time(since), F.lit(False))
+        first.run({name: df.where(created_before) for name, df in raw.items()})
+        warehouse = first.wh
+    before = materialize(layer_sizes(warehouse, warehouse.last_run("data_quality_audit") or ""))
+    load = Pipeline(warehouse, as_of)
+    load.extend(load.not_yet_staged(raw))
     before = before.select("table_name", F.col("row_count").alias("rows_before"))
     return (
-        layer_sizes(second.wh, second.run_id)
+        layer_sizes(warehouse, load.run_id)
         .join(F.broadcast(before), "table_name")
         .select("table_name", "rows_before", F.col("row_count").alias("rows_after"), "unmatched_rows")
     )
@@ -424,6 +428,24 @@ def report_loaded_warehouse(
     return rp.run_report(p.findings(), p.summary())
 
 
+def publish_sql_catalog(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    warehouse: Warehouse | None = None,
+    prefix: str | None = None,
+) -> DataFrame:
+    """Load a warehouse, and name its tables and quality reports in databases for SQL.
+
+    The databases' names start with ``prefix``, by default one of the warehouse's own.
+    """
+    p = _pipeline(spark, as_of, run_id, warehouse)
+    p.run(read_raw_tables(spark, source_dir))
+    published = catalog.publish(p.wh, source_dir, catalog.default_prefix(p.wh) if prefix is None else prefix)
+    return catalog.published_sizes(spark, published)
+
+
 # -- star schema and marts ------------------------------------------------------------
 def _dims(spark, source_dir, as_of):
     dc = star.dim_customer(_ods(spark, source_dir, "customers", as_of))
@@ -580,6 +602,19 @@ def issues_by_field(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     return rp.issues_by_field(_control(spark, source_dir, "data_quality_audit", warehouse))
 
 
+def flagged_records_over_runs(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, runs: int = 30
+) -> DataFrame:
+    """Distinct records that each entity's last ``runs`` audit runs flagged, estimated.
+
+    One small result per run is stored as ``flagged_records_by_run``; other ranges of runs
+    follow from it through :func:`~stratum.operators.reports.flagged_over_runs`.
+    """
+    by_run = rp.flagged_by_run(_control(spark, source_dir, "data_quality_audit", warehouse))
+    wh = warehouse or Warehouse.in_shared_folder(spark)
+    return rp.flagged_over_runs(wh.refresh(by_run, "flagged_records_by_run"), runs)
+
+
 def field_issue_rates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Share of staged rows flagged per stored run, entity and field."""
     return rp.field_issue_rates(

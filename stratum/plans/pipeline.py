@@ -35,6 +35,7 @@ from stratum.operators import cleanse as cl
 from stratum.operators import staging as st
 from stratum.operators import star
 from stratum.operators import summary as sm
+from stratum.operators.runlog import run_log
 from stratum.sources.schemas import FINDING_COLUMNS, SUMMARY_COLUMNS
 from stratum.sources.warehouse import Warehouse
 
@@ -194,13 +195,52 @@ class Pipeline:
                 break
         return self.summary()
 
+    def not_yet_staged(self, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Raw rows that no other load has staged; rows without a key come back, to be dropped again."""
+        return {n: df.join(self.wh.staged_before(ENTITIES[n].staging_table, self.run_id), "id", "left_anti") for n, df in raw.items()}
+
+    def covering_run(self) -> str | None:
+        """An earlier run whose findings cover all rows in the store, if there surely is one.
+
+        That is the last audited run, unless rows were staged or cleansed after its audit,
+        by a load or a stream, or it is this run itself.
+        """
+        run_id = self.wh.last_run("data_quality_audit")
+        log = run_log(self.wh.read("etl_control_log"))
+        finished = (F.col("status") == "COMPLETED") | (F.col("process_name") != "POPULATE_DQ_AUDIT")
+        latest = {r.process_name: r.at for r in log.where(finished).groupBy("process_name").agg(F.max("start_time").alias("at")).collect()}
+        audited = latest.get("POPULATE_DQ_AUDIT")
+        loads = [latest[stage] for stage in ("SOURCE_TO_STAGING", "STAGING_TO_ODS") if stage in latest]
+        streamed = [b for e in ENTITIES.values() for t in (e.staging_table, e.ods_table) for b in self.wh.batches(t) if not b.startswith("run-")]
+        if run_id == self.run_id or audited is None or streamed or any(at > audited for at in loads):
+            return None
+        return run_id
+
+    def audit_new_rows(self, since_run: str) -> int:
+        """Audit after rows were added to a store that ``since_run`` had audited.
+
+        Only keys that the new rows touch are compared again; see :func:`audit_changes`.
+        """
+
+        def work():
+            new = [
+                {n: self.wh.read_batch(f"{layer}_{n}", "run", self.run_id) for n in ENTITIES} for layer in ("staging", "ods")
+            ]
+            earlier = self.wh.read_runs("data_quality_audit", since_run)
+            findings = au.audit_changes(self._layer("staging"), self._layer("ods"), *new, earlier, self.run_id, self.as_of)
+            return self.wh.replace_run(findings, "data_quality_audit", self.run_id)
+
+        return self._logged("POPULATE_DQ_AUDIT", work)
+
     def extend(self, new_raw: dict[str, DataFrame]) -> DataFrame:
         """Add raw rows that no earlier load covered; return the run's summary.
 
-        Only the new rows are staged and cleansed. The audit, dimensions, fact and marts
-        follow from the whole operational store, since new customers and products also
-        complete earlier sales. Repeating a run replaces the rows it added.
+        Only the new rows are staged and cleansed, and only the keys they touch are audited
+        again where an earlier run covers the rest. Dimensions, fact and marts follow from
+        the whole operational store, since new customers and products also complete
+        earlier sales. Repeating a run replaces the rows it added.
         """
+        since_run = self.covering_run()
 
         def added(df: DataFrame, table: str) -> int:
             self.wh.append_batch(df, table, "run", self.run_id)
@@ -217,7 +257,10 @@ class Pipeline:
                 for n, e in ENTITIES.items()
             ),
         )
-        self.populate_dq_audit()
+        if since_run is None:
+            self.populate_dq_audit()
+        else:
+            self.audit_new_rows(since_run)
         self.build_audit_summary()
         self.load_ods_to_dwh()
         self.load_dwh_to_dm()

@@ -185,6 +185,23 @@ class Warehouse:
         """Rows that one appended batch holds."""
         return self.spark.read.schema(self.schemas[table]).parquet(f"{self.path(table)}/{stream}-{batch_id}")
 
+    def batches(self, table: str) -> list[str]:
+        """Names of the batches appended to a table since its last full refresh."""
+        if not self.exists(table):
+            return []
+        fs, hpath = self._fs(self.path(table))
+        return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()]
+
+    def staged_before(self, table: str, run_id: str) -> DataFrame:
+        """Ids that a table holds apart from the batch that this run appended."""
+        files = f"{self.path(table)}/*.parquet"
+        fs, pattern = self._fs(files)
+        places = [f"{self.path(table)}/{b}" for b in self.batches(table) if b != f"run-{run_id}"]
+        places += [files] if fs.globStatus(pattern) else []
+        if not places:
+            return self.spark.createDataFrame([], self.schemas[table]).select("id")
+        return self.spark.read.schema(self.schemas[table]).parquet(*places).select("id")
+
     # -- run-partitioned control tables ---------------------------------------
     def replace_run(self, df: DataFrame, table: str, run_id: str) -> int:
         """Overwrite one run's rows of a run-partitioned table, keeping other runs.
@@ -229,6 +246,15 @@ class Warehouse:
             return 0
         return int(self.read(table).agg(F.max("id")).first()[0] or 0)
 
+    def last_run(self, table: str) -> str | None:
+        """The run whose rows were written last, if the stored marks leave no doubt."""
+        if not self.exists("id_marks"):
+            return None
+        ended = self.spark.read.schema(_MARKS).parquet(self.path("id_marks")).where((F.col("table_name") == table) & F.col("closed").isNotNull())
+        top = ended.agg(F.max(F.struct("high_water", "run_id"))["high_water"].alias("high_water"))
+        runs = ended.join(F.broadcast(top), "high_water").select("run_id").distinct().collect()
+        return runs[0].run_id if len(runs) == 1 else None
+
     def _mark(
         self,
         table: str,

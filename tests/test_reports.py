@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -126,3 +127,28 @@ def test_quarantine_keeps_the_value(spark, sf001):
     stored = wh.read("quarantine_raw_values")
     assert "value" not in places.columns and places.count() == stored.count() > 0
     assert stored.where(F.char_length("value") != F.col("value_length")).count() == 0
+
+
+@pytest.mark.parametrize("runs", [1, 7, 30])
+def test_flagged_records_over_runs_are_close(spark, sf001, runs):
+    wh = Warehouse.in_shared_folder(spark)
+    findings = spark.read.parquet(f"{sf001}/data_quality_audit.parquet")
+    got = rp.flagged_over_runs(wh.refresh(rp.flagged_by_run(findings), "flagged_records_by_run"), runs).collect()
+    seen = defaultdict(lambda: defaultdict(list))
+    for r in findings.collect():
+        if None not in (r.audit_run_id, r.table_name, r.record_id):
+            seen[r.table_name][r.audit_run_id].append(r.record_id.lower())
+    want = {}
+    for table, by_run in seen.items():
+        ids = sorted(by_run)
+        for i, run in enumerate(ids):
+            found = [by_run[x] for x in ids[max(0, i + 1 - runs) : i + 1]]
+            want[table, run] = (len(found), sum(map(len, found)), len(set().union(*found)))
+    assert len(got) == len(want)
+    for r in got:
+        n_runs, n_findings, records = want[r.table_name, r.audit_run_id]
+        assert (r.runs, r.findings) == (n_runs, n_findings)
+        assert abs(r.flagged_records - records) <= -(-records // 20)
+    # The stored results alone answer for another range.
+    other = rp.flagged_over_runs(wh.read("flagged_records_by_run"), runs + 3)
+    assert other.agg(F.max("runs")).first()[0] == min(runs + 3, max(len(by_run) for by_run in seen.values()))

@@ -109,3 +109,47 @@ def test_extended_warehouse_equals_a_full_load(spark):
     run_id = Pipeline(grown, AS_OF).run_id
     issues = jobs.issues_by_type(spark, None, warehouse=grown).where(F.col("audit_run_id") == run_id)
     assert sorted(issues.collect()) == sorted(jobs.issues_by_type(spark, None, warehouse=full).collect())
+
+
+def _findings(rows):
+    return Counter(tuple(r) for r in rows.drop("id").collect())
+
+
+def _files(wh, table):
+    fs, path = wh._fs(wh.path(table))
+    return {f.getPath().getName(): f.getModificationTime() for f in fs.listStatus(path) if f.isFile()}
+
+
+def test_added_rows_are_audited_like_a_full_load(spark, folder):
+    raw = read_raw_tables(spark, folder)
+    wh = Warehouse.in_shared_folder(spark)
+    Pipeline(wh, jobs.EARLIER_LOAD).run({n: df.where("id % 3 > 0") for n, df in raw.items()})
+    staged = _files(wh, "staging_transactions")
+    assert Pipeline(wh, jobs.LOG_AS_OF).covering_run() == "20240601000000"
+    sizes = jobs.incremental_load(spark, folder, warehouse=wh).collect()
+    assert _files(wh, "staging_transactions") == staged  # earlier rows are not staged again
+    run = Pipeline(wh, jobs.LOG_AS_OF)
+    assert _findings(run.findings()) == _findings(jobs.audit_findings(spark, folder, as_of=jobs.LOG_AS_OF))
+    after = {r.table_name: r.rows_after for r in sizes}
+    for entity in ENTITIES.values():
+        assert after[entity.staging_table] == getattr(jobs, entity.staging_table.replace("staging", "stage"))(spark, folder).count()
+    assert run.covering_run() is None  # a repeated run audits everything again
+    again = jobs.incremental_load(spark, folder, warehouse=wh).collect()
+    assert {r.table_name: r.rows_after for r in again} == after == {r.table_name: r.rows_before for r in again}
+
+
+def test_untouched_keys_keep_their_findings(spark):
+    # Made-up findings: one of a customer that new rows repeat, one of a customer they leave alone.
+    raw = golden_raw(spark)
+    wh = Warehouse.in_shared_folder(spark)
+    first = Pipeline(wh, AS_OF - timedelta(days=1))
+    first.run({n: df.where("id <> 2") if n == "customers" else df for n, df in raw.items()})
+    note = {"table_name": F.lit("customers"), "field_name": F.lit("note"), "issue_type": F.lit("Standardized")}
+    made_up = first.findings().limit(1).withColumns(note)
+    added = [made_up.withColumn("record_id", F.lit(key)) for key in ("C1", "C2")]
+    kept = first.findings().unionByName(added[0]).unionByName(added[1]).collect()
+    wh.replace_run(spark.createDataFrame(kept, first.findings().schema), "data_quality_audit", first.run_id)
+    second = Pipeline(wh, AS_OF)
+    second.extend({n: df.where("id = 2") if n == "customers" else df.limit(0) for n, df in raw.items()})
+    notes = second.findings().where("field_name = 'note'").collect()
+    assert [(r.record_id, r.audit_run_id) for r in notes] == [("C1", second.run_id)]
