@@ -12,6 +12,7 @@ it starts in the stream, and cuts its own tokens.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -40,6 +41,10 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in seen} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PieceIds(BoundedCache):
     """Token ids (little-endian bytes) of the pieces of texts between spaces.
 
@@ -55,14 +60,16 @@ class PieceIds(BoundedCache):
         self._alone = {mark: encode(mark) for mark in "\n.,;:!?"}
 
     def __missing__(self, piece: str) -> bytes:
+        if piece.isalpha():
+            ids = self._word(self._lead + piece)
+            self.keep(piece, ids)
+            return ids
         if not piece or not _visible(piece[0]):
             raise ValueError("the piece does not start with a visible character")
         head, *lines = piece.split("\n")
         if lines and all(part and _visible(part[0]) and _visible(part[-1]) for part in (head, *lines)):
             return self._alone["\n"].join([self[head], *map(self._bare.__getitem__, lines)])
-        if piece.isalpha():
-            ids = self._word(self._lead + piece)
-        elif piece[-1] in self._alone and piece[:-1].isalpha():
+        if piece[-1] in self._alone and piece[:-1].isalpha():
             ids = self[piece[:-1]] + self._alone[piece[-1]]
         else:
             ids = self._encode(self._lead + piece)
@@ -86,12 +93,15 @@ class TextIds:
         self._next = PieceIds(self._encode, self._word, " ", self._first)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word(self, word: str) -> bytes:
         """Ids of one run of letters, which needs no splitting."""
-        letters = word.encode().decode("latin-1").translate(self._letters)
-        return np.array([token.id for token in self._model.tokenize(letters)], "<u4").tobytes()
+        if word.isascii():
+            letters = word.replace(" ", self._letters[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(self._letters)
+        return _as_bytes([token.id for token in self._model.tokenize(letters)])
 
     def of(self, text: str | None) -> bytes:
         if not text:
