@@ -7,7 +7,7 @@ a missing arrival time counts as the earliest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import parse_sale_date
@@ -112,3 +112,62 @@ def customer_history(customers: DataFrame) -> DataFrame:
         "valid_to",
         F.col("followed").isNull().alias("is_current"),
     )
+
+
+# Days before every date: of sales without a date, and of versions without a start.
+_NO_SALE_DAY = -(2**31)
+_EARLIEST_DAY = _NO_SALE_DAY + 1
+
+
+def _utc_day(instant: Column) -> Column:
+    """Days since 1970-01-01 in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(instant) / 86400).cast("int")
+
+
+def point_in_time_sales(sales: DataFrame, history: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Each sale with its customer's attributes as they were at the end of the sale date.
+
+    ``sales`` is a result of :func:`deduplicated_sales`, ``history`` one of
+    :func:`customer_history`. A sale without a date, or older than its customer's first
+    version, takes version 1 and is not ``in_period``; one without a known customer keeps
+    NULL attributes.
+
+    The version in force is looked up once per customer and sale day. So a customer's rows
+    in the window are at most the days it has, however many sales or versions it holds.
+    """
+    version = F.struct("version", "age", "gender", "city", "state")
+    changes = (
+        history.withColumn("day", F.coalesce(_utc_day(F.col("valid_from")), F.lit(_EARLIEST_DAY)))
+        .groupBy("customer_ref", "day")
+        .agg(F.max(version).alias("latest"), F.min(version).alias("earliest"))
+    )
+    dated = sales.select(
+        "transaction_ref",
+        "transaction_date",
+        "amount",
+        "customer_ref",
+        F.coalesce(F.unix_date("transaction_date"), F.lit(_NO_SALE_DAY)).alias("day"),
+    )
+    asked = dated.select("customer_ref", "day").distinct().withColumn("asked", F.lit(True))
+    days = Window.partitionBy("customer_ref").orderBy("day")
+    in_force = (
+        asked.join(changes, ["customer_ref", "day"], "full")
+        .withColumn("current", F.last("latest", ignorenulls=True).over(days))
+        .withColumn("first", F.min("earliest").over(Window.partitionBy("customer_ref")))
+        .where("asked and first is not null")
+        .select(
+            F.struct("customer_ref", "day").alias("_sold"),
+            F.coalesce("current", "first").alias("held"),
+            F.col("current").isNotNull().alias("in_period"),
+        )
+    )
+    in_force, small = bounded(in_force, max_broadcast_rows)
+    dated = dated.withColumn("_sold", F.struct("customer_ref", "day"))
+    joined = (
+        dated.join(F.broadcast(in_force), "_sold", "left")
+        if small
+        else salted_join(dated, in_force, "_sold", "left", ["transaction_ref"])
+    )
+    return joined.select(
+        "transaction_ref", "customer_ref", "transaction_date", "amount", "held.*", "in_period"
+    )

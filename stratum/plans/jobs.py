@@ -19,13 +19,14 @@ from stratum.entities import ENTITIES
 from stratum.operators import audit as au
 from stratum.operators import cleanse as cl
 from stratum.operators import marts as mt
-from stratum.operators import profile
+from stratum.operators import profile, reconciliation
 from stratum.operators import reports as rp
 from stratum.operators import runlog as rl
 from stratum.operators import staging as st
 from stratum.operators import star
 from stratum.operators import summary as sm
 from stratum.operators import versions
+from stratum.plans import erasure
 from stratum.plans.joins import materialize
 from stratum.plans.pipeline import Pipeline, layer_sizes, run_id_for, table_counts
 from stratum.sources import catalog
@@ -446,6 +447,24 @@ def publish_sql_catalog(
     return catalog.published_sizes(spark, published)
 
 
+def erase_customers(
+    spark: SparkSession,
+    source_dir: str,
+    customer_ids: tuple[str, ...] = ("C3", "C12", "C45"),
+    as_of: datetime = DEFAULT_AS_OF,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Erase customers from every layer of a warehouse; rows removed and changed per table.
+
+    Without a warehouse, a new one is loaded first.
+    """
+    if warehouse is None:
+        p = _pipeline(spark, as_of)
+        p.run(read_raw_tables(spark, source_dir))
+        warehouse = p.wh
+    return erasure.erase_customers(warehouse, customer_ids)
+
+
 # -- star schema and marts ------------------------------------------------------------
 def _dims(spark, source_dir, as_of):
     dc = star.dim_customer(_ods(spark, source_dir, "customers", as_of))
@@ -760,3 +779,19 @@ def deduplicated_sales(spark: SparkSession, source_dir: str, as_of: datetime = D
 def customer_history(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every version of each customer with the period it was valid."""
     return versions.customer_history(_arrived(spark, source_dir, "customers", as_of))
+
+
+def point_in_time_sales(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each sale with its customer's attributes as they were on the sale date."""
+    history = materialize(customer_history(spark, source_dir, as_of))
+    return versions.point_in_time_sales(materialize(deduplicated_sales(spark, source_dir, as_of)), history)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Finance: revenue per month, split by how far it rests on repeats, caps and defaults."""
+    return reconciliation.revenue_reconciliation(
+        _staged(spark, source_dir, "transactions", as_of),
+        _ods(spark, source_dir, "customers", as_of),
+        _ods(spark, source_dir, "products", as_of),
+        as_of,
+    )

@@ -11,14 +11,14 @@ twice.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stratum.entities import ENTITIES, TRANSACTIONS
+from stratum.entities import CUSTOMERS, ENTITIES, TRANSACTIONS
 from stratum.functions import match_key
 from stratum.operators import audit as au
 from stratum.operators import cleanse as cl
@@ -26,12 +26,14 @@ from stratum.operators import marts as mt
 from stratum.operators import runlog as rl
 from stratum.operators import staging as st
 from stratum.operators import star
+from stratum.operators.versions import by_arrival
 from stratum.plans.joins import MAX_BROADCAST_ROWS, bounded
 from stratum.plans.jobs import DEFAULT_AS_OF
 from stratum.plans.pipeline import run_id_for
 from stratum.sources.raw import read_raw
 from stratum.sources.schemas import ETL_CONTROL_LOG, raw_schema
 from stratum.sources.warehouse import Warehouse
+from stratum.streaming.late_customers import WaitingSales, arrivals
 
 
 def landing_path(spark: SparkSession, source_dir: str, table: str) -> str:
@@ -201,3 +203,32 @@ def stream_daily_revenue(spark, source_dir, as_of=None, warehouse=None, max_file
     path = f"{wh.root}/dm/daily_revenue_changes"
     upsert_stream(revenue, path, "daily_revenue", wh)
     return current_rows(spark, path, ["transaction_date"], revenue.schema)
+
+
+def stream_late_customers(
+    spark,
+    source_dir,
+    as_of=None,
+    warehouse=None,
+    max_files_per_trigger=None,
+    patience: timedelta = timedelta(hours=72),
+    disorder: timedelta = timedelta(days=3),
+) -> DataFrame:
+    """Sales whose customer is still unknown ``patience`` after the sale, both read as streams.
+
+    Customers may arrive up to ``disorder`` out of order. Sales that still wait when the
+    streams end are in the result, as no customer came for them; should one arrive before a
+    later call, and be in time, they leave it again.
+    """
+    wh = _warehouse(spark, warehouse)
+    as_of = _as_of(as_of)
+
+    def staged(entity):
+        landing = landing_path(spark, source_dir, f"raw_{entity.name}")
+        return st.stage(read_stream(spark, landing, raw_schema(entity), max_files_per_trigger), entity, as_of)
+
+    customers = cl.cleanse_customers(by_arrival(staged(CUSTOMERS)), as_of)
+    waiting = WaitingSales(wh, "late_customers", disorder)
+    rows = arrivals(staged(TRANSACTIONS), customers, patience)
+    _run(rows.writeStream.foreachBatch(waiting.advance), "late_customers", wh)
+    return waiting.late_sales()

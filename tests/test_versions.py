@@ -153,3 +153,26 @@ def test_untouched_keys_keep_their_findings(spark):
     second.extend({n: df.where("id = 2") if n == "customers" else df.limit(0) for n, df in raw.items()})
     notes = second.findings().where("field_name = 'note'").collect()
     assert [(r.record_id, r.audit_run_id) for r in notes] == [("C1", second.run_id)]
+
+
+def test_point_in_time_sales(spark, folder):
+    versions = defaultdict(list)
+    for r in sorted(jobs.customer_history(spark, folder).collect(), key=lambda r: r.version):
+        versions[r.customer_ref].append(r)
+    want = set()
+    for s in jobs.deduplicated_sales(spark, folder).collect():
+        day = s.transaction_date
+        held = [v for v in versions[s.customer_ref] if day and (v.valid_from or EARLIEST).date() <= day]
+        v = held[-1] if held else next(iter(versions[s.customer_ref]), None)
+        values = (v.version, v.age, v.gender, v.city, v.state, bool(held)) if v else (None,) * 6
+        want.add((s.transaction_ref, s.customer_ref, day, s.amount, *values))
+    got = jobs.point_in_time_sales(spark, folder)
+    assert got.columns[4:] == ["version", "age", "gender", "city", "state", "in_period"]
+    rows = got.collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
+def test_point_in_time_sales_joined_by_shuffle(spark, folder):
+    sales, history = jobs.deduplicated_sales(spark, folder), jobs.customer_history(spark, folder)
+    got = jobs.versions.point_in_time_sales(sales, history, max_broadcast_rows=0)
+    assert sorted(map(str, got.collect())) == sorted(map(str, jobs.point_in_time_sales(spark, folder).collect()))
