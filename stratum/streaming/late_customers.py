@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import match_key
@@ -31,7 +31,7 @@ _NEVER = 2**63 - 1
 
 _SALES = "id long, transaction_id string, customer_id string, created_timestamp timestamp, key string, deadline long"
 _KNOWN = "key string, earliest long"
-_CLOCK = "batch long, newest long, keys long"
+_CLOCK = "batch long, newest long"
 
 
 def _micros(span: timedelta) -> int:
@@ -83,21 +83,16 @@ class WaitingSales:
         batch = batch.persist()
         before = self._read(spark, number - 1, "clock", _CLOCK).where(F.col("batch") == number - 1).first()
 
-        arrived = batch.where("deadline is null").select(
-            "key", F.coalesce(F.unix_micros("created_timestamp"), F.lit(_ALWAYS)).alias("earliest")
-        )
-        seen = Observation(f"customers_{number}")
-        arrived = arrived.observe(seen, F.max("earliest").alias("newest"))
+        earliest = F.coalesce(F.unix_micros("created_timestamp"), F.lit(_ALWAYS)).alias("earliest")
+        arrived = batch.where("deadline is null").select("key", earliest)
+        newest = max(arrived.agg(F.max("earliest")).first()[0] or _ALWAYS, before.newest if before else _ALWAYS)
         known = self._read(spark, number - 1, "known", _KNOWN).unionByName(arrived)
-        stored = Observation(f"keys_{number}")
-        known = known.groupBy("key").agg(F.min("earliest").alias("earliest"))
-        self._write(known.observe(stored, F.count(F.lit(1)).alias("keys")), number, "known")
-        newest = max(seen.get["newest"] or _ALWAYS, before.newest if before else _ALWAYS)
-        keys = stored.get["keys"]
+        self._write(known.groupBy("key").agg(F.min("earliest").alias("earliest")), number, "known")
+        known = self._read(spark, number, "known", _KNOWN)
+        keys = known.count()
 
         waiting = self._read(spark, number - 1, "sales", f"{_SALES}, late boolean").where("not late").drop("late")
         sales = waiting.unionByName(batch.where("deadline is not null"))
-        known = self._read(spark, number, "known", _KNOWN)
         joined = (
             sales.join(F.broadcast(known), "key", "left")
             if keys <= self.max_broadcast_rows
@@ -109,7 +104,7 @@ class WaitingSales:
         self._write(open_sales.select(*sales.columns, late.alias("late")), number, "sales")
         decided = self._read(spark, number, "sales", f"{_SALES}, late boolean").where("late")
         self.wh.append_batch(decided.select(*COLUMNS), TABLE, self.name, number)
-        self._write(spark.createDataFrame([(number, newest, keys)], _CLOCK).coalesce(1), number, "clock")
+        self._write(spark.createDataFrame([(number, newest)], _CLOCK).coalesce(1), number, "clock")
         batch.unpersist()
 
     def late_sales(self) -> DataFrame:
