@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.text import BoundedCache
+from stratum.llm.text import MAX_CACHE_BYTES, BoundedCache
 from stratum.plans.joins import MAX_BROADCAST_ROWS, materialize, materialize_counted
 
 SEQUENCE_TOKENS = 2048
@@ -28,6 +28,8 @@ END_ID = 1
 VECTOR_SIZE = 256
 DIMENSIONS = 3
 BITS = 16
+# Bytes of word ids that a task keeps for the words after a space, most of a text.
+WORD_CACHE_BYTES = 96 << 20
 
 
 def _visible(character: str) -> bool:
@@ -41,7 +43,13 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in seen} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+# Packers of the short id lists that single words give, by length.
+_PACKERS = [struct.Struct(f"<{n}I").pack for n in range(24)]
+
+
 def _as_bytes(ids: list[int]) -> bytes:
+    if len(ids) < len(_PACKERS):
+        return _PACKERS[len(ids)](*ids)
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
@@ -54,7 +62,7 @@ class PieceIds(BoundedCache):
     """
 
     def __init__(self, encode: Callable[[str], bytes], word: Callable[[str], bytes], lead: str, bare: "PieceIds | None" = None):
-        super().__init__()
+        super().__init__(MAX_CACHE_BYTES if bare is None else WORD_CACHE_BYTES)
         self._encode, self._word, self._lead = encode, word, lead
         self._bare = self if bare is None else bare
         self._alone = {mark: encode(mark) for mark in "\n.,;:!?"}

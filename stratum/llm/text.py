@@ -26,11 +26,11 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class BoundedCache(dict):
-    """A dictionary of computed values that stops growing at ``MAX_CACHE_BYTES``."""
+    """A dictionary of computed values that stops growing at ``room`` bytes."""
 
-    def __init__(self):
+    def __init__(self, room: int = MAX_CACHE_BYTES):
         super().__init__()
-        self._room = MAX_CACHE_BYTES
+        self._room = room
 
     def keep(self, piece: str | bytes, value: object) -> None:
         if len(piece) <= MAX_CACHED_LENGTH and self._room > 0:
