@@ -61,8 +61,8 @@ class PieceIds(BoundedCache):
     can be encoded on their own and kept. ``lead`` is what stands before each piece.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], word: Callable[[str], bytes], lead: str, bare: "PieceIds | None" = None):
-        super().__init__(MAX_CACHE_BYTES if bare is None else WORD_CACHE_BYTES)
+    def __init__(self, encode: Callable[[str], bytes], word: Callable[[str], bytes], lead: str, bare: "PieceIds | None" = None, room: int = MAX_CACHE_BYTES):
+        super().__init__(room)
         self._encode, self._word, self._lead = encode, word, lead
         self._bare = self if bare is None else bare
         self._alone = {mark: encode(mark) for mark in "\n.,;:!?"}
@@ -88,7 +88,7 @@ class PieceIds(BoundedCache):
 class TextIds:
     """Token ids of whole texts; texts with unusual spacing are encoded in one go."""
 
-    def __init__(self, path: str, specials_as_text: bool = False):
+    def __init__(self, path: str, specials_as_text: bool = False, cache_bytes: int = WORD_CACHE_BYTES):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -98,7 +98,7 @@ class TextIds:
         self._model = self._tokenizer.model
         self._letters = byte_letters()
         self._first = PieceIds(self._encode, self._word, "")
-        self._next = PieceIds(self._encode, self._word, " ", self._first)
+        self._next = PieceIds(self._encode, self._word, " ", self._first, cache_bytes)
 
     def _encode(self, text: str) -> bytes:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -162,12 +162,13 @@ def curve_keys(vectors: np.ndarray) -> np.ndarray:
 
 
 def tokenize(
-    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", specials_as_text: bool = False
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", specials_as_text: bool = False,
+    cache_bytes: int = WORD_CACHE_BYTES,
 ) -> DataFrame:
     """Per document: doc_id, curve_key, doc_tokens and ids (little-endian 32-bit, with the end id)."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = TextIds(tokenizer, specials_as_text)
+        pieces = TextIds(tokenizer, specials_as_text, cache_bytes)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -217,6 +218,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     specials_as_text: bool = False,
+    cache_bytes: int = WORD_CACHE_BYTES,
 ) -> DataFrame:
     """Pack all documents into sequences of ``length`` tokens without padding between them.
 
@@ -226,9 +228,10 @@ def pack_documents(
     offset. Every token lies in exactly one piece. A null or empty text is its end id
     alone; repeated rows are packed each on its own. Strings of special tokens inside a
     text become these tokens, unless ``specials_as_text`` keeps them ordinary text.
+    ``cache_bytes`` bounds the word ids that each task keeps; less is slower, with equal results.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = tokenize(docs, tokenizer, id_col, text_col, specials_as_text).withColumn("row_id", F.monotonically_increasing_id())
+    encoded = tokenize(docs, tokenizer, id_col, text_col, specials_as_text, cache_bytes).withColumn("row_id", F.monotonically_increasing_id())
     stored = materialize(encoded)
     light = stored.select("row_id", "curve_key", "doc_tokens")
     starts, n = materialize_counted(stream_starts(light, ["curve_key", "row_id"], "doc_tokens").select("row_id", "stream_start"))
