@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.llm import decontamination, near_duplicates, packing, quality, queries, toxicity
+from stratum.llm.text import MAX_CACHE_BYTES
 from stratum.plans.joins import materialize
 
 
@@ -30,7 +31,8 @@ def reject_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    # Workers still hold memory of the stages before.
+    return packing.pack_documents(docs, cache_bytes=MAX_CACHE_BYTES)
 
 
 STAGES = [
