@@ -198,7 +198,7 @@ def stream_daily_revenue(spark, source_dir, as_of=None, warehouse=None, max_file
     dc, dp = dims["customers"], dims["products"]
     raw = read_stream(spark, landing_path(spark, source_dir, "raw_transactions"), raw_schema(TRANSACTIONS), max_files_per_trigger)
     ods = cl.cleanse_transactions(st.stage(raw, TRANSACTIONS, as_of), as_of)
-    fact = star.fact_rows(ods, dc, dp)
+    fact = star.counted_sales(ods, dc, dp)
     revenue = mt.daily_revenue(fact)
     path = f"{wh.root}/dm/daily_revenue_changes"
     upsert_stream(revenue, path, "daily_revenue", wh)
