@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.entities import ENTITIES
+from stratum.plans.joins import materialize
 
 
 def profile_columns(raw: dict[str, DataFrame]) -> DataFrame:
     """Missing, blank, padded and distinct values, lengths and commonest value per column.
 
     Equal values are counted before they are shuffled, and all columns share one
-    aggregation. Every column has a row, also when its table is empty. Of equally common
+    aggregation. Text cannot be compared in a hash aggregation, so only the values that are
+    as common as the commonest one are sorted for it, not all values. Every column has a row, also when its table is empty. Of equally common
     values the first in code-point order is the commonest.
     """
     columns = [(ENTITIES[name].raw_table, c, None, 0) for name in raw for c in ENTITIES[name].business_columns]
@@ -26,12 +28,9 @@ def profile_columns(raw: dict[str, DataFrame]) -> DataFrame:
         .select(F.lit(ENTITIES[name].raw_table).alias("table_name"), "column_name", "value")
         for name, df in raw.items()
     ]
-    counted = (
-        reduce(DataFrame.unionByName, values)
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .unionByName(listed)
-    )
+    place = ["table_name", "column_name"]
+    counts = reduce(DataFrame.unionByName, values).groupBy(*place, "value").agg(F.count(F.lit(1)).alias("n"))
+    counted = materialize(counts.unionByName(listed))
     value, n = F.col("value"), F.col("n")
     blank = F.trim(value) == ""
     padded = ~blank & (value.startswith(" ") | value.endswith(" "))
@@ -39,23 +38,18 @@ def profile_columns(raw: dict[str, DataFrame]) -> DataFrame:
     def rows(condition):
         return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
 
-    top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("negative"), "value")))
-    return (
-        counted.groupBy("table_name", "column_name")
-        .agg(
-            F.sum("n").alias("rows"),
-            rows(value.isNull()).alias("nulls"),
-            rows(blank).alias("blanks"),
-            rows(padded).alias("padded"),
-            F.count("value").alias("distinct_values"),
-            F.min(F.char_length("value")).alias("min_length"),
-            F.max(F.char_length("value")).alias("max_length"),
-            top.alias("top"),
-        )
-        .select(
-            "*",
-            F.col("top.value").alias("top_value"),
-            F.coalesce(-F.col("top.negative"), F.lit(0)).alias("top_count"),
-        )
-        .drop("top")
+    columns = counted.groupBy(*place).agg(
+        F.sum("n").alias("rows"),
+        rows(value.isNull()).alias("nulls"),
+        rows(blank).alias("blanks"),
+        rows(padded).alias("padded"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.char_length("value")).alias("min_length"),
+        F.max(F.char_length("value")).alias("max_length"),
+        F.coalesce(F.max(F.when(value.isNotNull(), n)), F.lit(0)).alias("top_count"),
     )
+    columns = materialize(columns)
+    often = counted.join(F.broadcast(columns.select(*place, "top_count")), place).where(value.isNotNull() & (n == F.col("top_count")))
+    commonest = often.groupBy(*place).agg(F.min("value").alias("top_value"))
+    order = [c for c in columns.columns if c != "top_count"] + ["top_value", "top_count"]
+    return columns.join(F.broadcast(commonest), place, "left").select(*order)
