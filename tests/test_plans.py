@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from stratum.plans import jobs
+from stratum.plans.ranking import equal_ranges, number_rows, with_equal_range
 
 
 def _plan(df) -> str:
@@ -35,3 +38,12 @@ def test_no_python_or_nested_loop_anywhere(spark, sf001):
 def test_fact_lookups_are_broadcast_when_dimensions_are_small(spark, sf001):
     plan = _plan(jobs._report_inputs(spark, sf001, jobs.DEFAULT_AS_OF)[0])
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_numbering_searches_ranges_once_and_compiled(spark):
+    ids = spark.createDataFrame([(i * i,) for i in range(2000)] + [(None,), (5,), (5,)], "id long")
+    plan = number_rows(ids, ["id"], "k", max_buckets=64)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction" not in plan and "Filter" not in plan
+    for n in (1, 2, 7, 64):
+        both = with_equal_range(ids, F.col("id"), "r", n).withColumn("same", equal_ranges(ids, F.col("id"), n))
+        assert both.where("r is null or r != same").count() == 0
