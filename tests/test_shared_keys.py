@@ -42,6 +42,15 @@ def test_fact_keeps_every_pair_in_order(store, bound):
     assert [(first(r.customer_key), first(r.product_key), r.transaction_id) for r in got] == [w[1:] for w in want]
 
 
+def test_rows_of_the_fact_decide_its_tasks(store):
+    fact = materialize(star.fact_sales(*store))
+    spread = star.fact_sales(*store, rows_per_task=fact.count() // 20)
+    assert spread.rdd.getNumPartitions() == 20
+    per_task = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < fact.count() / 4
+    assert sorted(map(str, spread.collect())) == sorted(map(str, fact.collect()))
+
+
 def test_reports_do_not_form_the_pairs(store):
     sales, customers, products = store
     counted = materialize(star.counted_sales(sales, customers, products))
