@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.plans import jobs
+from stratum.plans import erasure, jobs
 from stratum.plans.erasure import erase_customers
+from stratum.plans.joins import materialize
 from stratum.plans.pipeline import Pipeline
 from stratum.sources.raw import read_raw_tables
 from stratum.sources.warehouse import Warehouse
@@ -75,3 +78,15 @@ def test_unknown_customer_changes_no_file(spark, sf0001):
     files = {t: sorted(wh.read(t).inputFiles()) for t in TABLES}
     jobs.erase_customers(spark, sf0001, ("nobody",), warehouse=wh)
     assert {t: sorted(wh.read(t).inputFiles()) for t in TABLES} == files
+
+
+def test_sales_are_written_once(spark, sf0001, monkeypatch):
+    wh = Warehouse.in_shared_folder(spark)
+    Pipeline(wh, AS_OF).run(read_raw_tables(spark, sf0001))
+    folders = sorted(os.listdir(wh.root.removeprefix("file:")))
+    copied = []
+    monkeypatch.setattr(erasure, "materialize", lambda df: copied.append(df.columns) or materialize(df))
+    got = {r.table_name: r for r in erase_customers(wh, IDS).collect()}
+    assert got["fact_sales"].rows_changed and wh.read("fact_sales").count() == got["fact_sales"].rows_before
+    assert all("audit_run_id" in columns for columns in copied)
+    assert sorted(os.listdir(wh.root.removeprefix("file:"))) == folders
