@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import io
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from stratum.operators import marts as mt
 from stratum.operators import staging as st
 from stratum.operators import star
 from stratum.plans.joins import materialize
+from stratum.sources import parquet_files
+from stratum.sources.warehouse import Warehouse
 from tests.helpers import AS_OF, raw_frame
 
 
@@ -68,3 +74,29 @@ def test_reports_do_not_form_the_pairs(store):
         few, all_rows = report(counted, *dims), report(fact, *dims)
         assert few.schema.simpleString() == all_rows.schema.simpleString()
         assert sorted(map(str, few.collect())) == sorted(map(str, all_rows.collect())), report.__name__
+
+
+def test_stored_fact_and_mart_hold_every_row(spark, store, monkeypatch):
+    sales, customers, products = store
+    want = sorted(map(str, star.fact_sales(sales, customers, products).collect()))
+    monkeypatch.setattr(star, "BLOCK_KEYS", 7)  # the 30 customers of one key come in five blocks
+    wh = Warehouse.in_shared_folder(spark)
+    fact, n = wh.refresh_from_files(star.fact_files(star.fact_blocks(sales, customers, products)), "fact_sales")
+    mart, n_mart = star.mart_finance_sales(wh)
+    assert n == n_mart == len(want)
+    assert sorted(map(str, fact.collect())) == sorted(map(str, mart.collect())) == want
+    wh.refresh_from_files(star.fact_files(star.fact_blocks(sales.limit(0), customers, products)), "fact_sales")
+    assert star.mart_finance_sales(wh)[0].count() == 0
+
+
+def test_rows_are_unfolded_in_bounded_batches(spark, store, monkeypatch):
+    blocks = pa.Table.from_batches(star.fact_blocks(*store).toArrow().to_batches()).combine_chunks().to_batches()
+    monkeypatch.setattr(star, "UNFOLDED_ROWS", 300)
+    batches = list(star.unfold(blocks))
+    assert max(map(len, batches)) <= 300 and sum(map(len, batches)) == star.fact_sales(*store).count()
+    monkeypatch.setattr(parquet_files, "GROUP_ROWS", 500)
+    monkeypatch.setattr(parquet_files, "FILE_ROWS", 1000)
+    files = [b.column("content")[0].as_py() for b in parquet_files.parquet_files(batches, "sale_key")]
+    assert len(files) > 2
+    keys = [k for f in files for k in pq.read_table(io.BytesIO(f))["sale_key"].to_pylist()]
+    assert sorted(keys) == list(range(1, len(keys) + 1))
